@@ -10,8 +10,9 @@ text is that sum over ``20000 * matches``.
 
 Lexicons are small and fixed, so the default plan ships the lexicon inside
 the expression as hashed membership sets and scores each text inside its
-own row: no shuffle, no aggregation, and it runs unchanged on a stream. A lexicon above
-``max_inline_words`` is instead joined to the exploded tokens.
+own row: no shuffle, no aggregation, and it runs unchanged on a stream. A
+lexicon above ``MAX_INLINE_WORDS`` words is scored by
+``lexicon_scores_by_join`` instead, which joins it to the exploded tokens.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from sentiflow.functions.labels import polarity_label, polarity_value
 from sentiflow.functions.text import whitespace_words
 
-# Largest lexicon that is shipped inside the plan as lookup maps.
+# Largest lexicon that is shipped inside the plan as membership sets.
 MAX_INLINE_WORDS = 200_000
 
 
@@ -54,52 +55,62 @@ class Lexicon:
                 polarity[r.word] = int(r.polarity)
         return cls(polarity, intensity, frozenset(negators))
 
-    def score_parts(self, tokens) -> Column:
-        """``struct(score_sum BIGINT, matches INT)`` for an array of tokens."""
-        t = F.col(tokens) if isinstance(tokens, str) else tokens
-        negators = sorted(self.negators)
+    def token_arrays(self, tokens: str) -> dict[str, Column]:
+        """Per-token lookups of a token-array column, one pass each.
 
-        def is_negator(word):
-            return F.coalesce(word.isin(negators), F.lit(False)) if negators else F.lit(False)
+        ``_pol``: polarity of scoring words, ``_int``: intensity of
+        intensifiers, ``_neg``: whether the token is a negator (nulls
+        elsewhere). Built as one SQL expression each so that a lexicon of
+        thousands of words costs a single parse, not one call per word.
+        """
+        t = f"coalesce(`{tokens}`, array())"
+        neg = f"x IN ({_sql_list(sorted(self.negators))})" if self.negators else "false"
+        return {
+            "_pol": F.expr(f"transform({t}, x -> {_sql_lookup('x', self.polarity)})"),
+            "_int": F.expr(f"transform({t}, x -> {_sql_lookup('x', self.intensity)})"),
+            "_neg": F.expr(f"transform({t}, x -> coalesce({neg}, false))"),
+        }
 
-        def contribution(x, i):
-            prev = F.get(t, i - 1)
-            prev_int = set_lookup(prev, self.intensity)
-            p = set_lookup(x, self.polarity)
-            b = F.greatest(F.lit(-10000), F.least(F.lit(10000), p * F.coalesce(prev_int, F.lit(100))))
-            negated = is_negator(prev) | (prev_int.isNotNull() & is_negator(F.get(t, i - 2)))
-            return F.when(p.isNotNull(), F.when(negated, -b).otherwise(2 * b)).cast("long")
 
-        hits = F.filter(F.transform(F.coalesce(t, F.array().cast("array<string>")), contribution),
-                        lambda v: v.isNotNull())
-        return F.struct(
-            F.aggregate(hits, F.lit(0).cast("long"), lambda acc, v: acc + v).alias("score_sum"),
-            F.size(hits).alias("matches"))
+HITS_SQL = """filter(transform(_pol, (p, i) -> CASE WHEN p IS NULL THEN NULL ELSE
+    CAST(CASE WHEN coalesce(get(_neg, i - 1), false)
+                   OR (get(_int, i - 1) IS NOT NULL AND coalesce(get(_neg, i - 2), false))
+              THEN -1 ELSE 2 END
+         * greatest(-10000, least(10000, p * coalesce(get(_int, i - 1), 100))) AS BIGINT) END),
+  v -> v IS NOT NULL)"""
 
 
-def set_lookup(word: Column, mapping: dict) -> Column:
-    """Integer value of ``word`` in ``mapping``, null when absent.
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_list(words: list[str]) -> str:
+    return ", ".join(_sql_string(w) for w in words)
+
+
+def _sql_lookup(word: str, mapping: dict) -> str:
+    """SQL for the integer value of ``word`` in ``mapping``, null when absent.
 
     Set membership compiles to a hash lookup while a map literal is searched
     linearly, so the value is found by descending a balanced tree of
-    membership tests over the sorted distinct values: one probe rejects a
-    word that is absent, and a present word needs about log2(values) more.
+    membership tests over the sorted distinct values: one probe rejects an
+    absent word, and a present word needs about log2(values) more.
     """
     if not mapping:
-        return F.lit(None).cast("int")
+        return "CAST(NULL AS INT)"
     groups: dict[int, list[str]] = {}
     for w, v in mapping.items():
-        groups.setdefault(v, []).append(w)
+        groups.setdefault(int(v), []).append(w)
     values = sorted(groups)
 
-    def node(lo: int, hi: int) -> Column:
+    def node(lo: int, hi: int) -> str:
         if hi - lo == 1:
-            return F.lit(values[lo])
+            return str(values[lo])
         mid = (lo + hi) // 2
         left = sorted(w for v in values[lo:mid] for w in groups[v])
-        return F.when(word.isin(left), node(lo, mid)).otherwise(node(mid, hi))
+        return f"CASE WHEN {word} IN ({_sql_list(left)}) THEN {node(lo, mid)} ELSE {node(mid, hi)} END"
 
-    return F.when(word.isin(sorted(mapping)), node(0, len(values))).cast("int")
+    return f"CAST(CASE WHEN {word} IN ({_sql_list(sorted(mapping))}) THEN {node(0, len(values))} END AS INT)"
 
 
 def text_tokens(text) -> Column:
@@ -110,16 +121,16 @@ def text_tokens(text) -> Column:
 def lexicon_scores(df: DataFrame, lexicon: Lexicon, text_col: str) -> DataFrame:
     """Add ``score_sum`` and ``matches`` for ``text_col`` using an inline lexicon.
 
-    The tokens are bound to a column first: the scoring lambda reads each
-    token's neighbours, and an unbound token expression would be re-split
-    for every token.
+    Tokens, per-token lookups and hits are bound to columns in turn, so each
+    is computed once per row however often the next step reads it.
     """
-    with_tokens = df.withColumn("_tokens", text_tokens(F.col(text_col)))
-    parts = lexicon.score_parts(F.col("_tokens"))
-    return (with_tokens.withColumn("_lex", parts)
-            .withColumn("score_sum", F.col("_lex.score_sum"))
-            .withColumn("matches", F.col("_lex.matches"))
-            .drop("_lex", "_tokens"))
+    scored = df.withColumn("_tokens", text_tokens(F.col(text_col)))
+    for name, value in lexicon.token_arrays("_tokens").items():
+        scored = scored.withColumn(name, value)
+    scored = scored.withColumn("_hits", F.expr(HITS_SQL))
+    return (scored.withColumn("score_sum", F.aggregate("_hits", F.lit(0).cast("long"), lambda a, v: a + v))
+            .withColumn("matches", F.size("_hits"))
+            .drop("_tokens", "_pol", "_int", "_neg", "_hits"))
 
 
 def lexicon_polarity(df: DataFrame, lexicon: Lexicon, text_col: str = "cleaned_comment") -> DataFrame:
