@@ -1,7 +1,9 @@
 """Text features: n-gram terms, vocabulary, TF-IDF, word index and sequences.
 
 Per-row work (tokenizing, counting a row's own terms, padding) stays inside
-the row as native array expressions. Dictionary lookups are broadcast joins
+the row as native array expressions. Arrays are exploded with the outer
+generators followed by a null filter: a plain generator makes the optimizer
+add a non-empty check that repeats the whole array expression. Dictionary lookups are broadcast joins
 against model-sized tables (at most ``max_features`` or ``num_words``
 rows), followed by one aggregation per row key; partial aggregation folds a
 row's tokens together before the shuffle because they are produced in the
@@ -56,15 +58,24 @@ def add_ngram_terms(df: DataFrame, text_col: str, stop_words: list[str], out_col
     return tok.withColumn(out_col, F.concat(t, bigrams)).drop("_tok")
 
 
-def term_counts(terms) -> Column:
-    """``array<struct<term, count>>`` of a row's distinct terms (sorted runs)."""
-    s = F.array_sort(terms if isinstance(terms, Column) else F.col(terms))
+def add_term_counts(df: DataFrame, terms_col: str = "terms", out_col: str = "term_counts") -> DataFrame:
+    """Add ``array<struct<term, count>>`` of each row's distinct terms.
+
+    The terms are sorted once and run starts found in one pass, so a row of
+    n terms costs O(n log n). The sorted array and the run starts are bound
+    to columns first: lambdas read them by index, and an unbound expression
+    would be recomputed for every element.
+    """
+    sorted_df = df.withColumn("_sorted", F.array_sort(F.col(terms_col)))
+    s = F.col("_sorted")
     n = F.size(s)
-    starts = F.filter(F.sequence(F.lit(0), n - 1), lambda i: (i == 0) | (F.get(s, i) != F.get(s, i - 1)))
-    return F.when(n > 0, F.transform(starts, lambda st, j: F.struct(
-        F.get(s, st).alias("term"),
-        (F.coalesce(F.get(starts, j + 1), n) - st).alias("count")))).otherwise(
-        F.array().cast("array<struct<term:string,count:int>>"))
+    with_starts = sorted_df.withColumn(
+        "_starts", F.filter(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
+                            lambda i: (i < n) & ((i == 0) | (F.get(s, i) != F.get(s, i - 1)))))
+    st = F.col("_starts")
+    counts = F.transform(st, lambda start, j: F.struct(
+        F.get(s, start).alias("term"), (F.coalesce(F.get(st, j + 1), n) - start).cast("int").alias("count")))
+    return with_starts.withColumn(out_col, counts).drop("_sorted", "_starts")
 
 
 def fit_vocabulary(df: DataFrame, terms_col: str = "terms", max_features: int = 5000) -> DataFrame:
@@ -78,7 +89,7 @@ def fit_vocabulary(df: DataFrame, terms_col: str = "terms", max_features: int =
     marks = F.concat(F.transform(t, lambda x: F.struct(x.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))),
                      F.transform(F.array_distinct(t),
                                  lambda x: F.struct(x.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc"))))
-    stats = (df.select(F.inline(marks))
+    stats = (df.select(F.inline_outer(marks)).where(F.col("term").isNotNull())
              .groupBy("term").agg(F.sum("occ").cast("long").alias("n"), F.sum("doc").cast("long").alias("df")))
     top = stats.orderBy(F.desc("n"), F.asc("term")).limit(max_features)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("term"))).cast("int"))
@@ -98,8 +109,9 @@ def tfidf(df: DataFrame, vocab_idf: DataFrame, terms_col: str = "terms", keep: l
     (term, idf) and is bounded by the vocabulary size.
     """
     keep = list(keep)
-    keyed = with_row_key(df.select(*keep, terms_col))
-    exploded = (keyed.select("_row", *keep, F.inline(term_counts(terms_col)))
+    keyed = add_term_counts(with_row_key(df.select(*keep, terms_col)), terms_col)
+    exploded = (keyed.select("_row", *keep, F.inline_outer("term_counts"))
+                .where(F.col("term").isNotNull())
                 .join(F.broadcast(vocab_idf.select("term", "idf")), "term")
                 .withColumn("x", F.col("count") * F.col("idf")))
     per_row = exploded.groupBy("_row").agg(
@@ -130,7 +142,8 @@ def fit_word_index(df: DataFrame, text_col: str = "cleaned_comment", id_col: str
     (smallest id, then position). The dense numbering is a range-partitioned
     sort whose partition sizes are added up, not a single-partition window.
     """
-    words = (df.select(id_col, F.posexplode(sequence_tokens(F.col(text_col))).alias("pos", "word"))
+    words = (df.select(id_col, F.posexplode_outer(sequence_tokens(F.col(text_col))).alias("pos", "word"))
+             .where(F.col("word").isNotNull())
              .groupBy("word").agg(F.count(F.lit(1)).alias("n"),
                                   F.min(F.struct(F.col(id_col).alias("i"), F.col("pos").alias("p"))).alias("first")))
     ranked = global_row_number(words, [F.desc("n"), F.asc("first")], "idx")

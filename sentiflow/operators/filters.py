@@ -48,9 +48,13 @@ def keep_where_computed(df: DataFrame, name: str, value: Column, predicate) -> D
 
     A plain filter on a computed column is rewritten by the optimizer into a
     filter on the expression itself, which evaluates expensive expressions
-    (regex cleaners) twice for every kept row. Filtering inside a generator
-    keeps one evaluation per row and still compiles to generated code.
+    (regex cleaners) twice for every kept row. Here the row and its value
+    are packed into a one-element array that is emptied when the predicate
+    fails, and unpacked by an outer generator (which yields an all-null row
+    for an empty array); rows marked by a generated flag are kept. The flag
+    only exists after the generator, so nothing is pushed back below it.
     """
     cols = df.columns
-    packed = F.array(F.struct(*[F.col(c) for c in cols], value.alias(name)))
-    return df.select(F.inline(F.filter(packed, lambda r: predicate(r[name]))))
+    packed = F.array(F.struct(*[F.col(c) for c in cols], value.alias(name), F.lit(True).alias("_kept")))
+    return (df.select(F.inline_outer(F.filter(packed, lambda r: predicate(r[name]))))
+            .where(F.col("_kept")).drop("_kept"))

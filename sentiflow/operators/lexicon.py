@@ -163,7 +163,8 @@ def lexicon_scores_by_join(df: DataFrame, lexicon_table: DataFrame, text_col: st
         F.col("word").alias("prev"), F.col("intensity").alias("prev_int"))
     negs1 = lex.where(F.col("negation")).select(F.col("word").alias("prev"), F.lit(True).alias("prev_neg"))
     negs2 = lex.where(F.col("negation")).select(F.col("word").alias("prev2"), F.lit(True).alias("prev2_neg"))
-    toks = keyed.select("_row", F.posexplode(text_tokens(F.col(text_col))).alias("pos", "tok"))
+    toks = (keyed.select("_row", F.posexplode_outer(text_tokens(F.col(text_col))).alias("pos", "tok"))
+            .where(F.col("tok").isNotNull()))
     hits = (toks.join(scoring, "tok")
             .join(toks.select("_row", (F.col("pos") + 1).alias("pos"), F.col("tok").alias("prev")),
                   ["_row", "pos"], "left")

@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.operators.features import (add_ngram_terms, fit_vocabulary, smoothed_idf, term_counts,
+from sentiflow.operators.features import (add_ngram_terms, add_term_counts, fit_vocabulary, smoothed_idf,
                                           tfidf, with_row_key)
 
 CLASSES = [0, 1, 2]
@@ -117,8 +117,10 @@ def predict_naive_bayes(df: DataFrame, model: NaiveBayesModel, text_col: str = "
     keep = list(keep)
     spark = df.sparkSession
     table = model.scoring_table(spark)
-    keyed = with_row_key(add_ngram_terms(df.select(*keep, text_col), text_col, model.stop_words))
-    exploded = (keyed.select("_row", *keep, F.inline_outer(term_counts("terms")))
+    terms = add_ngram_terms(df.select(*keep, *([] if text_col in keep else [text_col])), text_col,
+                            model.stop_words)
+    keyed = add_term_counts(with_row_key(terms), "terms")
+    exploded = (keyed.select("_row", *keep, F.inline_outer("term_counts"))
                 .join(F.broadcast(table), "term", "left")
                 .withColumn("x", F.col("count") * F.col("idf")))
     sums = [F.coalesce(F.sum(F.col("x") * F.col(f"lp_{c}")), F.lit(0.0)).alias(f"_s{c}") for c in CLASSES]
