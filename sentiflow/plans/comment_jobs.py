@@ -181,3 +181,164 @@ def relabel_and_balance_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.run_prepare_flow(_raw(spark, data_dir), load_table(spark, data_dir, "lexicon"),
                               load_table(spark, data_dir, "star_ratings"), fresh_dir(spark, "prepare"))
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the jobs above whose result SQL can state. Character classes as in
+# sentiflow.functions.text: W is a word character, S a whitespace character.
+# DuckDB lower-cases with the simple Unicode mapping, so the full mapping of
+# capital I with dot above (to "i" and a combining dot) is spelled out.
+_W = r"\p{L}\p{N}_"
+_S = r"\t-\r\x1c-\x1f\x85\p{Z}"
+
+CORPUS_CLEAN_EXPR_SQL = (
+    f"CASE WHEN {{x}} IS NULL OR regexp_matches({{x}}, '^[{_S}]*$') THEN '' ELSE array_to_string("
+    f"regexp_extract_all(lower(replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace({{x}}, "
+    f"'https?://[^{_S}]+', '', 'g'), '[^{_S}]+@[^{_S}]+', '', 'g'), '\\p{{Nd}}+', '', 'g'), "
+    f"'[^{_W}{_S}#@/-]', '', 'g'), 'İ', 'i' || chr(775))), '[{_W}]{{3,}}'), ' ') END")
+
+CLEAN_CORPUS_TEXT_SQL = (
+    "SELECT comment_id, comment_body, " + CORPUS_CLEAN_EXPR_SQL.replace("{x}", "comment_body")
+    + " AS cleaned_comment FROM raw_comments")
+
+WORD_TOKENS_SQL = f"SELECT comment_id, regexp_extract_all(comment_body, '[{_W}]{{3,}}') AS tokens FROM raw_comments"
+
+CLEAN_LIGHT_TEXT_SQL = (
+    f"SELECT comment_id, comment_body, trim(regexp_replace(regexp_replace(comment_body, "
+    f"'http[^{_S}]+', '', 'g'), '[{_S}]+', ' ', 'g')) AS light_text FROM raw_comments")
+
+STREAM_CLEAN_EXPR_SQL = (
+    f"coalesce(trim(regexp_replace(regexp_replace(regexp_replace(lower({{x}}), "
+    f"'(?:https|www)[^{_S}]+', '', 'g'), '[^a-z0-9{_S}]', '', 'g'), '[{_S}]+', ' ', 'g')), '')")
+
+CLEAN_STREAM_TEXT_SQL = (
+    "SELECT comment_id, comment_body, " + STREAM_CLEAN_EXPR_SQL.replace("{x}", "comment_body")
+    + " AS stream_text FROM raw_comments")
+
+TRUNCATE_TOKENS_SQL = f"""
+SELECT comment_id,
+       CASE WHEN len(regexp_extract_all(comment_body, '[^{_S}]+')) > 510
+            THEN array_to_string(regexp_extract_all(comment_body, '[^{_S}]+')[1:510], ' ')
+            ELSE comment_body END AS truncated
+FROM raw_comments"""
+
+SELECT_COMMUNITY_SQL = """
+SELECT * FROM raw_comments WHERE community = 'movies' AND created_utc > 1769904000.0"""
+
+TOTAL_COMMENTS_SQL = "SELECT CASE WHEN count(*) > 0 THEN count(*) END AS total FROM raw_comments"
+
+TOP_COMMUNITIES_SQL = """
+WITH c AS (SELECT community, count(*) AS n FROM raw_comments WHERE community IS NOT NULL GROUP BY community),
+     r AS (SELECT community, n, row_number() OVER (ORDER BY n DESC, community) AS rk FROM c),
+     u AS (SELECT community, false AS is_other, n FROM r WHERE rk <= 5
+           UNION ALL
+           SELECT NULL, true, sum(n) FROM r WHERE rk > 5 HAVING count(*) > 0)
+SELECT community, is_other, n, 100.0 * n / sum(n) OVER () AS pct FROM u"""
+
+SCORE_HISTOGRAM_SQL = """
+WITH s AS (SELECT CAST(comment_score AS BIGINT) AS s FROM raw_comments WHERE comment_score IS NOT NULL),
+     st AS (SELECT min(s) AS lo, max(s) AS hi FROM s),
+     widths AS (SELECT m * CAST(pow(10, k) AS BIGINT) AS w
+                FROM (SELECT unnest([1, 2, 5]) AS m) a, range(0, 15) t(k)),
+     w AS (SELECT min(w) AS w FROM widths, st WHERE w * 335 >= 2 * (hi - lo)),
+     b AS (SELECT s - (((s % w) + w) % w) AS bucket_start, s FROM s, w),
+     grid AS (SELECT unnest(generate_series(lo - (((lo % w) + w) % w), hi - (((hi % w) + w) % w), w)) AS bucket_start
+              FROM st, w WHERE lo IS NOT NULL),
+     c AS (SELECT bucket_start, count(*) AS comments, count(DISTINCT s) AS distinct_scores FROM b GROUP BY 1)
+SELECT g.bucket_start, coalesce(c.comments, 0) AS comments, c.distinct_scores
+FROM grid g LEFT JOIN c USING (bucket_start)"""
+
+NORMALIZE_MODEL_LABEL_SQL = """
+SELECT comment_id, label,
+       CASE WHEN label IN ('1 star', '2 stars') THEN 'negative'
+            WHEN label = '3 stars' THEN 'neutral'
+            WHEN label IN ('4 stars', '5 stars') THEN 'positive'
+            WHEN lower(label) IN ('p', 'pos', 'positive') THEN 'positive'
+            WHEN lower(label) IN ('n', 'neg', 'negative') THEN 'negative'
+            ELSE 'neutral' END AS sentiment
+FROM star_ratings"""
+
+COMMENT_CSV_ROUND_TRIP_SQL = """
+SELECT nullif(post_id, '') AS post_id, nullif(post_title, '') AS post_title, nullif(comment_id, '') AS comment_id,
+       nullif(comment_body, '') AS comment_body, comment_score, created_utc, nullif(community, '') AS community
+FROM raw_comments"""
+
+PROJECT_COMMENT_EVENTS_SQL = """
+SELECT submission.id AS post_id, submission.title AS post_title, id AS comment_id, body AS comment_body,
+       score AS comment_score, created_utc
+FROM comment_events WHERE id IS NOT NULL AND submission IS NOT NULL"""
+
+FLATTEN_THREADS_SQL = """
+SELECT post_id, post_title, c.id AS comment_id, c.body AS comment_body, c.score AS comment_score,
+       c.created_utc AS created_utc, community, hot_rank
+FROM (SELECT id AS post_id, title AS post_title, community, hot_rank, unnest(comments) AS c FROM threads)"""
+
+TOP_POSTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY hot_rank DESC, id) AS INTEGER) AS rank, id, title, community, hot_rank,
+       CAST(coalesce(len(comments), 0) AS INTEGER) AS comments
+FROM (SELECT * FROM threads WHERE hot_rank IS NOT NULL ORDER BY hot_rank DESC, id LIMIT 10)"""
+
+COLLECT_HOT_THREAD_COMMENTS_SQL = """
+SELECT post_id, post_title, c.id AS comment_id, c.body AS comment_body, c.score AS comment_score,
+       c.created_utc AS created_utc
+FROM (SELECT id AS post_id, title AS post_title, unnest(comments) AS c
+      FROM (SELECT * FROM threads WHERE community = 'movies' AND hot_rank IS NOT NULL
+            ORDER BY hot_rank DESC, id LIMIT 10))"""
+
+# Lexicon polarity of a table ``rows(rid, text)``: the sum S and the number
+# of matches per row, by joining exploded tokens and their two predecessors
+# to the lexicon.
+LEXICON_SCORES_SQL = f"""
+toks AS (SELECT rid, generate_subscripts(t, 1) AS pos, unnest(t) AS tok
+         FROM (SELECT rid, regexp_extract_all(text, '[^{_S}]+') AS t FROM rows)),
+hits AS (SELECT a.rid,
+                greatest(-10000, least(10000, p.polarity * coalesce(i.intensity, 100))) AS b,
+                coalesce(n1.negation, false) OR (i.intensity IS NOT NULL AND coalesce(n2.negation, false)) AS negated
+         FROM toks a
+         JOIN lexicon p ON p.word = a.tok AND p.intensity = 100 AND NOT p.negation
+         LEFT JOIN toks b1 ON b1.rid = a.rid AND b1.pos = a.pos - 1
+         LEFT JOIN lexicon i ON i.word = b1.tok AND i.intensity <> 100
+         LEFT JOIN lexicon n1 ON n1.word = b1.tok AND n1.negation
+         LEFT JOIN toks b2 ON b2.rid = a.rid AND b2.pos = a.pos - 2
+         LEFT JOIN lexicon n2 ON n2.word = b2.tok AND n2.negation),
+scores AS (SELECT rid, sum(CASE WHEN negated THEN -b ELSE 2 * b END) AS s, count(*) AS m FROM hits GROUP BY rid)"""
+
+LABEL_EXPR_SQL = ("CASE WHEN coalesce(s, 0) > 2000 * coalesce(m, 0) THEN 'positive' "
+                  "WHEN coalesce(s, 0) < -2000 * coalesce(m, 0) THEN 'negative' ELSE 'neutral' END")
+
+LABEL_COMMENTS_BY_LEXICON_SQL = f"""
+WITH cleaned AS (SELECT row_number() OVER () AS rid, *, {CORPUS_CLEAN_EXPR_SQL.replace("{x}", "comment_body")} AS cleaned_comment
+                 FROM raw_comments),
+rows AS (SELECT rid, cleaned_comment AS text FROM cleaned WHERE length(cleaned_comment) > 5),
+{LEXICON_SCORES_SQL}
+SELECT post_id, post_title, comment_id, comment_body, comment_score, created_utc, community, cleaned_comment,
+       {LABEL_EXPR_SQL} AS sentiment
+FROM cleaned c JOIN rows r USING (rid) LEFT JOIN scores USING (rid)"""
+
+PROFILE_LABELLED_CLASSES_SQL = f"""
+WITH labelled AS ({LABEL_COMMENTS_BY_LEXICON_SQL}),
+counts AS (SELECT sentiment, count(*) AS n FROM labelled GROUP BY sentiment),
+ranked AS (SELECT sentiment, cleaned_comment,
+                  row_number() OVER (PARTITION BY sentiment ORDER BY comment_id, cleaned_comment) AS rk
+           FROM labelled)
+SELECT c.sentiment, c.n, c.n / sum(c.n) OVER () AS share,
+       (SELECT list(cleaned_comment ORDER BY rk) FROM ranked r WHERE r.sentiment = c.sentiment AND rk <= 5)
+           AS examples
+FROM counts c"""
+
+RELABEL_WITH_MODEL_SQL = f"""
+WITH labelled AS ({LABEL_COMMENTS_BY_LEXICON_SQL}),
+answers AS (SELECT comment_id, any_value(label) AS label FROM star_ratings GROUP BY comment_id),
+light AS (SELECT *, trim(regexp_replace(regexp_replace(cleaned_comment, 'http[^{_S}]+', '', 'g'), '[{_S}]+', ' ', 'g'))
+                 AS lt
+          FROM labelled WHERE cleaned_comment IS NOT NULL AND cleaned_comment <> '')
+SELECT post_id, post_title, l.comment_id, comment_body, comment_score, created_utc, community,
+       CASE WHEN len(regexp_extract_all(lt, '[^{_S}]+')) > 510
+            THEN array_to_string(regexp_extract_all(lt, '[^{_S}]+')[1:510], ' ') ELSE lt END AS cleaned_comment,
+       CASE WHEN a.label IN ('1 star', '2 stars') THEN 'negative'
+            WHEN a.label = '3 stars' THEN 'neutral'
+            WHEN a.label IN ('4 stars', '5 stars') THEN 'positive'
+            WHEN lower(a.label) IN ('p', 'pos', 'positive') THEN 'positive'
+            WHEN lower(a.label) IN ('n', 'neg', 'negative') THEN 'negative'
+            ELSE 'neutral' END AS sentiment
+FROM light l LEFT JOIN answers a ON a.comment_id = l.comment_id"""

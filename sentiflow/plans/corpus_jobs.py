@@ -268,3 +268,216 @@ def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = predict_nb(rows, loaded, keep=["comment_id"])
     ids = FT.encode_sequences(rows.dropDuplicates(["comment_id"]), loaded_index, "cleaned_comment", 20000)
     return preds.join(ids, "comment_id", "left").select("comment_id", "probs", "pred", "ids")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the jobs above whose result SQL can state.
+_W = r"\p{L}\p{N}_"
+_S = r"\t-\r\x1c-\x1f\x85\p{Z}"
+
+ENCODE_LABEL_EXPR_SQL = ("CASE {x} WHEN 'negative' THEN 0 WHEN 'positive' THEN 1 WHEN 'neutral' THEN 2 END")
+
+ENCODE_LABEL_SQL = ("SELECT comment_id, sentiment, CAST(" + ENCODE_LABEL_EXPR_SQL.replace("{x}", "sentiment")
+                    + " AS INTEGER) AS label FROM training_corpus")
+
+ARGMAX_EXPR_SQL = "CAST(list_position(probs, list_max(probs)) - 1 AS INTEGER)"
+THRESHOLD_EXPR_SQL = f"CASE WHEN probs IS NULL THEN NULL WHEN list_max(probs) < 0.70 THEN 2 ELSE {ARGMAX_EXPR_SQL} END"
+
+ARGMAX_CLASS_SQL = f"SELECT comment_id, model, {ARGMAX_EXPR_SQL} AS pred FROM model_outputs"
+
+THRESHOLD_CLASS_SQL = f"SELECT comment_id, model, CAST({THRESHOLD_EXPR_SQL} AS INTEGER) AS pred FROM model_outputs"
+
+DECODE_LABEL_SQL = f"""
+SELECT comment_id, model, {ARGMAX_EXPR_SQL} AS class_id,
+       ['NEGATIVE', 'POSITIVE', 'NEUTRAL'][{ARGMAX_EXPR_SQL} + 1] AS class_name
+FROM model_outputs"""
+
+BINARY_SENTIMENT_SQL = f"""
+WITH texts AS (SELECT comment_id, any_value(cleaned_comment) AS t FROM training_corpus GROUP BY comment_id)
+SELECT o.comment_id,
+       CASE WHEN t IS NULL OR length(regexp_replace(t, '^[{_S}]+|[{_S}]+$', '', 'g')) < 2 THEN 'NEUTRAL'
+            WHEN probs IS NULL THEN 'ERROR'
+            WHEN probs[1] > 0.5 THEN 'POSITIVE' ELSE 'NEGATIVE' END AS sentiment
+FROM model_outputs o LEFT JOIN texts USING (comment_id) WHERE model = 'bilstm'"""
+
+DROP_SHORT_SQL = "SELECT * FROM training_corpus WHERE length(cleaned_comment) > 5"
+DROP_EMPTY_SQL = "SELECT * FROM training_corpus WHERE cleaned_comment IS NOT NULL AND cleaned_comment <> ''"
+FILTER_CLASS_SQL = "SELECT * FROM training_corpus WHERE sentiment = 'positive'"
+REPLACE_LABEL_SQL = "SELECT comment_id, cleaned_comment, 'neutral' AS sentiment FROM training_corpus"
+UNION_CLASSES_SQL = "SELECT * FROM training_corpus WHERE sentiment IN ('negative', 'neutral', 'positive')"
+
+CLASS_COUNTS_SQL = ("SELECT sentiment, count(*) AS n FROM training_corpus WHERE sentiment IS NOT NULL "
+                    "GROUP BY sentiment")
+
+CLASS_SHARES_SQL = ("SELECT sentiment, count(*) AS n, count(*) / sum(count(*)) OVER () AS share "
+                    "FROM training_corpus WHERE sentiment IS NOT NULL GROUP BY sentiment")
+
+SENTIMENT_BREAKDOWN_SQL = """
+WITH c AS (SELECT sentiment, count(*) AS n FROM training_corpus WHERE sentiment IS NOT NULL GROUP BY sentiment),
+     r AS (SELECT sentiment, n, row_number() OVER (ORDER BY n DESC, sentiment) AS rk FROM c),
+     u AS (SELECT sentiment, false AS is_other, n FROM r WHERE rk <= 5
+           UNION ALL SELECT NULL, true, sum(n) FROM r WHERE rk > 5 HAVING count(*) > 0)
+SELECT sentiment, is_other, n, 100.0 * n / sum(n) OVER () AS pct FROM u"""
+
+MINORITY_SIZE_SQL = """
+WITH c AS (SELECT sentiment, count(*) AS n FROM training_corpus
+           WHERE sentiment IN ('negative', 'neutral', 'positive') GROUP BY sentiment)
+SELECT coalesce(list(sentiment ORDER BY sentiment), []) AS classes, min(n) AS min_size FROM c"""
+
+CLASS_EXAMPLES_SQL = """
+SELECT sentiment, CAST(rk AS INTEGER) AS rank, comment_id, cleaned_comment FROM (
+  SELECT *, row_number() OVER (PARTITION BY sentiment ORDER BY comment_id, cleaned_comment NULLS FIRST) AS rk
+  FROM training_corpus WHERE sentiment IN ('negative', 'neutral', 'positive'))
+WHERE rk <= 5"""
+
+_TRUTH_SQL = f"""
+truth AS (SELECT comment_id, {ENCODE_LABEL_EXPR_SQL.replace("{x}", "any_value(sentiment)")} AS truth
+          FROM training_corpus GROUP BY comment_id),
+rows AS (SELECT o.model, t.truth, o.probs FROM model_outputs o JOIN truth t USING (comment_id)
+         WHERE o.probs IS NOT NULL AND t.truth IS NOT NULL)"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH {_TRUTH_SQL},
+pred AS (SELECT model, truth, {THRESHOLD_EXPR_SQL} AS pred FROM rows),
+grid AS (SELECT model, t.c AS truth, p.c AS pred FROM (SELECT DISTINCT model FROM rows) m,
+         (SELECT unnest([0, 1, 2]) AS c) t, (SELECT unnest([0, 1, 2]) AS c) p)
+SELECT g.model, CAST(g.truth AS INTEGER) AS truth, CAST(g.pred AS INTEGER) AS pred, count(p.model) AS n
+FROM grid g LEFT JOIN pred p ON p.model = g.model AND p.truth = g.truth AND p.pred = g.pred
+GROUP BY 1, 2, 3"""
+
+_REPORT_SQL = """
+per AS (SELECT {keys}, c AS cls,
+               sum(CASE WHEN truth = c AND pred = c THEN 1 ELSE 0 END) AS tp,
+               sum(CASE WHEN pred = c THEN 1 ELSE 0 END) AS predicted,
+               sum(CASE WHEN truth = c THEN 1 ELSE 0 END) AS support
+        FROM preds, (SELECT unnest([0, 1, 2]) AS c) GROUP BY {keys}, c),
+m AS (SELECT *, CASE WHEN predicted > 0 THEN tp / predicted ELSE 0.0 END AS p,
+             CASE WHEN support > 0 THEN tp / support ELSE 0.0 END AS r FROM per),
+f AS (SELECT *, CASE WHEN p + r > 0 THEN 2 * p * r / (p + r) ELSE 0.0 END AS f1 FROM m),
+tot AS (SELECT {keys}, count(*) AS n_all, sum(CASE WHEN truth = pred THEN 1 ELSE 0 END) AS ok
+        FROM preds GROUP BY {keys})
+SELECT {keys}, ['NEGATIVE', 'POSITIVE', 'NEUTRAL'][cls + 1] AS class, p AS precision, r AS recall, f1,
+       support FROM f
+UNION ALL SELECT {keys}, 'accuracy', NULL, NULL, CASE WHEN n_all > 0 THEN ok / n_all ELSE 0.0 END, n_all FROM tot
+UNION ALL SELECT {keys}, 'macro avg', avg(p), avg(r), avg(f1), sum(support) FROM f GROUP BY {keys}
+UNION ALL SELECT {keys}, 'weighted avg', sum(p * support) / sum(support), sum(r * support) / sum(support),
+                 sum(f1 * support) / sum(support), sum(support) FROM f GROUP BY {keys}"""
+
+CLASSIFICATION_REPORT_SQL = (f"WITH {_TRUTH_SQL}, preds AS (SELECT model, truth, {THRESHOLD_EXPR_SQL} AS pred "
+                             f"FROM rows), " + _REPORT_SQL.replace("{keys}", "model"))
+
+COMPARE_MODELS_SQL = (f"WITH {_TRUTH_SQL}, preds AS (SELECT model, 'raw' AS mode, truth, {ARGMAX_EXPR_SQL} AS pred "
+                      f"FROM rows UNION ALL SELECT model, 'threshold', truth, {THRESHOLD_EXPR_SQL} FROM rows), "
+                      + _REPORT_SQL.replace("{keys}", "model, mode"))
+
+# Terms of every corpus row (unigrams, then bigrams), stop words removed.
+_TERMS_SQL = f"""
+stops AS (SELECT list(word) AS s FROM stop_words),
+toks AS (SELECT row_number() OVER () AS rid, comment_id,
+                list_filter(regexp_extract_all(lower(coalesce(cleaned_comment, 'nan')), '[{_W}]{{2,}}'),
+                            lambda x: NOT list_contains(stops.s, x)) AS t
+         FROM training_corpus, stops),
+terms AS (SELECT rid, comment_id,
+                 list_concat(t, list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS terms
+          FROM toks)"""
+
+NGRAM_TERMS_SQL = f"WITH {_TERMS_SQL} SELECT comment_id, terms FROM terms"
+
+_VOCAB_SQL = """
+occ AS (SELECT term, count(*) AS n FROM (SELECT unnest(terms) AS term FROM terms) GROUP BY term),
+docs AS (SELECT term, count(*) AS df FROM (SELECT unnest(list_distinct(terms)) AS term FROM terms) GROUP BY term),
+vocab AS (SELECT o.term, o.n, d.df, CAST(row_number() OVER (ORDER BY o.n DESC, o.term) AS INTEGER) AS rank
+          FROM occ o JOIN docs d USING (term) ORDER BY o.n DESC, o.term LIMIT 5000)"""
+
+FIT_VOCABULARY_SQL = f"WITH {_TERMS_SQL}, {_VOCAB_SQL} SELECT term, n, df, rank FROM vocab"
+
+TFIDF_SQL = f"""
+WITH {_TERMS_SQL}, {_VOCAB_SQL},
+idf AS (SELECT term, ln((1.0 + (SELECT count(*) FROM training_corpus)) / (1.0 + df)) + 1 AS idf FROM vocab),
+cnt AS (SELECT rid, comment_id, term, count(*) AS c
+        FROM (SELECT rid, comment_id, unnest(terms) AS term FROM terms) GROUP BY rid, comment_id, term),
+x AS (SELECT rid, comment_id, term, c * idf AS x FROM cnt JOIN idf USING (term))
+SELECT comment_id, term, x / sqrt(sum(x * x) OVER (PARTITION BY rid)) AS weight FROM x"""
+
+# Word ids: tokenizer of the word index, counts and first occurrence.
+_SEQ_TOKENS_SQL = """
+seq AS (SELECT row_number() OVER () AS rid, comment_id,
+               list_filter(string_split(translate(lower(coalesce(cleaned_comment, 'nan')),
+                   chr(9) || chr(10) || chr(13) || '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~',
+                   '                                   '), ' '), lambda x: x <> '') AS toks
+        FROM training_corpus),
+words AS (SELECT rid, comment_id, generate_subscripts(toks, 1) AS pos, unnest(toks) AS word FROM seq),
+wi AS (SELECT word, CAST(1 + row_number() OVER (ORDER BY count(*) DESC, min(comment_id), arg_min(pos, comment_id))
+                    AS INTEGER) AS idx, count(*) AS n
+       FROM words GROUP BY word)"""
+
+FIT_WORD_INDEX_SQL = (f"WITH {_SEQ_TOKENS_SQL} SELECT word, idx, n FROM wi "
+                      "UNION ALL SELECT '<OOV>', 1, NULL")
+
+ENCODE_SEQUENCES_SQL = f"""
+WITH {_SEQ_TOKENS_SQL},
+ids AS (SELECT w.rid, list(CASE WHEN wi.idx < 20000 THEN wi.idx ELSE 1 END ORDER BY w.pos) AS ids
+        FROM words w JOIN wi USING (word) GROUP BY w.rid)
+SELECT s.comment_id, CAST(coalesce(ids.ids, []) AS INTEGER[]) AS ids FROM seq s LEFT JOIN ids USING (rid)"""
+
+PAD_SEQUENCES_SQL = f"""
+WITH {_SEQ_TOKENS_SQL},
+ids AS (SELECT w.rid, list(CASE WHEN wi.idx < 20000 THEN wi.idx ELSE 1 END ORDER BY w.pos) AS ids
+        FROM words w JOIN wi USING (word) GROUP BY w.rid),
+e AS (SELECT s.comment_id, coalesce(ids.ids, []) AS ids FROM seq s LEFT JOIN ids USING (rid))
+SELECT comment_id,
+       CAST(CASE WHEN len(ids) >= 60 THEN ids[len(ids) - 59:]
+                 ELSE list_concat(list_transform(range(60 - len(ids)), lambda x: 0), ids) END AS INTEGER[]) AS padded
+FROM e"""
+
+_LEXICON_ROWS_SQL = "rows AS (SELECT row_number() OVER () AS rid, comment_id, cleaned_comment AS text FROM training_corpus)"
+
+LEXICON_POLARITY_SQL = """
+WITH {rows},
+{scores}
+SELECT comment_id, CASE WHEN coalesce(m, 0) > 0 THEN CAST(s AS DOUBLE) / (20000.0 * m) ELSE 0.0 END AS polarity,
+       CAST(coalesce(m, 0) AS INTEGER) AS matches
+FROM rows LEFT JOIN scores USING (rid)"""
+
+POLARITY_LABEL_SQL = """
+WITH {rows},
+{scores}
+SELECT comment_id, CASE WHEN coalesce(m, 0) > 0 THEN CAST(s AS DOUBLE) / (20000.0 * m) ELSE 0.0 END AS polarity,
+       {label} AS sentiment
+FROM rows LEFT JOIN scores USING (rid)"""
+
+
+def _lexicon_sql(template: str) -> str:
+    from sentiflow.plans.comment_jobs import LABEL_EXPR_SQL, LEXICON_SCORES_SQL
+
+    return (template.replace("{rows}", _LEXICON_ROWS_SQL).replace("{scores}", LEXICON_SCORES_SQL)
+            .replace("{label}", LABEL_EXPR_SQL))
+
+
+SQL_BY_JOB = {
+    "encode_label": ENCODE_LABEL_SQL,
+    "argmax_class": ARGMAX_CLASS_SQL,
+    "threshold_class": THRESHOLD_CLASS_SQL,
+    "decode_label": DECODE_LABEL_SQL,
+    "binary_sentiment": BINARY_SENTIMENT_SQL,
+    "drop_short": DROP_SHORT_SQL,
+    "drop_empty": DROP_EMPTY_SQL,
+    "filter_class": FILTER_CLASS_SQL,
+    "replace_label": REPLACE_LABEL_SQL,
+    "class_counts": CLASS_COUNTS_SQL,
+    "class_shares": CLASS_SHARES_SQL,
+    "sentiment_breakdown": SENTIMENT_BREAKDOWN_SQL,
+    "minority_size": MINORITY_SIZE_SQL,
+    "class_examples": CLASS_EXAMPLES_SQL,
+    "confusion_matrix": CONFUSION_MATRIX_SQL,
+    "classification_report": CLASSIFICATION_REPORT_SQL,
+    "compare_models": COMPARE_MODELS_SQL,
+    "ngram_terms": NGRAM_TERMS_SQL,
+    "fit_vocabulary": FIT_VOCABULARY_SQL,
+    "tfidf": TFIDF_SQL,
+    "fit_word_index": FIT_WORD_INDEX_SQL,
+    "encode_sequences": ENCODE_SEQUENCES_SQL,
+    "pad_sequences": PAD_SEQUENCES_SQL,
+    "lexicon_polarity": _lexicon_sql(LEXICON_POLARITY_SQL),
+    "polarity_label": _lexicon_sql(POLARITY_LABEL_SQL),
+}

@@ -96,3 +96,82 @@ def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     start_dashboard_stream(stream, _lexicon(spark, data_dir), state, f"{root}/_checkpoint", CAUGHT_UP
                            ).awaitTermination()
     return current_panels(spark, state)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the jobs above whose result SQL can state.
+def _field_sql(obj: str, name: str, kind: str) -> str:
+    path = f"'$.{name}'"
+    if kind == "string":
+        return f"CASE WHEN json_type({obj}, {path}) = 'VARCHAR' THEN json_extract_string({obj}, {path}) END AS {name}"
+    if kind == "int":
+        return (f"CASE WHEN json_type({obj}, {path}) IN ('BIGINT', 'UBIGINT') "
+                f"THEN TRY_CAST(json_extract_string({obj}, {path}) AS INTEGER) END AS {name}")
+    return (f"CASE WHEN json_type({obj}, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN CAST(json_extract_string({obj}, {path}) AS DOUBLE) END AS {name}")
+
+
+_FIELDS = [("post_id", "string"), ("post_title", "string"), ("comment_id", "string"), ("comment_body", "string"),
+           ("comment_score", "int"), ("created_utc", "double")]
+DECODED_FIELDS_SQL = ",\n       ".join(_field_sql("obj", n, k) for n, k in _FIELDS)
+
+DECODE_MESSAGES_SQL = f"""
+WITH m AS (SELECT "partition", "offset", decode(value) AS txt FROM comment_messages),
+     j AS (SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS obj FROM m)
+SELECT "partition", "offset",
+       {DECODED_FIELDS_SQL}
+FROM j"""
+
+READ_JSONL_WITH_REJECTS_SQL = f"""
+WITH m AS (SELECT "partition", "offset", decode(value) AS txt FROM comment_messages WHERE value IS NOT NULL),
+     j AS (SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS obj FROM m)
+SELECT "partition", "offset", CASE WHEN obj IS NULL THEN 'rejected' ELSE 'ok' END AS status,
+       CASE WHEN obj IS NULL THEN txt END AS line,
+       {DECODED_FIELDS_SQL}
+FROM j"""
+
+
+def _scored_sql() -> str:
+    from sentiflow.plans.comment_jobs import LABEL_EXPR_SQL, LEXICON_SCORES_SQL, STREAM_CLEAN_EXPR_SQL
+
+    return f"""
+decoded AS ({DECODE_MESSAGES_SQL.replace('"offset",', '"offset", "timestamp",')}),
+cleaned AS (SELECT row_number() OVER () AS rid, *,
+                   {STREAM_CLEAN_EXPR_SQL.replace("{x}", "comment_body")} AS clean_comment FROM decoded),
+rows AS (SELECT rid, clean_comment AS text FROM cleaned),
+{LEXICON_SCORES_SQL},
+scored AS (SELECT c.*, CASE WHEN length(clean_comment) < 2 THEN 'NEUTRAL' ELSE upper({LABEL_EXPR_SQL}) END
+                      AS sentiment
+           FROM cleaned c LEFT JOIN scores USING (rid))"""
+
+
+STREAM_SCORE_COMMENTS_SQL = f"""
+WITH {_scored_sql()}
+SELECT "partition", "offset", post_id, post_title, comment_id, comment_body, comment_score, created_utc,
+       clean_comment, sentiment FROM scored"""
+
+UPSERT_COMMENT_INDEX_SQL = f"""
+WITH {_scored_sql()},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY comment_id
+                                        ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rk
+           FROM scored WHERE comment_id IS NOT NULL)
+SELECT post_id, post_title, comment_id, comment_body, comment_score, created_utc, clean_comment, sentiment
+FROM ranked WHERE rk = 1"""
+
+STREAM_TAPS_SQL = f"""
+WITH {_scored_sql()}
+SELECT 'raw' AS tap, "partition", "offset", decode(value) AS value_text, NULL AS post_id, NULL AS post_title,
+       NULL AS comment_id, NULL AS comment_body, CAST(NULL AS INTEGER) AS comment_score,
+       CAST(NULL AS DOUBLE) AS created_utc, NULL AS clean_comment
+FROM comment_messages
+UNION ALL
+SELECT 'clean', "partition", "offset", NULL, post_id, post_title, comment_id, comment_body, comment_score,
+       created_utc, clean_comment FROM scored"""
+
+SQL_BY_JOB = {
+    "decode_messages": DECODE_MESSAGES_SQL,
+    "read_jsonl_with_rejects": READ_JSONL_WITH_REJECTS_SQL,
+    "stream_score_comments": STREAM_SCORE_COMMENTS_SQL,
+    "upsert_comment_index": UPSERT_COMMENT_INDEX_SQL,
+    "stream_taps": STREAM_TAPS_SQL,
+}

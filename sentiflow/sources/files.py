@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentiflow.schemas import COMMENT
+from sentiflow.sources.messages import json_object_fields
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
@@ -59,10 +60,7 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType = COMMENT, line_col:
     type gives null for that field only. Any other line is rejected and keeps
     its text in ``line``. Adds ``status`` ("ok" or "rejected").
     """
-    variant = F.try_parse_json(F.col(line_col))
-    good = F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
-    parsed = F.from_json(F.col(line_col), schema)
-    fields = [F.when(good, parsed[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields]
+    good, fields = json_object_fields(F.col(line_col), schema)
     others = [c for c in lines.columns if c != line_col]
     return lines.select(
         *others,

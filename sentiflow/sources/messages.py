@@ -65,6 +65,35 @@ def publish_messages(df: DataFrame, topic: Topic) -> DataFrame:
     return msgs
 
 
+def json_object_fields(text, schema=COMMENT) -> tuple:
+    """``(is_object, [field columns])`` for JSON text against a flat schema.
+
+    The text is parsed once into a variant. A field keeps its value only if
+    its JSON type fits the column: strings for STRING, integers (in range)
+    for INT and BIGINT, any number for DOUBLE. Missing keys, JSON null and
+    mismatched types (a score sent as a string, a fractional score) give
+    null for that field alone.
+    """
+    variant = F.try_parse_json(text)
+    is_object = F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
+    cols = []
+    for f in schema.fields:
+        path = f"$.{f.name}"
+        kind = F.schema_of_variant(F.variant_get(variant, path, "variant"))
+        name = f.dataType.simpleString()
+        if name == "string":
+            ok = kind == "STRING"
+        elif name in ("int", "bigint", "smallint", "tinyint"):
+            ok = kind == "BIGINT"
+        elif name in ("double", "float"):
+            ok = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+        else:
+            ok = F.lit(True)
+        value = F.try_variant_get(variant, path, name)
+        cols.append(F.when(is_object & ok, value).cast(f.dataType).alias(f.name))
+    return is_object, cols
+
+
 def decode_messages(messages: DataFrame, schema=COMMENT, keep: list[str] | tuple = ("partition", "offset")
                     ) -> DataFrame:
     """Decode message values as UTF-8 JSON objects against ``schema``.
@@ -73,12 +102,8 @@ def decode_messages(messages: DataFrame, schema=COMMENT, keep: list[str] | tuple
     rows whose fields are all null; a field of the wrong JSON type is null
     on its own; extra fields are ignored.
     """
-    text = F.col("value").cast("string")
-    variant = F.try_parse_json(text)
-    is_object = F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
-    parsed = F.from_json(text, schema)
-    return messages.select(*keep, *[F.when(is_object, parsed[f.name]).cast(f.dataType).alias(f.name)
-                                    for f in schema.fields])
+    _, fields = json_object_fields(F.col("value").cast("string"), schema)
+    return messages.select(*keep, *fields)
 
 
 def json_string_field(value, name: str):
