@@ -39,6 +39,7 @@ class NeuralSettings:
     encoder: str = "embedding"
     bag_size: int = 1000
     embedding: int = 100
+    embedding_passes: int = 5
     hidden: int = 64
     max_iter: int = 100
     seed: int = 42
@@ -47,8 +48,8 @@ class NeuralSettings:
 def neural_pipeline(s: NeuralSettings, features_in: str = "_id_tokens", label_col: str = "label") -> Pipeline:
     """The MLlib stages from id tokens to class probabilities."""
     if s.encoder == "embedding":
-        encoder = Word2Vec(vectorSize=s.embedding, minCount=1, seed=s.seed, inputCol=features_in,
-                           outputCol="_features")
+        encoder = Word2Vec(vectorSize=s.embedding, minCount=1, seed=s.seed, maxIter=s.embedding_passes,
+                           inputCol=features_in, outputCol="_features")
         width = s.embedding
     else:
         encoder = CountVectorizer(vocabSize=s.bag_size, inputCol=features_in, outputCol="_features")
