@@ -198,7 +198,7 @@ def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long TF-IDF table of the corpus over its 5,000-term vocabulary."""
-    terms = _terms(spark, data_dir)
+    terms = _terms(spark, data_dir).persist()
     n = terms.count()
     vocab = FT.smoothed_idf(FT.fit_vocabulary(terms, "terms", 5000), n).select("term", "idf")
     return FT.tfidf(terms, vocab, "terms", keep=["comment_id"])

@@ -62,7 +62,11 @@ def write_sentiment_ready(labelled: DataFrame, csv_path: str) -> DataFrame:
 
 
 def profile_labelled_classes(labelled: DataFrame, n_examples: int = 5) -> DataFrame:
-    """Share of each class with its first example comments (by id, then text)."""
+    """Share of each class with its first example comments (by id, then text).
+
+    The labelled rows feed two aggregations and are cached for them.
+    """
+    labelled = labelled.persist()
     shares = class_shares(labelled, "sentiment")
     examples = (first_rows_per_class(labelled, [F.asc("comment_id"), F.asc("cleaned_comment")], n_examples)
                 .groupBy("sentiment")
@@ -114,7 +118,7 @@ def relabel_and_balance(relabelled: DataFrame, seed: int = 42, csv_path: str | N
     balanced table is written there as headered CSV in shuffled order.
     """
     log.info("class counts before balancing: %s", class_count_report(relabelled))
-    balanced = balance_classes(relabelled, seed)
+    balanced = balance_classes(relabelled, seed).checkpoint()
     ordered = shuffle_rows(balanced, seed, "_position").orderBy("_position").drop("_position")
     log.info("class counts after balancing: %s", class_count_report(balanced))
     if csv_path:
