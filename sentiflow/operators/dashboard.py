@@ -124,10 +124,19 @@ def dashboard_panels(df: DataFrame, sentiment_col: str = "sentiment", community_
     Panels: total_comments, sentiment (percent), top_communities and
     comments_in_top_communities (counts), score_distribution (distinct
     scores per bucket, bucket given as decimal text).
+
+    ``weight_col`` holds row counts when ``df`` is already aggregated.
+    Otherwise the rows are first folded into counts per (community,
+    sentiment, score): one pass over the input, and every panel is derived
+    from that small table, which grows with distinct combinations only.
     """
-    total = total_comments(df).select(F.lit("total_comments").alias("panel"),
-                                      F.lit(None).cast("string").alias("bucket"),
-                                      F.lit(False).alias("is_other"), F.col("total").cast("double").alias("value"))
+    if weight_col is None:
+        df = (df.groupBy(community_col, sentiment_col, score_col).agg(F.count(F.lit(1)).alias("_n"))
+              .persist())
+        weight_col = "_n"
+    total = total_comments(df, weight_col=weight_col).select(
+        F.lit("total_comments").alias("panel"), F.lit(None).cast("string").alias("bucket"),
+        F.lit(False).alias("is_other"), F.col("total").cast("double").alias("value"))
     senti = sentiment_breakdown(df, sentiment_col, weight_col=weight_col).select(
         F.lit("sentiment").alias("panel"), F.col(sentiment_col).cast("string").alias("bucket"),
         "is_other", F.col("pct").cast("double").alias("value"))
