@@ -21,7 +21,7 @@ from sentiflow.operators.filters import select_community as community_filter
 from sentiflow.operators.lexicon import Lexicon
 from sentiflow.plans import prepare as P
 from sentiflow.schemas import RAW_COMMENT
-from sentiflow.session import ensure_parallelism, fresh_dir, load_table
+from sentiflow.session import ensure_parallelism, fresh_dir, load_table, stable_dir
 from sentiflow.sources import files as IO
 from sentiflow.sources.messages import Topic, project_comment_events as project_events
 from sentiflow.sources.messages import publish_messages as publish
@@ -179,7 +179,8 @@ def relabel_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def relabel_and_balance_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relabelled comments balanced to equal class sizes, in shuffled order."""
     return P.run_prepare_flow(_raw(spark, data_dir), load_table(spark, data_dir, "lexicon"),
-                              load_table(spark, data_dir, "star_ratings"), fresh_dir(spark, "prepare"))
+                              load_table(spark, data_dir, "star_ratings"), stable_dir(spark, "relabelled-stage"),
+                              fresh_dir(spark, "prepare"))
 
 
 

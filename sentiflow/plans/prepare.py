@@ -126,8 +126,13 @@ def relabel_and_balance(relabelled: DataFrame, seed: int = 42, csv_path: str | N
     return ordered
 
 
-def run_prepare_flow(raw: DataFrame, lexicon_table: DataFrame, ratings: DataFrame,
+def run_prepare_flow(raw: DataFrame, lexicon_table: DataFrame, ratings: DataFrame, stage_root: str,
                      out_dir: str, seed: int = 42) -> DataFrame:
-    """Raw comments to a balanced, shuffled training table written as CSV."""
-    relabelled, _ = relabel_cached(raw, lexicon_table, ratings, f"{out_dir}/relabelled")
+    """Raw comments to a balanced, shuffled training table written as CSV.
+
+    The relabelled rows are stored under ``stage_root`` and reused by a
+    rerun with the same inputs and parameters.
+    """
+    relabelled, reused = relabel_cached(raw, lexicon_table, ratings, stage_root)
+    log.info("relabelled stage %s", "reused" if reused else "computed")
     return relabel_and_balance(relabelled, seed, f"{out_dir}/balanced")

@@ -39,7 +39,7 @@ def shared_dir(spark: SparkSession) -> str:
     it, because executors on other machines must be able to read them back.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
@@ -51,6 +51,15 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/sentiflow/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stable_dir(spark: SparkSession, purpose: str) -> str:
+    """A folder under the shared folder that keeps its name across runs.
+
+    Used for stored stages that later runs may reuse; what is inside is
+    keyed by a fingerprint of the inputs and parameters.
+    """
+    return f"{shared_dir(spark)}/sentiflow/{purpose}"
+
+
 def ensure_parallelism(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
