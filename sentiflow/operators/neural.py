@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow.operators.features import encode_sequences, pad_sequences
+from sentiflow.session import ensure_parallelism
 
 
 def id_tokens(padded) -> F.Column:
@@ -40,15 +41,22 @@ class NeuralSettings:
     bag_size: int = 1000
     embedding: int = 100
     embedding_passes: int = 5
+    embedding_partitions: int = 0
     hidden: int = 64
     max_iter: int = 100
     seed: int = 42
 
 
-def neural_pipeline(s: NeuralSettings, features_in: str = "_id_tokens", label_col: str = "label") -> Pipeline:
-    """The MLlib stages from id tokens to class probabilities."""
+def neural_pipeline(s: NeuralSettings, features_in: str = "_id_tokens", label_col: str = "label",
+                    partitions: int = 1) -> Pipeline:
+    """The MLlib stages from id tokens to class probabilities.
+
+    Word2Vec trains ``partitions`` models side by side and averages them;
+    ``embedding_partitions`` overrides the default of one per core.
+    """
     if s.encoder == "embedding":
         encoder = Word2Vec(vectorSize=s.embedding, minCount=1, seed=s.seed, maxIter=s.embedding_passes,
+                           numPartitions=s.embedding_partitions or partitions,
                            inputCol=features_in, outputCol="_features")
         width = s.embedding
     else:
@@ -70,8 +78,10 @@ def with_padded_ids(df: DataFrame, word_index: DataFrame, s: NeuralSettings, tex
 
 def fit_neural(train: DataFrame, s: NeuralSettings, label_col: str = "label") -> PipelineModel:
     """Fit on rows with ``padded`` ids and a label (repeated rows count each time)."""
-    data = train.withColumn("_id_tokens", id_tokens("padded")).withColumn(label_col, F.col(label_col).cast("double"))
-    return neural_pipeline(s, label_col=label_col).fit(data)
+    data = ensure_parallelism(train.withColumn("_id_tokens", id_tokens("padded"))
+                              .withColumn(label_col, F.col(label_col).cast("double")))
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return neural_pipeline(s, label_col=label_col, partitions=cores).fit(data)
 
 
 def predict_neural(model: PipelineModel, df: DataFrame) -> DataFrame:

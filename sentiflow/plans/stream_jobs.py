@@ -14,10 +14,10 @@ from sentiflow.operators.lexicon import Lexicon
 from sentiflow.schemas import COMMENT_FIELDS
 from sentiflow.session import fresh_dir, load_table
 from sentiflow.sources.files import parse_json_lines
-from sentiflow.sources.index import IndexSink, read_index, read_latest
+from sentiflow.sources.index import IndexSink, read_index
 from sentiflow.sources.messages import Topic, decode_messages as decode, read_message_stream
 from sentiflow.streaming.dashboard import current_panels, start_dashboard_stream
-from sentiflow.streaming.scoring import INDEX_COLUMNS, start_scoring_stream, start_upsert_stream
+from sentiflow.streaming.scoring import INDEX_COLUMNS, read_upserted, start_scoring_stream, start_upsert_stream
 
 CAUGHT_UP = {"availableNow": True}
 
@@ -85,7 +85,7 @@ def upsert_comment_index(spark: SparkSession, data_dir: str) -> DataFrame:
     index = IndexSink("comments", path=root)
     stream = read_message_stream(spark, stored_topic(data_dir))
     start_upsert_stream(stream, _lexicon(spark, data_dir), index, f"{root}/_checkpoint", CAUGHT_UP).awaitTermination()
-    return read_latest(spark, index, ["comment_id"]).select(*COMMENT_FIELDS, "clean_comment", "sentiment")
+    return read_upserted(spark, index).select(*COMMENT_FIELDS, "clean_comment", "sentiment")
 
 
 def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ def build_session(master: str = "local[*]", app_name: str = "sentiflow",
 
     Adaptive execution coalesces small shuffle partitions and splits skewed
     join partitions at run time, which matters because one post or community
-    can hold a large share of all comments.
+    can hold a large share of all comments. Streaming state lives in RocksDB
+    so that it can exceed executor memory.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -26,6 +27,8 @@ def build_session(master: str = "local[*]", app_name: str = "sentiflow",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sentiflow.functions.text import clean_stream_text
 from sentiflow.operators.lexicon import Lexicon, lexicon_scores
 from sentiflow.functions.labels import polarity_label
-from sentiflow.sources.index import IndexSink, write_batch
+from sentiflow.sources.index import IndexSink, read_index, write_batch
 from sentiflow.sources.messages import decode_messages, json_string_field
 from sentiflow.schemas import COMMENT_FIELDS
 
@@ -90,26 +90,46 @@ def start_scoring_stream(messages: DataFrame, lexicon: Lexicon, index: IndexSink
 
 def start_upsert_stream(messages: DataFrame, lexicon: Lexicon, index: IndexSink, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Keep one current document per comment id.
-
-    The latest message of a comment (greatest timestamp, then partition,
-    then offset) wins, whatever order messages arrive in; state holds one
-    row per comment id. Changed documents are written with the comment id
-    as document id, so redeliveries and edits replace earlier versions.
+    """Keep one current document per comment id, without streaming state.
+
+    The current version of a comment is its latest message: greatest
+    timestamp, then partition, then offset, whatever order messages arrive
+    in. Each micro-batch keeps its own latest version per comment id and
+    writes it with that ordering key; the index keeps the greatest key per
+    id. A search index does this itself (document id = comment id, external
+    version from the timestamp); a folder index resolves it when read
+    (``read_upserted``). Nothing per comment is held in the stream's state,
+    so the job does not grow with the number of comments ever seen.
     """
     scored = score_messages(messages, lexicon, keep=["partition", "offset", "timestamp"])
     fields = [*COMMENT_FIELDS, "clean_comment", "sentiment"]
-    latest = (scored.where(F.col("comment_id").isNotNull())
-              .groupBy("comment_id")
-              .agg(F.max_by(F.struct(*[c for c in fields if c != "comment_id"]),
-                            F.struct("timestamp", "partition", "offset")).alias("_doc")))
-    docs = latest.select("comment_id", "_doc.*")
+    payload = [c for c in fields if c != "comment_id"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, index, "comment_id")
+        latest = (batch.where(F.col("comment_id").isNotNull())
+                  .groupBy("comment_id")
+                  .agg(F.max_by(F.struct(*payload), F.struct("timestamp", "partition", "offset")).alias("_doc"),
+                       F.max(F.struct("timestamp", "partition", "offset")).alias("_version"))
+                  .select("comment_id", "_doc.*", "_version"))
+        if index.format != "parquet":
+            latest = latest.withColumn("_es_version", F.unix_micros(F.col("_version.timestamp")))
+            opts = {"es.mapping.version": "_es_version", "es.mapping.version.type": "external_gte",
+                    "es.mapping.exclude": "_version,_es_version"}
+            latest.write.format(index.format).options(**index.es_options("comment_id"), **opts).mode("append").save()
+        else:
+            write_batch(latest, batch_id, index)
 
-    writer = (docs.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
+    writer = scored.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+def read_upserted(spark, index: IndexSink) -> DataFrame:
+    """Current document per comment id of an index written by ``start_upsert_stream``."""
+    docs = read_index(spark, index)
+    if index.format != "parquet":
+        return docs
+    fields = [c for c in docs.columns if c not in ("comment_id", "_version", "batch_id")]
+    latest = docs.groupBy("comment_id").agg(F.max_by(F.struct(*fields), F.col("_version")).alias("_doc"))
+    return latest.select("comment_id", "_doc.*")

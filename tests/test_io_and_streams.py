@@ -12,9 +12,10 @@ from sentiflow.plans import stream_jobs
 from sentiflow.schemas import RAW_COMMENT
 from sentiflow.session import fresh_dir, load_table
 from sentiflow.sources import files as IO
-from sentiflow.sources.index import FolderBulkSender, IndexSink, bulk_load, read_index, read_latest
+from sentiflow.sources.index import FolderBulkSender, IndexSink, bulk_load, read_index
 from sentiflow.sources.messages import Topic, message_json, read_message_stream
-from sentiflow.streaming.scoring import INDEX_COLUMNS, score_messages, start_scoring_stream, start_upsert_stream
+from sentiflow.streaming.scoring import (INDEX_COLUMNS, read_upserted, score_messages, start_scoring_stream,
+                                         start_upsert_stream)
 
 
 def test_csv_round_trip_keeps_awkward_text(spark):
@@ -95,6 +96,6 @@ def test_upsert_keeps_latest_version(spark, sf001):
     index = IndexSink("comments", path=root)
     stream = read_message_stream(spark, stream_jobs.stored_topic(sf001))
     start_upsert_stream(stream, lexicon, index, f"{root}/cp", {"availableNow": True}).awaitTermination()
-    docs = read_latest(spark, index, ["comment_id"])
+    docs = read_upserted(spark, index)
     ids = score_messages(load_table(spark, sf001, "comment_messages"), lexicon).where(F.col("comment_id").isNotNull())
     assert docs.count() == ids.select("comment_id").distinct().count()
