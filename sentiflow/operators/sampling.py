@@ -158,11 +158,15 @@ def stratified_split(df: DataFrame, test_size: float = 0.20, seed: int = 42,
     quotas = _largest_remainder(t, sizes, CLASS_IDS)
     quota = F.coalesce(*[F.when(F.col(class_col) == c, F.lit(q)) for c, q in quotas.items()], F.lit(0))
     ranked = ranked_copies(collapse_copies(valid), cols, class_col, seed, "split")
-    ranked = ranked.withColumn("_test", F.greatest(F.lit(0), F.least(F.col("_copies"), quota - F.col("_start"))))
-    test = emit_copies(ranked.where(F.col("_test") > 0), "_test").select(*cols).withColumn(split_col, F.lit("test"))
-    train = (emit_copies(ranked.withColumn("_train", F.col("_copies") - F.col("_test")).where(F.col("_train") > 0),
-                         "_train").select(*cols).withColumn(split_col, F.lit("train")))
-    return train.unionByName(test)
+    test = F.greatest(F.lit(0), F.least(F.col("_copies"), quota - F.col("_start")))
+    return _emit_roles(ranked, cols, split_col, [("test", test), ("train", F.col("_copies") - test)])
+
+
+def _emit_roles(ranked: DataFrame, cols: list[str], role_col: str, roles: list[tuple[str, Column]]) -> DataFrame:
+    """Emit each distinct row's copies split among roles, in one pass over ``ranked``."""
+    parts = F.array(*[F.struct(F.lit(name).alias("_role"), n.cast("long").alias("_n")) for name, n in roles])
+    split = ranked.select(*cols, "_copies", F.inline(parts)).where(F.col("_n") > 0)
+    return emit_copies(split, "_n").select(*cols, F.col("_role").alias(role_col))
 
 
 def validation_split(df: DataFrame, fraction: float = 0.1, seed: int = 42, class_col: str = "sentiment",
@@ -177,11 +181,8 @@ def validation_split(df: DataFrame, fraction: float = 0.1, seed: int = 42, class
     cut = math.floor((1 - Fraction(str(fraction))) * n)
     cols = df.columns
     ranked = ranked_copies(collapse_copies(valid), cols, None, seed, "validation")
-    ranked = ranked.withColumn("_fit", F.greatest(F.lit(0), F.least(F.col("_copies"), F.lit(cut) - F.col("_start"))))
-    fit = emit_copies(ranked.where(F.col("_fit") > 0), "_fit").select(*cols).withColumn(role_col, F.lit("fit"))
-    held = (emit_copies(ranked.withColumn("_val", F.col("_copies") - F.col("_fit")).where(F.col("_val") > 0), "_val")
-            .select(*cols).withColumn(role_col, F.lit("validation")))
-    return fit.unionByName(held)
+    fit = F.greatest(F.lit(0), F.least(F.col("_copies"), F.lit(cut) - F.col("_start")))
+    return _emit_roles(ranked, cols, role_col, [("fit", fit), ("validation", F.col("_copies") - fit)])
 
 
 def first_rows_per_class(df: DataFrame, order: list[Column], n: int = 5, class_col: str = "sentiment",
