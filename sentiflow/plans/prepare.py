@@ -136,3 +136,19 @@ def run_prepare_flow(raw: DataFrame, lexicon_table: DataFrame, ratings: DataFram
     relabelled, reused = relabel_cached(raw, lexicon_table, ratings, stage_root)
     log.info("relabelled stage %s", "reused" if reused else "computed")
     return relabel_and_balance(relabelled, seed, f"{out_dir}/balanced")
+
+
+def relabel_with_scorer(labelled: DataFrame, loader, max_tokens: int = 512, batch_size: int = 32) -> DataFrame:
+    """``relabel_with_model`` with a star-rating model run on the workers.
+
+    ``loader`` is as for ``functions.udfs.score_with_model``. A row the model
+    fails on has no answer and becomes neutral, as an unrated row does.
+    """
+    from sentiflow.functions.udfs import score_with_model
+
+    rows = drop_empty(labelled).withColumn(
+        "cleaned_comment", truncate_tokens(clean_light_text(F.col("cleaned_comment")), max_tokens))
+    answer = score_with_model(F.col("cleaned_comment"), loader, batch_size)
+    return (rows.withColumn("_answer", answer["label"])
+            .withColumn("sentiment", normalize_model_label("_answer"))
+            .select(*RAW_COLUMNS, "cleaned_comment", "sentiment"))

@@ -133,3 +133,34 @@ def read_upserted(spark, index: IndexSink) -> DataFrame:
     fields = [c for c in docs.columns if c not in ("comment_id", "_version", "batch_id")]
     latest = docs.groupBy("comment_id").agg(F.max_by(F.struct(*fields), F.col("_version")).alias("_doc"))
     return latest.select("comment_id", "_doc.*")
+
+
+def write_index_stream(stream: DataFrame, sink: IndexSink, checkpoint: str, id_col: str | None = None,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Append a streaming frame to an index, idempotently per micro-batch.
+
+    A replayed batch overwrites its own folder (folder index) or its own
+    documents (search index with ``id_col`` as document id).
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id, sink, id_col)
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def run_stream(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
+    """Block until the query ends (or the timeout passes), re-raising its failure.
+
+    A query started with ``availableNow`` ends once caught up; a continuous
+    one runs until stopped, and a later start on the same checkpoint resumes
+    after the last committed batch.
+    """
+    if timeout_seconds is None:
+        query.awaitTermination()
+    else:
+        query.awaitTermination(timeout_seconds)
+    return query
