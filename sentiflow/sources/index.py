@@ -8,7 +8,6 @@ elasticsearch-spark connector, or a Parquet folder standing in for it.
 from __future__ import annotations
 
 import json
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,23 +98,30 @@ def bulk_actions(lines: DataFrame, index: str, line_col: str = "value") -> DataF
 
 
 class FolderBulkSender:
-    """Bulk sender that appends each chunk of actions as one file in a folder.
-
-    Chunk files are named by task partition and chunk number, so a retried
-    task rewrites the same files instead of adding new ones. A search
-    cluster client with the same call signature can be passed instead.
+    """Bulk sender that writes each chunk of actions as one file in a folder.
+
+    The folder may be any URI Arrow's file systems understand (a shared
+    local mount, ``hdfs://``, ``s3://``), since chunks are written from the
+    executors. Files are named by task partition and chunk number, so a
+    retried task rewrites the same files instead of adding new ones. A
+    search cluster client with the same call signature can be passed
+    instead.
     """
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.folder = folder.rstrip("/")
 
     def __call__(self, partition: int, chunk_no: int, actions: list[str]) -> int:
-        os.makedirs(self.folder, exist_ok=True)
-        path = os.path.join(self.folder, f"part-{partition:05d}-{chunk_no:06d}.ndjson")
-        with open(path, "w", encoding="utf-8") as fh:
-            for a in actions:
-                fh.write(a)
-                fh.write("\n")
+        from pyarrow import fs
+
+        uri = self.folder if "://" in self.folder or self.folder.startswith("file:") else f"file://{self.folder}"
+        if uri.startswith("file:") and not uri.startswith("file://"):
+            uri = "file://" + uri[len("file:"):]
+        filesystem, base = fs.FileSystem.from_uri(uri)
+        filesystem.create_dir(base, recursive=True)
+        data = "".join(a + "\n" for a in actions).encode("utf-8")
+        with filesystem.open_output_stream(f"{base}/part-{partition:05d}-{chunk_no:06d}.ndjson") as out:
+            out.write(data)
         return len(actions)
 
 
