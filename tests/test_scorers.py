@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from sentiflow.functions.udfs import score_sequences, score_with_model
 from sentiflow.plans.prepare import relabel_with_scorer
