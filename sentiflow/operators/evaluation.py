@@ -34,7 +34,7 @@ def confusion_matrix(df: DataFrame, truth: str = "truth", pred: str = "pred",
     """Counts per group, true class and predicted class, all nine cells included."""
     group = list(group)
     counts = df.groupBy(*group, truth, pred).agg(F.count(F.lit(1)).alias("n"))
-    grid = (df.select(*group).distinct()
+    grid = (counts.select(*group).distinct()
             .withColumn(truth, F.explode(F.array(*[F.lit(c) for c in CLASSES])))
             .withColumn(pred, F.explode(F.array(*[F.lit(c) for c in CLASSES]))))
     return (grid.join(counts, [*group, truth, pred], "left")
