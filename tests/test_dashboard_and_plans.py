@@ -64,3 +64,23 @@ def test_labelling_cleans_once_and_stays_in_the_jvm(spark, sf01):
     plan = plan_of(labelled)
     assert plan.count("https?://") == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_approximate_histogram_within_five_percent(spark, sf01):
+    exact = {r.bucket_start: r for r in comment_jobs.score_histogram(spark, sf01).collect()}
+    approx = {r.bucket_start: r for r in comment_jobs.approx_score_histogram(spark, sf01).collect()}
+    assert exact.keys() == approx.keys()
+    for k, e in exact.items():
+        a = approx[k]
+        assert a.comments == e.comments
+        if e.distinct_scores is None:
+            assert a.distinct_scores is None
+        else:
+            assert abs(a.distinct_scores - e.distinct_scores) <= 0.05 * e.distinct_scores
+
+
+def test_first_rows_per_class_limits_before_the_shuffle(spark, sf01):
+    from sentiflow.plans import corpus_jobs
+
+    plan = plan_of(corpus_jobs.class_examples(spark, sf01))
+    assert "WindowGroupLimit" in plan
