@@ -118,12 +118,29 @@ def text_tokens(text) -> Column:
     return whitespace_words(text)
 
 
-def lexicon_scores(df: DataFrame, lexicon: Lexicon, text_col: str) -> DataFrame:
-    """Add ``score_sum`` and ``matches`` for ``text_col`` using an inline lexicon.
+def lexicon_or_table(table: DataFrame, max_words: int = MAX_INLINE_WORDS) -> "Lexicon | DataFrame":
+    """The lexicon inlined when it is small enough, else the table itself.
 
-    Tokens, per-token lookups and hits are bound to columns in turn, so each
-    is computed once per row however often the next step reads it.
+    Scoring functions accept either; a table is scored by the join plan.
     """
+    try:
+        return Lexicon.from_table(table, max_words)
+    except ValueError:
+        return table
+
+
+def lexicon_scores(df: DataFrame, lexicon: "Lexicon | DataFrame", text_col: str) -> DataFrame:
+    """Add ``score_sum`` and ``matches`` for ``text_col``.
+
+    With an inline ``Lexicon``, tokens, per-token lookups and hits are bound
+    to columns in turn, so each is computed once per row however often the
+    next step reads it. A lexicon table too large to inline is joined to
+    the exploded tokens instead (batch only).
+    """
+    if isinstance(lexicon, DataFrame):
+        if df.isStreaming:
+            raise ValueError("a streaming frame needs an inline lexicon; score it in foreachBatch instead")
+        return lexicon_scores_by_join(df, lexicon, text_col)
     scored = df.withColumn("_tokens", text_tokens(F.col(text_col)))
     for name, value in lexicon.token_arrays("_tokens").items():
         scored = scored.withColumn(name, value)
@@ -133,14 +150,14 @@ def lexicon_scores(df: DataFrame, lexicon: Lexicon, text_col: str) -> DataFrame:
             .drop("_tokens", "_pol", "_int", "_neg", "_hits"))
 
 
-def lexicon_polarity(df: DataFrame, lexicon: Lexicon, text_col: str = "cleaned_comment") -> DataFrame:
+def lexicon_polarity(df: DataFrame, lexicon: "Lexicon | DataFrame", text_col: str = "cleaned_comment") -> DataFrame:
     """Add ``polarity`` in [-1, 1] and the number of lexicon ``matches``."""
     scored = lexicon_scores(df, lexicon, text_col)
     return (scored.withColumn("polarity", polarity_value("score_sum", "matches"))
             .drop("score_sum"))
 
 
-def label_by_lexicon(df: DataFrame, lexicon: Lexicon, text_col: str = "cleaned_comment",
+def label_by_lexicon(df: DataFrame, lexicon: "Lexicon | DataFrame", text_col: str = "cleaned_comment",
                      out_col: str = "sentiment") -> DataFrame:
     """Add a positive, negative or neutral label from lexicon polarity."""
     scored = lexicon_scores(df, lexicon, text_col)

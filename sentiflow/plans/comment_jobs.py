@@ -18,7 +18,7 @@ from sentiflow.functions import text as X
 from sentiflow.functions.udfs import apply_text_function as apply_fn
 from sentiflow.operators import dashboard as D
 from sentiflow.operators.filters import select_community as community_filter
-from sentiflow.operators.lexicon import Lexicon
+from sentiflow.operators.lexicon import lexicon_or_table
 from sentiflow.plans import prepare as P
 from sentiflow.schemas import RAW_COMMENT
 from sentiflow.session import ensure_parallelism, fresh_dir, load_table, stable_dir
@@ -36,8 +36,8 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "raw_comments")
 
 
-def _lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    return Lexicon.from_table(load_table(spark, data_dir, "lexicon"))
+def _lexicon(spark: SparkSession, data_dir: str):
+    return lexicon_or_table(load_table(spark, data_dir, "lexicon"))
 
 
 def clean_corpus_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from sentiflow.operators import evaluation as E
 from sentiflow.operators import features as FT
 from sentiflow.operators import filters as FL
 from sentiflow.operators import sampling as S
-from sentiflow.operators.lexicon import Lexicon, lexicon_scores
+from sentiflow.operators.lexicon import lexicon_or_table, lexicon_scores
 from sentiflow.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes as fit_nb
 from sentiflow.operators.naive_bayes import predict_naive_bayes as predict_nb
 from sentiflow.operators.neural import NeuralSettings
@@ -140,7 +140,7 @@ def validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon polarity and number of matches of every corpus text."""
-    lex = Lexicon.from_table(load_table(spark, data_dir, "lexicon"))
+    lex = lexicon_or_table(load_table(spark, data_dir, "lexicon"))
     scored = lexicon_scores(_corpus(spark, data_dir), lex, "cleaned_comment")
     return scored.select("comment_id", L.polarity_value("score_sum", "matches").alias("polarity"),
                          F.col("matches").cast("int"))
@@ -148,7 +148,7 @@ def lexicon_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polarity_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon polarity and its 0.1-cut label for every corpus text."""
-    lex = Lexicon.from_table(load_table(spark, data_dir, "lexicon"))
+    lex = lexicon_or_table(load_table(spark, data_dir, "lexicon"))
     scored = lexicon_scores(_corpus(spark, data_dir), lex, "cleaned_comment")
     return scored.select("comment_id", L.polarity_value("score_sum", "matches").alias("polarity"),
                          L.polarity_label("score_sum", "matches").alias("sentiment"))

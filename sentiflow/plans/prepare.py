@@ -15,7 +15,7 @@ from sentiflow.functions.labels import normalize_model_label
 from sentiflow.functions.text import clean_corpus_text, clean_light_text, truncate_tokens
 from sentiflow.operators.dashboard import class_shares
 from sentiflow.operators.filters import drop_empty, keep_where_computed, select_community
-from sentiflow.operators.lexicon import Lexicon, label_by_lexicon
+from sentiflow.operators.lexicon import Lexicon, label_by_lexicon, lexicon_or_table
 from sentiflow.operators.sampling import balance_classes, first_rows_per_class, shuffle_rows
 from sentiflow.session import ensure_parallelism
 from sentiflow.sources.files import cached_stage, write_csv
@@ -41,7 +41,7 @@ def collect_hot_thread_comments(threads: DataFrame, community: str = "movies", n
     return rows
 
 
-def label_comments_by_lexicon(raw: DataFrame, lexicon: Lexicon) -> DataFrame:
+def label_comments_by_lexicon(raw: DataFrame, lexicon: "Lexicon | DataFrame") -> DataFrame:
     """Clean comment bodies, drop short ones and label each by lexicon polarity.
 
     Output: the raw columns, ``cleaned_comment`` and ``sentiment``. Text of
@@ -99,7 +99,7 @@ def relabel_cached(raw: DataFrame, lexicon_table: DataFrame, ratings: DataFrame,
     spark = raw.sparkSession
 
     def build() -> DataFrame:
-        labelled = label_comments_by_lexicon(raw, Lexicon.from_table(lexicon_table))
+        labelled = label_comments_by_lexicon(raw, lexicon_or_table(lexicon_table))
         return relabel_with_model(labelled, ratings, max_tokens)
 
     params = {"max_tokens": max_tokens, "batch_size": batch_size, "job": "relabel_with_model"}

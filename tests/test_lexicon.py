@@ -49,3 +49,14 @@ def test_scoring_adds_no_shuffle(spark, sf01):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "BatchEvalPython" not in plan
     assert df.where(F.col("matches") > 0).count() > 0
+
+
+def test_oversized_lexicon_falls_back_to_the_join_plan(spark):
+    from sentiflow.operators.lexicon import label_by_lexicon, lexicon_or_table
+
+    table = small_lexicon(spark)
+    assert isinstance(lexicon_or_table(table, max_words=3), type(table))
+    df = spark.createDataFrame([("not very good",), ("great great",), ("",)], "t string")
+    inline = [r.sentiment for r in label_by_lexicon(df, Lexicon.from_table(table), "t").collect()]
+    joined = [r.sentiment for r in label_by_lexicon(df, table, "t").orderBy("t").collect()]
+    assert sorted(inline) == sorted(joined) == sorted(["negative", "positive", "neutral"])
