@@ -100,3 +100,32 @@ def score_sequences(padded, loader, batch_size: int = 256) -> Column:
             yield pd.Series(out)
 
     return run(padded if isinstance(padded, Column) else F.col(padded))
+
+
+def truncate_with_tokenizer(text, loader, max_tokens: int = 512, special_tokens: int = 2,
+                            batch_size: int = 256) -> Column:
+    """Cut text to a subword model's token budget with its own tokenizer.
+
+    ``loader()`` returns an object with ``encode_batch(texts)`` giving
+    encodings with ``.ids`` and ``decode(ids)`` (as the ``tokenizers``
+    library's ``Tokenizer`` does). ``special_tokens`` of the budget are the
+    model's own markers. Text within budget is returned unchanged; longer
+    text becomes the decoding of its first tokens. Null stays null.
+    """
+    keep = max_tokens - special_tokens
+
+    @F.pandas_udf("string")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokenizer = _model(loader)
+        for texts in batches:
+            out = list(texts)
+            present = [i for i, t in enumerate(texts) if t is not None]
+            for start in range(0, len(present), batch_size):
+                idx = present[start:start + batch_size]
+                encodings = tokenizer.encode_batch([texts.iloc[i] for i in idx])
+                for i, enc in zip(idx, encodings):
+                    if len(enc.ids) > keep:
+                        out[i] = tokenizer.decode(enc.ids[:keep])
+            yield pd.Series(out, dtype=object)
+
+    return run(text if isinstance(text, Column) else F.col(text))

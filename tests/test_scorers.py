@@ -68,3 +68,28 @@ def test_write_index_stream_appends_once(spark, sf001):
     run_stream(write_index_stream(stream, sink, f"{root}/cp", trigger={"availableNow": True}))
     run_stream(write_index_stream(stream, sink, f"{root}/cp", trigger={"availableNow": True}))
     assert read_index(spark, sink).count() == spark.read.parquet(f"{sf001}/training_corpus.parquet").count()
+
+
+class WordTokenizer:
+    """A word-level tokenizer built in memory for the test (no special tokens)."""
+
+    cache_key = "test-word-tokenizer"
+
+    def __call__(self):
+        from tokenizers import Tokenizer
+        from tokenizers.models import WordLevel
+        from tokenizers.pre_tokenizers import Whitespace
+
+        vocab = {"[UNK]": 0, **{f"w{i}": i + 1 for i in range(20)}}
+        tok = Tokenizer(WordLevel(vocab, unk_token="[UNK]"))
+        tok.pre_tokenizer = Whitespace()
+        return tok
+
+
+def test_truncate_with_tokenizer(spark):
+    from sentiflow.functions.udfs import truncate_with_tokenizer
+
+    text = " ".join(f"w{i}" for i in range(12))
+    df = spark.createDataFrame([(text,), ("w1  w2",), (None,)], "t string").coalesce(1)
+    got = [r[0] for r in df.select(truncate_with_tokenizer("t", WordTokenizer(), max_tokens=7)).collect()]
+    assert got == ["w0 w1 w2 w3 w4", "w1  w2", None]
