@@ -99,3 +99,31 @@ def test_upsert_keeps_latest_version(spark, sf001):
     docs = read_upserted(spark, index)
     ids = score_messages(load_table(spark, sf001, "comment_messages"), lexicon).where(F.col("comment_id").isNotNull())
     assert docs.count() == ids.select("comment_id").distinct().count()
+
+
+def test_stage_cache_reuses_only_complete_matching_results(spark):
+    src = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    root = f"{fresh_dir(spark, 'stage-test')}/stage"
+    calls = []
+
+    def build():
+        calls.append(1)
+        return src.withColumn("v2", src.v * 2)
+
+    _, reused = IO.cached_stage(spark, root, build, [src], {"p": 1})
+    assert not reused
+    _, reused = IO.cached_stage(spark, root, build, [src], {"p": 1})
+    assert reused and len(calls) == 1
+    _, reused = IO.cached_stage(spark, root, build, [src], {"p": 2})
+    assert not reused and len(calls) == 2
+
+    # A result written without its completion marker must not be reused.
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = f"{root}/fp={IO.fingerprint([src], {'p': 3})}"
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        src.write.mode("overwrite").parquet(path)
+    finally:
+        conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    out, reused = IO.cached_stage(spark, root, build, [src], {"p": 3})
+    assert not reused and "v2" in out.columns
