@@ -59,11 +59,22 @@ def _with_doc_id(df: DataFrame, sink: IndexSink) -> DataFrame:
     return df.withColumn("doc_id", F.concat_ws("-", F.col("partition").cast("string"), F.col("offset").cast("string")))
 
 
+def _write_tap(tap: DataFrame, batch_id: int, sink) -> None:
+    if sink == "console":
+        print(f"-- batch {batch_id}")
+        tap.show(20, truncate=False)
+    else:
+        write_batch(tap, batch_id, sink)
+
+
 def start_scoring_stream(messages: DataFrame, lexicon: Lexicon, index: IndexSink, checkpoint: str,
-                         raw_sink: IndexSink | None = None, clean_sink: IndexSink | None = None,
+                         raw_sink: "IndexSink | str | None" = None, clean_sink: "IndexSink | str | None" = None,
                          trigger: dict | None = None) -> StreamingQuery:
     """Start the scoring stream: every message to the index, plus optional taps.
 
+    A tap goes to its own sink, or to the driver's console when given
+    ``"console"`` (the first rows of each batch, for watching a stream).
+
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"availableNow": True}``); without it the query runs continuously.
     Progress is checkpointed, so a restart resumes after the last committed
@@ -75,9 +86,9 @@ def start_scoring_stream(messages: DataFrame, lexicon: Lexicon, index: IndexSink
         batch.persist()
         try:
             if raw_sink is not None:
-                write_batch(raw_tap(batch), batch_id, raw_sink)
+                _write_tap(raw_tap(batch), batch_id, raw_sink)
             if clean_sink is not None:
-                write_batch(clean_tap(batch), batch_id, clean_sink)
+                _write_tap(clean_tap(batch), batch_id, clean_sink)
             write_batch(_with_doc_id(batch.select(*INDEX_COLUMNS), index), batch_id, index, "doc_id")
         finally:
             batch.unpersist()

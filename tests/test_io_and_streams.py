@@ -127,3 +127,14 @@ def test_stage_cache_reuses_only_complete_matching_results(spark):
         conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     out, reused = IO.cached_stage(spark, root, build, [src], {"p": 3})
     assert not reused and "v2" in out.columns
+
+
+def test_console_taps(spark, sf001, capsys):
+    lexicon = Lexicon.from_table(load_table(spark, sf001, "lexicon"))
+    root = fresh_dir(spark, "console-test")
+    index = IndexSink("comments", path=root)
+    stream = read_message_stream(spark, stream_jobs.stored_topic(sf001))
+    start_scoring_stream(stream, lexicon, index, f"{root}/cp", "console", "console",
+                         {"availableNow": True}).awaitTermination()
+    assert "-- batch 0" in capsys.readouterr().out
+    assert read_index(spark, index).count() == load_table(spark, sf001, "comment_messages").count()
