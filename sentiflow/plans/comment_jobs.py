@@ -343,3 +343,32 @@ SELECT post_id, post_title, l.comment_id, comment_body, comment_score, created_u
             WHEN lower(a.label) IN ('n', 'neg', 'negative') THEN 'negative'
             ELSE 'neutral' END AS sentiment
 FROM light l LEFT JOIN answers a ON a.comment_id = l.comment_id"""
+
+# Dashboard panels over a view ``src(community, sentiment, comment_score)``.
+PANELS_FROM_SRC_SQL = """
+tot AS (SELECT CAST(CASE WHEN count(*) > 0 THEN count(*) END AS DOUBLE) AS v FROM src),
+sc AS (SELECT sentiment, count(*) AS n FROM src WHERE sentiment IS NOT NULL GROUP BY sentiment),
+sr AS (SELECT sentiment, n, row_number() OVER (ORDER BY n DESC, sentiment) AS rk FROM sc),
+su AS (SELECT sentiment AS bucket, false AS is_other, n FROM sr WHERE rk <= 5
+       UNION ALL SELECT NULL, true, sum(n) FROM sr WHERE rk > 5 HAVING count(*) > 0),
+cc AS (SELECT community, count(*) AS n FROM src WHERE community IS NOT NULL GROUP BY community),
+cr AS (SELECT community, n, row_number() OVER (ORDER BY n DESC, community) AS rk FROM cc),
+cu AS (SELECT community AS bucket, false AS is_other, n FROM cr WHERE rk <= 5
+       UNION ALL SELECT NULL, true, sum(n) FROM cr WHERE rk > 5 HAVING count(*) > 0),
+s AS (SELECT CAST(comment_score AS BIGINT) AS s FROM src WHERE comment_score IS NOT NULL),
+st AS (SELECT min(s) AS lo, max(s) AS hi FROM s),
+widths AS (SELECT m * CAST(pow(10, k) AS BIGINT) AS w FROM (SELECT unnest([1, 2, 5]) AS m) a, range(0, 15) t(k)),
+w AS (SELECT min(w) AS w FROM widths, st WHERE w * 335 >= 2 * (hi - lo)),
+b AS (SELECT s - (((s % w) + w) % w) AS bucket_start, s FROM s, w),
+grid AS (SELECT unnest(generate_series(lo - (((lo % w) + w) % w), hi - (((hi % w) + w) % w), w)) AS bucket_start
+         FROM st, w WHERE lo IS NOT NULL),
+hc AS (SELECT bucket_start, count(DISTINCT s) AS d FROM b GROUP BY 1)
+SELECT 'total_comments' AS panel, NULL AS bucket, false AS is_other, v AS value FROM tot
+UNION ALL SELECT 'sentiment', bucket, is_other, 100.0 * n / sum(n) OVER () FROM su
+UNION ALL SELECT 'top_communities', bucket, is_other, CAST(n AS DOUBLE) FROM cu
+UNION ALL SELECT 'comments_in_top_communities', bucket, is_other, CAST(n AS DOUBLE) FROM cu
+UNION ALL SELECT 'score_distribution', CAST(g.bucket_start AS VARCHAR), false, CAST(hc.d AS DOUBLE)
+          FROM grid g LEFT JOIN hc USING (bucket_start)"""
+
+DASHBOARD_PANELS_SQL = (f"WITH src AS (SELECT community, sentiment, comment_score FROM "
+                        f"({LABEL_COMMENTS_BY_LEXICON_SQL})), " + PANELS_FROM_SRC_SQL)

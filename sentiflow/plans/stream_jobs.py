@@ -131,11 +131,15 @@ SELECT "partition", "offset", CASE WHEN obj IS NULL THEN 'rejected' ELSE 'ok' EN
 FROM j"""
 
 
-def _scored_sql() -> str:
+def _scored_sql(with_community: bool = False) -> str:
     from sentiflow.plans.comment_jobs import LABEL_EXPR_SQL, LEXICON_SCORES_SQL, STREAM_CLEAN_EXPR_SQL
 
+    decoded = DECODE_MESSAGES_SQL.replace('"offset",', '"offset", "timestamp",')
+    if with_community:
+        decoded = decoded.replace("\nFROM j", ",\n       CASE WHEN json_type(obj, '$.community') = 'VARCHAR' "
+                                  "THEN json_extract_string(obj, '$.community') END AS community\nFROM j")
     return f"""
-decoded AS ({DECODE_MESSAGES_SQL.replace('"offset",', '"offset", "timestamp",')}),
+decoded AS ({decoded}),
 cleaned AS (SELECT row_number() OVER () AS rid, *,
                    {STREAM_CLEAN_EXPR_SQL.replace("{x}", "comment_body")} AS clean_comment FROM decoded),
 rows AS (SELECT rid, clean_comment AS text FROM cleaned),
@@ -175,3 +179,14 @@ SQL_BY_JOB = {
     "upsert_comment_index": UPSERT_COMMENT_INDEX_SQL,
     "stream_taps": STREAM_TAPS_SQL,
 }
+
+
+def _live_dashboard_sql() -> str:
+    from sentiflow.plans.comment_jobs import PANELS_FROM_SRC_SQL
+
+    return (f"WITH {_scored_sql(with_community=True)}, src AS (SELECT community, lower(sentiment) AS sentiment, "
+            f"comment_score FROM scored), " + PANELS_FROM_SRC_SQL)
+
+
+LIVE_DASHBOARD_SQL = _live_dashboard_sql()
+SQL_BY_JOB["live_dashboard"] = LIVE_DASHBOARD_SQL

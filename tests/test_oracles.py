@@ -28,6 +28,7 @@ CASES = {
     "label_comments_by_lexicon": (C.label_comments_by_lexicon, C.LABEL_COMMENTS_BY_LEXICON_SQL),
     "profile_labelled_classes": (C.profile_labelled_classes, C.PROFILE_LABELLED_CLASSES_SQL),
     "relabel_with_model": (C.relabel_with_model, C.RELABEL_WITH_MODEL_SQL),
+    "dashboard_panels": (C.dashboard_panels, C.DASHBOARD_PANELS_SQL),
 }
 CASES.update({name: (getattr(K, name), sql) for name, sql in getattr(K, "SQL_BY_JOB", {}).items()})
 CASES.update({name: (getattr(M, name), sql) for name, sql in getattr(M, "SQL_BY_JOB", {}).items()})
