@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from pyspark.sql.types import StringType, StructField, StructType
+
 from sentiflow.functions.udfs import score_sequences, score_with_model
 from sentiflow.plans.prepare import relabel_with_scorer
 from sentiflow.schemas import RAW_COMMENT
@@ -55,7 +57,9 @@ def test_sequence_scores_align_with_rows(spark):
 def test_relabel_with_scorer(spark):
     rows = [("p", "t", "c1", "body", 1, 1.0, "movies", "good fun here", "positive"),
             ("p", "t", "c2", "body", 1, 1.0, "movies", "", "neutral")]
-    df = spark.createDataFrame(rows, RAW_COMMENT.add("cleaned_comment", "string").add("sentiment", "string"))
+    schema = StructType(RAW_COMMENT.fields + [StructField("cleaned_comment", StringType()),
+                                              StructField("sentiment", StringType())])
+    df = spark.createDataFrame(rows, schema)
     out = relabel_with_scorer(df, LengthStars()).collect()
     assert [(r.comment_id, r.sentiment) for r in out] == [("c1", "positive")]
 
