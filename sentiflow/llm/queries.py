@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiflow.llm.decontamination import benchmark_matches
 from sentiflow.llm.near_duplicates import near_duplicates
 from sentiflow.llm.toxicity import fit_toxicity, score_toxicity
 from sentiflow.session import load_table
@@ -29,3 +30,14 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return (score_toxicity(docs.select("doc_id", "text"), model, into="score")
             .select("doc_id", held_out(5, 0).alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document occurs in benchmark items, and in which."""
+    found = benchmark_matches(load_table(spark, data_dir, "documents").select("doc_id", "text"),
+                              load_table(spark, data_dir, "benchmark"), window=10)
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"].cast("string"))))
+    return (found.select("doc_id", "n_words", "n_hit", items.alias("items"))
+            .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                    F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                    (F.col("n_hit") > 0).alias("contaminated")))
