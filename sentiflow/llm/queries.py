@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.llm.decontamination import benchmark_matches
 from sentiflow.llm.near_duplicates import near_duplicates
+from sentiflow.llm.personal_data import PATTERNS, find_personal_data, fit_spans
 from sentiflow.llm.toxicity import fit_toxicity, score_toxicity
 from sentiflow.session import load_table
 
@@ -41,3 +42,19 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                     F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                     (F.col("n_hit") > 0).alias("contaminated")))
+
+
+def find_document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document has personal data: counts by kind, and all places."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_personal_data(docs, fit_spans(docs)).select("doc_id", "spans")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return found.select("doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in PATTERNS],
+                        F.sha2(listed(of(*PATTERNS)), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
