@@ -27,12 +27,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentiflow.llm.components import connected_components
-from sentiflow.llm.tables import sorted_groups, stored, text_key
+from sentiflow.llm.tables import row_key, sorted_groups, stored
 from sentiflow.llm.words import SPACED, mix, powers, shingles, text_blocks, word_hashes
 
 COORDINATES = 32
@@ -75,9 +75,9 @@ def _sketches(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                     pa.array(np.concatenate([[0], np.cumsum(full * COORDINATES)]), pa.int32()),
                     pa.array(terms[full].ravel().view(np.int64)))
                 yield pa.record_batch(
-                    [rows.column("id"), rows.column("text_key"), pa.array(n),
+                    [rows.column("id"), rows.column("row_key"), pa.array(n),
                      pa.array([d.tobytes() for d in digests], pa.binary()), listed],
-                    names=["id", "text_key", "n", "digest", "terms"])
+                    names=["id", "row_key", "n", "digest", "terms"])
     return run
 
 
@@ -151,7 +151,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     similarity: float = 0.8) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles are similar.
 
-    Returns a row per document: ``id``, ``text_key`` (see ``tables.text_key``),
+    Returns a row per document: ``id``, ``row_key`` (see ``tables.row_key``),
     ``n_shingles``, ``component_id`` (the smallest id that links lead to, its
     own included) and ``kept`` (true for one document of each component).
     Words are separated by white space and compared without the case of A-Z; a
@@ -161,13 +161,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are ignored.
     """
     least = least_matches(similarity)
-    rows = docs.select(F.col(id_col).alias("id"), text_key(text_col).alias("text_key"),
+    rows = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row_key"),
                        F.col(text_col).alias("text"))
-    schema = T.StructType([rows.schema["id"], T.StructField("text_key", T.LongType()),
+    schema = T.StructType([rows.schema["id"], T.StructField("row_key", T.StringType()),
                            T.StructField("n", T.LongType()), T.StructField("digest", T.BinaryType()),
                            T.StructField("terms", T.ArrayType(T.LongType()))])
     sketches = stored(rows.mapInArrow(_sketches(words), schema), "sketches")
-    first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "text_key"))
+    first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row_key"))
     classes = stored(sketches.where("n > 0").groupBy("digest").agg(
         first.alias("first"), F.first("n").alias("n"), F.first("terms").alias("terms")), "classes")
 
@@ -195,9 +195,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                  (F.col("block") > F.col("other")).alias("second")).alias("task"))
              .groupBy("digest").agg(F.collect_list("task").alias("tasks")))
     wanted = stored(tasks.join(classes.select("digest", "first"), "digest")
-                    .select("digest", "tasks", F.col("first.id").alias("first_id"),
-                            F.col("first.text_key").alias("first_key")), "wanted")
-    texts = (rows.join(wanted, rows["id"].eqNullSafe(wanted["first_id"]) & (rows["text_key"] == wanted["first_key"]))
+                    .select("digest", "tasks", "first.row_key"), "wanted")
+    texts = (rows.join(wanted, "row_key")
              .select("digest", "text", F.explode("tasks").alias("task"))
              .select("task.task", "task.second", "digest", "text"))
     links = (texts.repartition("task").sortWithinPartitions("task")
@@ -208,8 +207,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = members.withColumn("root", F.coalesce("root", "digest"))
     heads = members.groupBy("root").agg(F.min("first").alias("head"))
     heads = members.select("digest", "root").join(heads, "root").select("digest", "head")
-    head = F.coalesce("head", F.struct(F.col("id").isNull().alias("none"), "id", "text_key"))
+    head = F.coalesce("head", F.struct(F.col("id").isNull().alias("none"), "id", "row_key"))
     return (sketches.join(heads, "digest", "left").withColumn("head", head)
-            .select("id", "text_key", F.col("n").alias("n_shingles"), F.col("head.id").alias("component_id"),
-                    (F.col("head.id").eqNullSafe(F.col("id")) & (F.col("head.text_key") == F.col("text_key")))
-                    .alias("kept")))
+            .select("id", "row_key", F.col("n").alias("n_shingles"), F.col("head.id").alias("component_id"),
+                    (F.col("head.row_key") == F.col("row_key")).alias("kept")))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
+                         similarity: float = 0.8) -> DataFrame:
+    """One document of each group of near-duplicates, with all its columns; see ``near_duplicates``.
+
+    Of rows that repeat id and text, one stays.
+    """
+    kept = stored(near_duplicates(docs, id_col, text_col, words, similarity).where("kept")
+                  .select(F.col("row_key").alias("__row")), "kept")
+    return (docs.withColumn("__row", row_key(id_col, text_col)).join(kept, "__row", "left_semi")
+            .withColumn("__copy", F.row_number().over(Window.partitionBy("__row").orderBy("__row")))
+            .where("__copy = 1").drop("__row", "__copy"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.llm.decontamination import benchmark_matches
 from sentiflow.llm.near_duplicates import near_duplicates
+from sentiflow.llm.packing import pack_documents
 from sentiflow.llm.personal_data import PATTERNS, find_personal_data, fit_spans
 from sentiflow.llm.toxicity import fit_toxicity, score_toxicity
 from sentiflow.session import load_table
@@ -58,3 +59,12 @@ def find_document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame
     return found.select("doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in PATTERNS],
                         F.sha2(listed(of(*PATTERNS)), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2,048 tokens."""
+    packed = pack_documents(load_table(spark, data_dir, "documents"), capacity=2048, end_id=0)
+    ids = F.expr("substring(ids, int(4 * m.offset + 1), int(4 * m.length))")
+    return (packed.select("sequence_id", "ids", F.explode("members").alias("m"))
+            .select(F.col("m.id").alias("doc_id"), "m.piece", "m.start", "m.length",
+                    F.crc32(ids).alias("ids_crc32"), "sequence_id", "m.offset"))

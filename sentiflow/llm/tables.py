@@ -29,9 +29,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_key(text: str) -> Column:
-    """With the document's id, what tells its row from rows that repeat the id."""
-    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+def row_key(id_col: str, text_col: str) -> Column:
+    """Tells documents apart, also where an id is missing or repeated with another text."""
+    return F.concat_ws(":", F.coalesce(F.col(id_col).cast("string"), F.lit("")),
+                       F.hex(F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))))
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -103,7 +103,7 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, epochs: int = 12, rate: flo
             sums = np.repeat(segment_sums(vectors[ids], offsets), np.diff(offsets), axis=0)
             used, place = np.unique(ids, return_inverse=True)
             slopes = np.column_stack([each, each[:, None] * (sums - vectors[ids])])
-            slopes = np.column_stack([np.bincount(place, s, len(used)) for s in slopes.T])
+            slopes = np.column_stack([np.bincount(place, s, len(used)) for s in slopes.T]).astype(np.float64)
             slopes += decay * np.column_stack([weights[used], vectors[used]])
             seen[used] += slopes ** 2
             change = rate * slopes / np.sqrt(seen[used])
