@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiflow.llm.chat import format_conversations, read_turns, unescape
 from sentiflow.llm.decontamination import benchmark_matches
+from sentiflow.llm.language import detect_language, fit_languages
 from sentiflow.llm.near_duplicates import near_duplicates
 from sentiflow.llm.packing import pack_documents
 from sentiflow.llm.personal_data import PATTERNS, find_personal_data, fit_spans
+from sentiflow.llm.token_files import read_token_files, token_positions, write_token_files
 from sentiflow.llm.toxicity import fit_toxicity, score_toxicity
-from sentiflow.session import load_table
+from sentiflow.session import fresh_dir, load_table
 
 
 def held_out(modulus: int, remainder: int) -> Column:
@@ -68,3 +71,30 @@ def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return (packed.select("sequence_id", "ids", F.explode("members").alias("m"))
             .select(F.col("m.id").alias("doc_id"), "m.piece", "m.start", "m.length",
                     F.crc32(ids).alias("ids_crc32"), "sequence_id", "m.offset"))
+
+
+def format_chat_turns(conversations: DataFrame) -> DataFrame:
+    """Digests of all conversations and of what the loss counts, read back from their formatted text."""
+    found = format_conversations(conversations).withColumn("turns", read_turns("formatted"))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    loss = F.array_join(F.transform("loss_spans", lambda s: unescape(
+        F.col("formatted").substr(s["start"] + 1, s["end"] - s["start"]))), "")
+    return (found.withColumn("loss", loss)
+            .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+                    F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+                    F.length("formatted").cast("long").alias("formatted_chars")))
+
+
+def write_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document lies in token files written in order of the ids, and a checksum of what was read back."""
+    path = fresh_dir(spark, "tokens")
+    write_token_files(load_table(spark, data_dir, "documents"), path, end_id=1)
+    return token_positions(read_token_files(spark, path))
+
+
+def detect_document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of those that name theirs."""
+    docs = load_table(spark, data_dir, "documents")
+    prototypes = fit_languages(docs.where(~held_out(4, 2)))
+    return (detect_language(docs.select("doc_id", "text"), prototypes, score="score")
+            .select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score"))
