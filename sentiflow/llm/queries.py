@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from sentiflow.llm.chat import format_conversations, read_turns, unescape
 from sentiflow.llm.decontamination import benchmark_matches
+from sentiflow.llm.fingerprints import add_fingerprints
 from sentiflow.llm.language import detect_language, fit_languages
 from sentiflow.llm.near_duplicates import near_duplicates
+from sentiflow.llm.neighbours import with_next_text
 from sentiflow.llm.packing import pack_documents
 from sentiflow.llm.personal_data import PATTERNS, find_personal_data, fit_spans
 from sentiflow.llm.token_files import read_token_files, token_positions, write_token_files
@@ -98,3 +100,19 @@ def detect_document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     prototypes = fit_languages(docs.where(~held_out(4, 2)))
     return (detect_language(docs.select("doc_id", "text"), prototypes, score="score")
             .select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score"))
+
+
+def compare_edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well fingerprints tell an edited document, half of it replaced, from an unrelated one.
+
+    The second half of each text gives way to the beginning of the next document.
+    """
+    docs = load_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.left("text", F.length("text") - half), F.left("next_text", half))
+    found = add_fingerprints(with_next_text(docs).withColumn("edited", edited),
+                             {"fingerprint": "text", "edited_fingerprint": "edited"},
+                             {"near_edited": ("text", "edited"), "near_next": ("text", "next_text")})
+    return found.select("doc_id", F.length("text").cast("long").alias("n_chars"),
+                        F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+                        "near_edited", "near_next")

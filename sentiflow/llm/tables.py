@@ -55,14 +55,15 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Ta
         yield pa.concat_tables(kept)
 
 
-def append_columns(df: DataFrame, source: str, fields: list[T.StructField],
+def append_columns(df: DataFrame, source: str | list[str], fields: list[T.StructField],
                    compute: Callable[[Iterator[pa.Array]], Iterator[list[pa.Array]]]) -> DataFrame:
     """Add columns computed from batches of one column; all other columns pass through.
 
-    ``compute`` is called once for each task. Columns of the same names are replaced.
+    Several source columns are one array of structs. ``compute`` is called once
+    for each task. Columns of the same names are replaced.
     """
     names = {f.name for f in fields}
-    df = df.withColumn(SOURCE, F.col(source)).select(SOURCE, *[f"`{c}`" for c in df.columns if c not in names])
+    df = df.withColumn(SOURCE, F.col(source) if isinstance(source, str) else F.struct(*source)).select(SOURCE, *[f"`{c}`" for c in df.columns if c not in names])
     schema = T.StructType([*df.schema.fields[1:], *fields])
     titles = schema.names
 
