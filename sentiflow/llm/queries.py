@@ -9,6 +9,7 @@ from sentiflow.llm.chat import format_conversations, read_turns, unescape
 from sentiflow.llm.decontamination import benchmark_matches
 from sentiflow.llm.fingerprints import add_fingerprints
 from sentiflow.llm.language import detect_language, fit_languages
+from sentiflow.llm.language_model import fit_language_model, score_texts
 from sentiflow.llm.near_duplicates import near_duplicates
 from sentiflow.llm.neighbours import with_next_text
 from sentiflow.llm.packing import pack_documents
@@ -116,3 +117,11 @@ def compare_edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame
     return found.select("doc_id", F.length("text").cast("long").alias("n_chars"),
                         F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
                         "near_edited", "near_next")
+
+
+def score_document_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to a bigram model of six sevenths of them, and to plain word counts."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_language_model(docs.where(~held_out(7, 2)))
+    return score_texts(docs, model).select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known",
+                                           F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
