@@ -26,18 +26,26 @@ def apply_text_function(df, fn: Callable[[str], str], src: str, dst: str):
 
 
 def _model(loader):
-    key = getattr(loader, "cache_key", None) or id(loader)
+    """The loader's model: kept by its ``cache_key`` for later tasks of the worker, else loaded for this one."""
+    key = getattr(loader, "cache_key", None)
+    if key is None:
+        return loader()
     if key not in _MODELS:
         _MODELS[key] = loader()
     return _MODELS[key]
 
 
+def _answer(result) -> tuple:
+    score = result.get("score")
+    return result.get("label"), None if score is None else float(score)
+
+
 def score_with_model(text, loader, batch_size: int = 32, min_chars: int = 0) -> Column:
     """Score text with a model loaded on the workers.
 
     ``loader()`` returns ``model(texts: list[str]) -> list[dict]`` with keys
     ``label`` and ``score``. Texts are sent in batches of ``batch_size``; if
-    a batch fails, its rows are retried one by one and a row that still
+    a batch fails or has answers missing, its rows are retried one by one and a row that still
     fails gets ``error`` set instead of failing the job. Text shorter than
     ``min_chars`` (and null) is not sent to the model.
     Returns ``struct<label string, score double, error string>``.
@@ -52,18 +60,17 @@ def score_with_model(text, loader, batch_size: int = 32, min_chars: int = 0) ->
             for start in range(0, len(todo), batch_size):
                 idx = todo[start:start + batch_size]
                 try:
-                    results = model([texts.iloc[i] for i in idx])
-                    pairs = list(zip(idx, results))
+                    answers = [_answer(r) for r in model([texts.iloc[i] for i in idx])]
+                    pairs = list(zip(idx, answers, strict=True))
                 except Exception:
                     pairs = []
                     for i in idx:
                         try:
-                            pairs.append((i, model([texts.iloc[i]])[0]))
+                            pairs.append((i, _answer(model([texts.iloc[i]])[0])))
                         except Exception as exc:
                             out["error"][i] = type(exc).__name__
-                for i, r in pairs:
-                    out["label"][i] = r.get("label")
-                    out["score"][i] = float(r["score"]) if r.get("score") is not None else None
+                for i, answer in pairs:
+                    out["label"][i], out["score"][i] = answer
             yield pd.DataFrame(out)
 
     return run(text if isinstance(text, Column) else F.col(text))

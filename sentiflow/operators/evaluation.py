@@ -6,7 +6,7 @@ Everything after the first aggregation works on tables of at most
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow.functions.labels import argmax_class, encode_label, threshold_class
@@ -32,13 +32,12 @@ def attach_truth(outputs: DataFrame, corpus: DataFrame, label_col: str = "sentim
 def confusion_matrix(df: DataFrame, truth: str = "truth", pred: str = "pred",
                      group: list[str] | tuple = ("model",)) -> DataFrame:
     """Counts per group, true class and predicted class, all nine cells included."""
-    group = list(group)
-    counts = df.groupBy(*group, truth, pred).agg(F.count(F.lit(1)).alias("n"))
-    grid = (counts.select(*group).distinct()
-            .withColumn(truth, F.explode(F.array(*[F.lit(c) for c in CLASSES])))
-            .withColumn(pred, F.explode(F.array(*[F.lit(c) for c in CLASSES]))))
-    return (grid.join(counts, [*group, truth, pred], "left")
-            .withColumn("n", F.coalesce("n", F.lit(0)).cast("long")))
+    ids = range(len(CLASSES))
+    cells = [F.count_if((F.col(truth) == CLASSES[i]) & (F.col(pred) == CLASSES[j])).alias(f"_{i}{j}")
+             for i in ids for j in ids]
+    listed = F.array(*[F.struct(F.lit(CLASSES[i]).alias(truth), F.lit(CLASSES[j]).alias(pred),
+                                F.col(f"_{i}{j}").alias("n")) for i in ids for j in ids])
+    return df.groupBy(*group).agg(*cells).select(*group, F.inline(listed))
 
 
 def _ratio(num, den):
@@ -51,41 +50,31 @@ def classification_report(confusion: DataFrame, truth: str = "truth", pred: str
 
     Division by zero gives 0. Classes are named NEGATIVE, POSITIVE, NEUTRAL.
     """
-    group = list(group)
-    c = confusion
-    tp = c.where(F.col(truth) == F.col(pred)).select(*group, F.col(truth).alias("cls"), F.col("n").alias("tp"))
-    predicted = c.groupBy(*group, F.col(pred).alias("cls")).agg(F.sum("n").alias("predicted"))
-    support = c.groupBy(*group, F.col(truth).alias("cls")).agg(F.sum("n").alias("support"))
-    per = (tp.join(predicted, [*group, "cls"]).join(support, [*group, "cls"])
-           .withColumn("precision", _ratio(F.col("tp"), F.col("predicted")))
-           .withColumn("recall", _ratio(F.col("tp"), F.col("support")))
-           .withColumn("f1", _ratio(2 * F.col("precision") * F.col("recall"),
-                                    F.col("precision") + F.col("recall"))))
-    name = F.element_at(F.array(*[F.lit(x) for x in CLASS_NAMES]), F.col("cls") + 1)
-    class_rows = per.select(*group, name.alias("class"), "precision", "recall", "f1",
-                            F.col("support").cast("long").alias("support"))
-    totals = c.groupBy(*group).agg(F.sum("n").alias("all"),
-                                   F.sum(F.when(F.col(truth) == F.col(pred), F.col("n")).otherwise(0)).alias("ok"))
-    accuracy = totals.select(*group, F.lit("accuracy").alias("class"),
-                             F.lit(None).cast("double").alias("precision"),
-                             F.lit(None).cast("double").alias("recall"),
-                             _ratio(F.col("ok"), F.col("all")).alias("f1"),
-                             F.col("all").cast("long").alias("support"))
-    means = per.groupBy(*group).agg(
-        F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),
-        F.sum(F.col("precision") * F.col("support")).alias("wp"),
-        F.sum(F.col("recall") * F.col("support")).alias("wr"),
-        F.sum(F.col("f1") * F.col("support")).alias("wf"),
-        F.sum("support").alias("all"))
-    macro = means.select(*group, F.lit("macro avg").alias("class"), F.col("mp").alias("precision"),
-                         F.col("mr").alias("recall"), F.col("mf").alias("f1"),
-                         F.col("all").cast("long").alias("support"))
-    weighted = means.select(*group, F.lit("weighted avg").alias("class"),
-                            _ratio(F.col("wp"), F.col("all")).alias("precision"),
-                            _ratio(F.col("wr"), F.col("all")).alias("recall"),
-                            _ratio(F.col("wf"), F.col("all")).alias("f1"),
-                            F.col("all").cast("long").alias("support"))
-    return class_rows.unionByName(accuracy).unionByName(macro).unionByName(weighted)
+    ids = range(len(CLASSES))
+    cells = [F.sum(F.when((F.col(truth) == CLASSES[i]) & (F.col(pred) == CLASSES[j]), F.col("n")).otherwise(0))
+             .alias(f"_{i}{j}") for i in ids for j in ids]
+    n = {(i, j): F.col(f"_{i}{j}") for i in ids for j in ids}
+    counts = confusion.groupBy(*group).agg(*cells)
+    support = [sum(n[i, j] for j in ids) for i in ids]
+    precision = [_ratio(n[i, i], sum(n[j, i] for j in ids)) for i in ids]
+    recall = [_ratio(n[i, i], support[i]) for i in ids]
+    f1 = [_ratio(2 * p * r, p + r) for p, r in zip(precision, recall)]
+    total = sum(support)
+
+    def row(name: str, *metrics) -> Column:
+        p, r, f, s = metrics
+        return F.struct(F.lit(name).alias("class"), p.alias("precision"), r.alias("recall"), f.alias("f1"),
+                        s.cast("long").alias("support"))
+
+    def weighted(values: list[Column]) -> Column:
+        return _ratio(sum(v * s for v, s in zip(values, support)), total)
+
+    none = F.lit(None).cast("double")
+    rows = [*(row(CLASS_NAMES[i], precision[i], recall[i], f1[i], support[i]) for i in ids),
+            row("accuracy", none, none, _ratio(sum(n[i, i] for i in ids), total), total),
+            row("macro avg", *(sum(m) / len(ids) for m in (precision, recall, f1)), total),
+            row("weighted avg", weighted(precision), weighted(recall), weighted(f1), total)]
+    return counts.select(*group, F.inline(F.array(*rows)))
 
 
 def predictions_by_mode(df: DataFrame, probs: str = "probs", threshold: float = 0.70) -> DataFrame:

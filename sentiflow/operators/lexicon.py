@@ -8,11 +8,10 @@ follows a negator). With ``b = clamp(polarity * prior intensity, ±10000)``
 a match adds ``-b`` when negated and ``2b`` otherwise; the polarity of a
 text is that sum over ``20000 * matches``.
 
-Lexicons are small and fixed, so the default plan ships the lexicon inside
-the expression as hashed membership sets and scores each text inside its
-own row: no shuffle, no aggregation, and it runs unchanged on a stream. A
-lexicon above ``MAX_INLINE_WORDS`` words is scored by
-``lexicon_scores_by_join`` instead, which joins it to the exploded tokens.
+A lexicon is a fixed dictionary, whatever the size of the comments. It is
+shipped inside the expression as hashed membership sets, and each text is
+scored inside its own row: no shuffle, no aggregation, and the same on a
+stream.
 """
 
 from __future__ import annotations
@@ -25,9 +24,6 @@ from pyspark.sql import functions as F
 from sentiflow.functions.labels import polarity_label, polarity_value
 from sentiflow.functions.text import whitespace_words
 
-# Largest lexicon that is shipped inside the plan as membership sets.
-MAX_INLINE_WORDS = 200_000
-
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -38,11 +34,9 @@ class Lexicon:
     negators: frozenset
 
     @classmethod
-    def from_table(cls, lexicon: DataFrame, max_words: int = MAX_INLINE_WORDS) -> "Lexicon":
-        """Collect a lexicon table after checking that it is small enough."""
-        rows = lexicon.select("word", "polarity", "intensity", "negation").limit(max_words + 1).collect()
-        if len(rows) > max_words:
-            raise ValueError(f"lexicon has more than {max_words} words; use lexicon_scores_by_join")
+    def from_table(cls, lexicon: DataFrame) -> "Lexicon":
+        """Collect a lexicon table."""
+        rows = lexicon.select("word", "polarity", "intensity", "negation").collect()
         polarity, intensity, negators = {}, {}, set()
         for r in rows:
             if r.word is None:
@@ -118,29 +112,13 @@ def text_tokens(text) -> Column:
     return whitespace_words(text)
 
 
-def lexicon_or_table(table: DataFrame, max_words: int = MAX_INLINE_WORDS) -> "Lexicon | DataFrame":
-    """The lexicon inlined when it is small enough, else the table itself.
-
-    Scoring functions accept either; a table is scored by the join plan.
-    """
-    try:
-        return Lexicon.from_table(table, max_words)
-    except ValueError:
-        return table
-
-
-def lexicon_scores(df: DataFrame, lexicon: "Lexicon | DataFrame", text_col: str) -> DataFrame:
+def lexicon_scores(df: DataFrame, lexicon: Lexicon, text_col: str) -> DataFrame:
     """Add ``score_sum`` and ``matches`` for ``text_col``.
 
-    With an inline ``Lexicon``, tokens, per-token lookups and hits are bound
+    Tokens, per-token lookups and hits are bound
     to columns in turn, so each is computed once per row however often the
-    next step reads it. A lexicon table too large to inline is joined to
-    the exploded tokens instead (batch only).
+    next step reads it.
     """
-    if isinstance(lexicon, DataFrame):
-        if df.isStreaming:
-            raise ValueError("a streaming frame needs an inline lexicon; score it in foreachBatch instead")
-        return lexicon_scores_by_join(df, lexicon, text_col)
     scored = df.withColumn("_tokens", text_tokens(F.col(text_col)))
     for name, value in lexicon.token_arrays("_tokens").items():
         scored = scored.withColumn(name, value)
@@ -150,51 +128,16 @@ def lexicon_scores(df: DataFrame, lexicon: "Lexicon | DataFrame", text_col: str)
             .drop("_tokens", "_pol", "_int", "_neg", "_hits"))
 
 
-def lexicon_polarity(df: DataFrame, lexicon: "Lexicon | DataFrame", text_col: str = "cleaned_comment") -> DataFrame:
+def lexicon_polarity(df: DataFrame, lexicon: Lexicon, text_col: str = "cleaned_comment") -> DataFrame:
     """Add ``polarity`` in [-1, 1] and the number of lexicon ``matches``."""
     scored = lexicon_scores(df, lexicon, text_col)
     return (scored.withColumn("polarity", polarity_value("score_sum", "matches"))
             .drop("score_sum"))
 
 
-def label_by_lexicon(df: DataFrame, lexicon: "Lexicon | DataFrame", text_col: str = "cleaned_comment",
+def label_by_lexicon(df: DataFrame, lexicon: Lexicon, text_col: str = "cleaned_comment",
                      out_col: str = "sentiment") -> DataFrame:
     """Add a positive, negative or neutral label from lexicon polarity."""
     scored = lexicon_scores(df, lexicon, text_col)
     return (scored.withColumn(out_col, polarity_label("score_sum", "matches"))
             .drop("score_sum", "matches"))
-
-
-def lexicon_scores_by_join(df: DataFrame, lexicon_table: DataFrame, text_col: str) -> DataFrame:
-    """Same scores for a lexicon too large to ship with each task.
-
-    Each row gets a key, its tokens are exploded with their two
-    predecessors and joined to the lexicon, and the contributions are summed
-    back per row. Rows without tokens keep a zero score.
-    """
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    lex = lexicon_table.select("word", "polarity", "intensity", "negation")
-    scoring = lex.where((F.col("intensity") == 100) & ~F.col("negation")).select(
-        F.col("word").alias("tok"), F.col("polarity").alias("p"))
-    intens = lex.where(F.col("intensity") != 100).select(
-        F.col("word").alias("prev"), F.col("intensity").alias("prev_int"))
-    negs1 = lex.where(F.col("negation")).select(F.col("word").alias("prev"), F.lit(True).alias("prev_neg"))
-    negs2 = lex.where(F.col("negation")).select(F.col("word").alias("prev2"), F.lit(True).alias("prev2_neg"))
-    toks = (keyed.select("_row", F.posexplode_outer(text_tokens(F.col(text_col))).alias("pos", "tok"))
-            .where(F.col("tok").isNotNull()))
-    hits = (toks.join(scoring, "tok")
-            .join(toks.select("_row", (F.col("pos") + 1).alias("pos"), F.col("tok").alias("prev")),
-                  ["_row", "pos"], "left")
-            .join(toks.select("_row", (F.col("pos") + 2).alias("pos"), F.col("tok").alias("prev2")),
-                  ["_row", "pos"], "left")
-            .join(intens, "prev", "left").join(negs1, "prev", "left").join(negs2, "prev2", "left"))
-    b = F.greatest(F.lit(-10000), F.least(F.lit(10000), F.col("p") * F.coalesce("prev_int", F.lit(100))))
-    negated = F.coalesce("prev_neg", F.lit(False)) | (
-        F.col("prev_int").isNotNull() & F.coalesce("prev2_neg", F.lit(False)))
-    sums = (hits.groupBy("_row")
-            .agg(F.sum(F.when(negated, -b).otherwise(2 * b).cast("long")).alias("score_sum"),
-                 F.count("*").cast("int").alias("matches")))
-    return (keyed.join(sums, "_row", "left")
-            .withColumn("score_sum", F.coalesce("score_sum", F.lit(0).cast("long")))
-            .withColumn("matches", F.coalesce("matches", F.lit(0)))
-            .drop("_row"))

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow.operators.features import encode_sequences, pad_sequences
-from sentiflow.session import ensure_parallelism
 
 
 def id_tokens(padded) -> F.Column:
@@ -31,6 +30,10 @@ def id_tokens(padded) -> F.Column:
     return F.transform(F.filter(p, lambda x: x > 0), lambda x: x.cast("string"))
 
 
+# Embeddings trained side by side. Fixed, so that a seed gives one model on any cluster.
+EMBEDDING_PARTITIONS = 8
+
+
 @dataclass
 class NeuralSettings:
     """Shape and training settings of the sequence classifier."""
@@ -52,7 +55,7 @@ def neural_pipeline(s: NeuralSettings, features_in: str = "_id_tokens", label_co
     """The MLlib stages from id tokens to class probabilities.
 
     Word2Vec trains ``partitions`` models side by side and averages them;
-    ``embedding_partitions`` overrides the default of one per core.
+    ``embedding_partitions`` overrides the default.
     """
     if s.encoder == "embedding":
         encoder = Word2Vec(vectorSize=s.embedding, minCount=1, seed=s.seed, maxIter=s.embedding_passes,
@@ -78,10 +81,9 @@ def with_padded_ids(df: DataFrame, word_index: DataFrame, s: NeuralSettings, tex
 
 def fit_neural(train: DataFrame, s: NeuralSettings, label_col: str = "label") -> PipelineModel:
     """Fit on rows with ``padded`` ids and a label (repeated rows count each time)."""
-    data = ensure_parallelism(train.withColumn("_id_tokens", id_tokens("padded"))
-                              .withColumn(label_col, F.col(label_col).cast("double")))
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    return neural_pipeline(s, label_col=label_col, partitions=cores).fit(data)
+    data = (train.withColumn("_id_tokens", id_tokens("padded"))
+            .withColumn(label_col, F.col(label_col).cast("double")).repartition(EMBEDDING_PARTITIONS, "_id_tokens"))
+    return neural_pipeline(s, label_col=label_col, partitions=EMBEDDING_PARTITIONS).fit(data)
 
 
 def predict_neural(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -15,10 +15,11 @@ from sentiflow.operators import evaluation as E
 from sentiflow.operators import features as FT
 from sentiflow.operators import filters as FL
 from sentiflow.operators import sampling as S
-from sentiflow.operators.lexicon import lexicon_or_table, lexicon_scores
+from sentiflow.operators.lexicon import Lexicon, lexicon_scores
 from sentiflow.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes as fit_nb
 from sentiflow.operators.naive_bayes import predict_naive_bayes as predict_nb
 from sentiflow.operators.neural import NeuralSettings
+from sentiflow.plans import prepare
 from sentiflow.plans import train as TR
 from sentiflow.session import fresh_dir, load_table
 from sentiflow.sources import files as IO
@@ -30,11 +31,9 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "training_corpus")
 
 
-def _stop_words(spark: SparkSession, data_dir: str, limit: int = 100_000) -> list[str]:
-    """The stop-word list; a fixed-size table, checked before it is collected."""
-    rows = load_table(spark, data_dir, "stop_words").select("word").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"stop-word list longer than {limit}")
+def _stop_words(spark: SparkSession, data_dir: str) -> list[str]:
+    """The stop-word list, a fixed dictionary."""
+    rows = load_table(spark, data_dir, "stop_words").select("word").collect()
     return [r.word for r in rows if r.word is not None]
 
 
@@ -140,7 +139,7 @@ def validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon polarity and number of matches of every corpus text."""
-    lex = lexicon_or_table(load_table(spark, data_dir, "lexicon"))
+    lex = Lexicon.from_table(load_table(spark, data_dir, "lexicon"))
     scored = lexicon_scores(_corpus(spark, data_dir), lex, "cleaned_comment")
     return scored.select("comment_id", L.polarity_value("score_sum", "matches").alias("polarity"),
                          F.col("matches").cast("int"))
@@ -148,7 +147,7 @@ def lexicon_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polarity_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon polarity and its 0.1-cut label for every corpus text."""
-    lex = lexicon_or_table(load_table(spark, data_dir, "lexicon"))
+    lex = Lexicon.from_table(load_table(spark, data_dir, "lexicon"))
     scored = lexicon_scores(_corpus(spark, data_dir), lex, "cleaned_comment")
     return scored.select("comment_id", L.polarity_value("score_sum", "matches").alias("polarity"),
                          L.polarity_label("score_sum", "matches").alias("sentiment"))
@@ -198,7 +197,7 @@ def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long TF-IDF table of the corpus over its 5,000-term vocabulary."""
-    terms = _terms(spark, data_dir).persist()
+    terms = _terms(spark, data_dir).checkpoint()
     n = terms.count()
     vocab = FT.smoothed_idf(FT.fit_vocabulary(terms, "terms", 5000), n).select("term", "idf")
     return FT.tfidf(terms, vocab, "terms", keep=["comment_id"])
@@ -252,6 +251,15 @@ def train_and_report_classifiers(spark: SparkSession, data_dir: str) -> DataFram
                                fresh_dir(spark, "artifacts"))
 
 
+def train_on_balanced_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both classifiers trained and reported on the balanced corpus that preparation writes."""
+    out = fresh_dir(spark, "balanced-training")
+    tables = [load_table(spark, data_dir, t) for t in ("opinion_comments", "lexicon", "opinion_ratings")]
+    prepared = prepare.run_prepare_flow(*tables, f"{out}/stage", out)
+    corpus = IO.read_csv(spark, f"{out}/balanced", prepared.schema).select(*CORPUS_COLUMNS)
+    return TR.train_and_report(corpus, _stop_words(spark, data_dir), f"{out}/artifacts")
+
+
 def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions and word ids from a Naive Bayes model and word index reloaded in a new session."""
     corpus = _corpus(spark, data_dir)

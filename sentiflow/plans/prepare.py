@@ -15,7 +15,7 @@ from sentiflow.functions.labels import normalize_model_label
 from sentiflow.functions.text import clean_corpus_text, clean_light_text, truncate_tokens
 from sentiflow.operators.dashboard import class_shares
 from sentiflow.operators.filters import drop_empty, keep_where_computed, select_community
-from sentiflow.operators.lexicon import Lexicon, label_by_lexicon, lexicon_or_table
+from sentiflow.operators.lexicon import Lexicon, label_by_lexicon
 from sentiflow.operators.sampling import balance_classes, first_rows_per_class, shuffle_rows
 from sentiflow.session import ensure_parallelism
 from sentiflow.sources.files import cached_stage, write_csv
@@ -41,7 +41,7 @@ def collect_hot_thread_comments(threads: DataFrame, community: str = "movies", n
     return rows
 
 
-def label_comments_by_lexicon(raw: DataFrame, lexicon: "Lexicon | DataFrame") -> DataFrame:
+def label_comments_by_lexicon(raw: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Clean comment bodies, drop short ones and label each by lexicon polarity.
 
     Output: the raw columns, ``cleaned_comment`` and ``sentiment``. Text of
@@ -56,7 +56,7 @@ def label_comments_by_lexicon(raw: DataFrame, lexicon: "Lexicon | DataFrame") ->
 
 def write_sentiment_ready(labelled: DataFrame, csv_path: str) -> DataFrame:
     """Write the labelled table as headered CSV and return it, computed once."""
-    labelled = labelled.persist()
+    labelled = labelled.checkpoint()
     write_csv(labelled, csv_path)
     return labelled
 
@@ -64,9 +64,9 @@ def write_sentiment_ready(labelled: DataFrame, csv_path: str) -> DataFrame:
 def profile_labelled_classes(labelled: DataFrame, n_examples: int = 5) -> DataFrame:
     """Share of each class with its first example comments (by id, then text).
 
-    The labelled rows feed two aggregations and are cached for them.
+    The labelled rows feed two aggregations and are stored for them.
     """
-    labelled = labelled.persist()
+    labelled = labelled.checkpoint()
     shares = class_shares(labelled, "sentiment")
     examples = (first_rows_per_class(labelled, [F.asc("comment_id"), F.asc("cleaned_comment")], n_examples)
                 .groupBy("sentiment")
@@ -99,7 +99,7 @@ def relabel_cached(raw: DataFrame, lexicon_table: DataFrame, ratings: DataFrame,
     spark = raw.sparkSession
 
     def build() -> DataFrame:
-        labelled = label_comments_by_lexicon(raw, lexicon_or_table(lexicon_table))
+        labelled = label_comments_by_lexicon(raw, Lexicon.from_table(lexicon_table))
         return relabel_with_model(labelled, ratings, max_tokens)
 
     params = {"max_tokens": max_tokens, "batch_size": batch_size, "job": "relabel_with_model"}

@@ -13,7 +13,8 @@ def build_session(master: str = "local[*]", app_name: str = "sentiflow",
 
     Adaptive execution coalesces small shuffle partitions and splits skewed
     join partitions at run time, which matters because one post or community
-    can hold a large share of all comments. Streaming state lives in RocksDB
+    can hold a large share of all comments. A JSON object that repeats a key
+    is read like any other, with the last value. Streaming state lives in RocksDB
     so that it can exceed executor memory.
     """
     builder = (
@@ -26,6 +27,7 @@ def build_session(master: str = "local[*]", app_name: str = "sentiflow",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
@@ -80,3 +82,18 @@ def ensure_parallelism(df: DataFrame) -> DataFrame:
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of a data folder laid out as ``<dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if a file or folder exists on the cluster file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, as the cluster's default file system resolves it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return p.getFileSystem(conf).makeQualified(p).toString()

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentiflow.schemas import COMMENT
-from sentiflow.sources.messages import json_object_fields
+from sentiflow.session import path_exists
+from sentiflow.sources.messages import json_object_fields, parse_json
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
@@ -60,9 +61,9 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType = COMMENT, line_col:
     type gives null for that field only. Any other line is rejected and keeps
     its text in ``line``. Adds ``status`` ("ok" or "rejected").
     """
-    good, fields = json_object_fields(F.col(line_col), schema)
+    good, fields = json_object_fields("_json", schema)
     others = [c for c in lines.columns if c != line_col]
-    return lines.select(
+    return parse_json(lines, F.col(line_col)).select(
         *others,
         F.when(good, F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
         F.when(good, F.lit(None).cast("string")).otherwise(F.col(line_col)).alias("line"),
@@ -74,33 +75,17 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType = COMMENT) -
     return parse_json_lines(spark.read.text(path).withColumnRenamed("value", "line"), schema)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True if a file or folder exists on the cluster file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def fingerprint(inputs: list[DataFrame], params: dict) -> str:
-    """Stable digest of a job's inputs and parameters.
+    """Stable digest of a job's parameters and the rows of its inputs.
 
-    File-backed inputs are identified by their files' paths, sizes and
-    modification times, read from file metadata without reading contents.
-    Other inputs are identified by a hash of their rows, summed in Spark.
+    Rows are hashed in Spark, in any order, so filters and other steps on an
+    input count, and a copy of the same rows does not.
     """
     parts = [json.dumps(params, sort_keys=True, default=str)]
     for df in inputs:
-        files = sorted(df.inputFiles())
-        spark = df.sparkSession
-        if files:
-            meta = (spark.read.format("binaryFile").load(files)
-                    .select(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)").alias("h"))
-                    .agg(F.count("*").alias("n"), F.sum("h").alias("s")).first())
-            parts.append(f"files:{meta.n}:{meta.s}")
-        else:
-            row = (df.select(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)").alias("h"))
-                   .agg(F.count("*").alias("n"), F.sum("h").alias("s")).first())
-            parts.append(f"rows:{row.n}:{row.s}")
+        row = (df.select(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)").alias("h"))
+               .agg(F.count("*").alias("n"), F.sum("h").alias("s")).first())
+        parts.append(f"{df.schema.simpleString()}:{row.n}:{row.s}")
     return hashlib.sha256("|".join(parts).encode()).hexdigest()[:24]
 
 

@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiflow.sources.messages import parse_json
+
 ES_FORMAT = "org.elasticsearch.spark.sql"
 
 
@@ -91,17 +93,17 @@ def bulk_actions(lines: DataFrame, index: str, line_col: str = "value") -> DataF
     ``{"_index": index, "_source": <the line>}``; any other line (blank,
     truncated, not JSON) is skipped. Adds ``action`` (null when skipped).
     """
-    ok = F.try_parse_json(F.col(line_col)).isNotNull()
+    ok = F.col("_json").isNotNull()
     head = json.dumps({"_index": index})[:-1]
     action = F.concat(F.lit(head + ', "_source": '), F.col(line_col), F.lit("}"))
-    return lines.withColumn("action", F.when(ok, action))
+    return parse_json(lines, F.col(line_col)).withColumn("action", F.when(ok, action)).drop("_json")
 
 
 class FolderBulkSender:
     """Bulk sender that writes each chunk of actions as one file in a folder.
 
-    The folder may be any URI Arrow's file systems understand (a shared
-    local mount, ``hdfs://``, ``s3://``), since chunks are written from the
+    The folder is a URI that Arrow's file systems understand (``file:`` for a
+    shared mount, ``hdfs://``, ``s3://``; ``session.qualified`` gives one), since chunks are written from the
     executors. Files are named by task partition and chunk number, so a
     retried task rewrites the same files instead of adding new ones. A
     search cluster client with the same call signature can be passed
@@ -109,12 +111,14 @@ class FolderBulkSender:
     """
 
     def __init__(self, folder: str):
+        if ":" not in folder:
+            raise ValueError("the folder needs a scheme, so that all executors write to the same place")
         self.folder = folder.rstrip("/")
 
     def __call__(self, partition: int, chunk_no: int, actions: list[str]) -> int:
         from pyarrow import fs
 
-        uri = self.folder if "://" in self.folder or self.folder.startswith("file:") else f"file://{self.folder}"
+        uri = self.folder
         if uri.startswith("file:") and not uri.startswith("file://"):
             uri = "file://" + uri[len("file:"):]
         filesystem, base = fs.FileSystem.from_uri(uri)
@@ -132,7 +136,8 @@ def bulk_load(lines: DataFrame, index: str, send, chunk: int = 500, line_col: st
     returns how many documents of the chunk were accepted; an exception
     marks the whole chunk failed and later chunks are still sent. Returns one
     row: ``index_name``, ``documents`` (lines sent), ``skipped`` (lines that
-    were not JSON) and ``failed`` (documents in rejected chunks).
+    were not JSON) and ``failed`` (documents in rejected chunks). The lines are
+    sent once, before this returns.
     """
     actions = bulk_actions(lines, index, line_col).select("action")
 
@@ -170,10 +175,10 @@ def bulk_load(lines: DataFrame, index: str, send, chunk: int = 500, line_col: st
         yield pa.RecordBatch.from_pydict({"documents": [sent], "skipped": [skipped], "failed": [failed]})
 
     counts = actions.mapInArrow(run, "documents long, skipped long, failed long")
-    return counts.agg(F.lit(index).alias("index_name"),
-                      F.coalesce(F.sum("documents"), F.lit(0)).cast("long").alias("documents"),
-                      F.coalesce(F.sum("skipped"), F.lit(0)).cast("long").alias("skipped"),
-                      F.coalesce(F.sum("failed"), F.lit(0)).cast("long").alias("failed"))
+    names = ("documents", "skipped", "failed")
+    total = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names]).first()
+    return lines.sparkSession.range(1).select(F.lit(index).alias("index_name"),
+                                              *[F.lit(total[c]).cast("long").alias(c) for c in names])
 
 
 def index_csv_export(spark: SparkSession, csv_path: str, sink: IndexSink) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.schemas import COMMENT, COMMENT_FIELDS, MESSAGE
+from sentiflow.session import path_exists
 
 
 @dataclass(frozen=True)
@@ -61,20 +62,51 @@ def publish_messages(df: DataFrame, topic: Topic) -> DataFrame:
     if topic.format == "kafka":
         (msgs.write.format("kafka").options(**topic.kafka_options()).option("topic", topic.name).save())
     else:
-        (msgs.withColumn("topic", F.lit(topic.name)).write.mode("append").parquet(topic.path))
+        _append_to_folder(msgs, topic)
     return msgs
 
 
-def json_object_fields(text, schema=COMMENT) -> tuple:
-    """``(is_object, [field columns])`` for JSON text against a flat schema.
+def _append_to_folder(msgs: DataFrame, topic: Topic) -> None:
+    """Append messages with the columns a broker would add.
 
-    The text is parsed once into a variant. A field keeps its value only if
-    its JSON type fits the column: strings for STRING, integers (in range)
-    for INT and BIGINT, any number for DOUBLE. Missing keys, JSON null and
-    mismatched types (a score sent as a string, a fractional score) give
-    null for that field alone.
+    Each task writes one partition of the topic. Offsets go on after the
+    greatest one there is, so no two messages share partition and offset.
     """
-    variant = F.try_parse_json(text)
+    spark, first = msgs.sparkSession, 0
+    if path_exists(spark, topic.path):
+        last = spark.read.schema(MESSAGE).parquet(topic.path).agg(F.max("offset")).first()[0]
+        first = 0 if last is None else last + 1
+    row = F.monotonically_increasing_id()
+    (msgs.select("key", "value", F.lit(topic.name).alias("topic"), F.shiftright(row, 33).cast("int").alias("partition"),
+                 (row.bitwiseAND(F.lit((1 << 33) - 1)) + first).alias("offset"),
+                 F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+     .write.mode("append").parquet(topic.path))
+
+
+def parse_json(df: DataFrame, text, into: str = "_json") -> DataFrame:
+    """Add a variant column with the JSON value that ``text`` is, or null.
+
+    The text must be one complete value: the parser itself stops after the
+    first one, so the value is parsed inside an array that closes with a
+    checksum of the text, which nothing in the text can stand in for. Bound
+    to a column, it is parsed once however many fields are read from it.
+    """
+    mark = F.xxhash64(text)
+    listed = df.withColumn("_listed", F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"),
+                                                                F.lit("]"))))
+    whole = F.try_variant_get("_listed", "$[1]", "bigint") == mark
+    return (listed.withColumn(into, F.when(whole, F.variant_get("_listed", "$[0]", "variant"))).drop("_listed"))
+
+
+def json_object_fields(variant, schema=COMMENT) -> tuple:
+    """``(is_object, [field columns])`` of a parsed JSON value against a flat schema.
+
+    A field keeps its value only if its JSON type fits the column: strings
+    for STRING, integers (in range) for INT and BIGINT, any number for
+    DOUBLE. Missing keys, JSON null and mismatched types (a score sent as a
+    string, a fractional score) give null for that field alone.
+    """
+    variant = F.col(variant) if isinstance(variant, str) else variant
     is_object = F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
     cols = []
     for f in schema.fields:
@@ -102,15 +134,8 @@ def decode_messages(messages: DataFrame, schema=COMMENT, keep: list[str] | tuple
     rows whose fields are all null; a field of the wrong JSON type is null
     on its own; extra fields are ignored.
     """
-    _, fields = json_object_fields(F.col("value").cast("string"), schema)
-    return messages.select(*keep, *fields)
-
-
-def json_string_field(value, name: str):
-    """A top-level field of a JSON message when it is a JSON string, else null."""
-    v = F.variant_get(F.try_parse_json(F.col(value).cast("string") if isinstance(value, str) else value),
-                      f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(v) == "STRING", v.cast("string"))
+    _, fields = json_object_fields("_json", schema)
+    return parse_json(messages, F.col("value").cast("string")).select(*keep, *fields)
 
 
 def read_message_stream(spark: SparkSession, topic: Topic, starting: str = "earliest",

@@ -28,7 +28,10 @@ def start_dashboard_stream(messages: DataFrame, lexicon: Lexicon, state_sink: In
               .groupBy(*PANEL_KEYS).agg(F.count(F.lit(1)).alias("n")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, state_sink)
+        if state_sink.format != "parquet":
+            # A changed count overwrites the document of its keys.
+            batch = batch.withColumn("doc_id", F.sha2(F.to_json(F.struct(*PANEL_KEYS)), 256))
+        write_batch(batch, batch_id, state_sink, "doc_id")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     if trigger:

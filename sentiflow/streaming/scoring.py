@@ -17,8 +17,8 @@ from sentiflow.functions.text import clean_stream_text
 from sentiflow.operators.lexicon import Lexicon, lexicon_scores
 from sentiflow.functions.labels import polarity_label
 from sentiflow.sources.index import IndexSink, read_index, write_batch
-from sentiflow.sources.messages import decode_messages, json_string_field
-from sentiflow.schemas import COMMENT_FIELDS
+from sentiflow.sources.messages import decode_messages
+from sentiflow.schemas import COMMENT, COMMENT_FIELDS, RAW_COMMENT
 
 INDEX_COLUMNS = ["partition", "offset", *COMMENT_FIELDS, "clean_comment", "sentiment"]
 
@@ -33,9 +33,7 @@ def score_messages(messages: DataFrame, lexicon: Lexicon, keep: list[str] | tupl
     with null fields and a NEUTRAL label; nothing is dropped.
     """
     keep = list(keep)
-    extra = [json_string_field("value", "community").alias("community")] if with_community else []
-    decoded = decode_messages(messages.select(*keep, "value", *extra) if extra else messages,
-                              keep=keep + (["community"] if with_community else []))
+    decoded = decode_messages(messages, RAW_COMMENT if with_community else COMMENT, keep)
     cleaned = decoded.withColumn("clean_comment", clean_stream_text(F.col("comment_body")))
     scored = lexicon_scores(cleaned, lexicon, "clean_comment")
     label = F.upper(polarity_label("score_sum", "matches"))
@@ -64,7 +62,7 @@ def _write_tap(tap: DataFrame, batch_id: int, sink) -> None:
         print(f"-- batch {batch_id}")
         tap.show(20, truncate=False)
     else:
-        write_batch(tap, batch_id, sink)
+        write_batch(_with_doc_id(tap, sink), batch_id, sink, "doc_id")
 
 
 def start_scoring_stream(messages: DataFrame, lexicon: Lexicon, index: IndexSink, checkpoint: str,
@@ -85,10 +83,9 @@ def start_scoring_stream(messages: DataFrame, lexicon: Lexicon, index: IndexSink
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            if raw_sink is not None:
-                _write_tap(raw_tap(batch), batch_id, raw_sink)
-            if clean_sink is not None:
-                _write_tap(clean_tap(batch), batch_id, clean_sink)
+            for tap, sink in ((raw_tap, raw_sink), (clean_tap, clean_sink)):
+                if sink is not None:
+                    _write_tap(tap(batch), batch_id, sink)
             write_batch(_with_doc_id(batch.select(*INDEX_COLUMNS), index), batch_id, index, "doc_id")
         finally:
             batch.unpersist()

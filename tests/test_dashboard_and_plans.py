@@ -8,7 +8,6 @@ from sentiflow.operators import dashboard as D
 from sentiflow.operators.lexicon import Lexicon
 from sentiflow.plans import comment_jobs, prepare, stream_jobs
 from sentiflow.session import load_table
-from sentiflow.sources.messages import json_string_field
 from sentiflow.streaming.scoring import score_messages
 from tests.conftest import rows_of_spark
 
@@ -43,8 +42,7 @@ def test_dashboard_panels_match_direct_computation(spark, sf01):
 def test_live_dashboard_equals_batch(spark, sf001):
     lexicon = Lexicon.from_table(load_table(spark, sf001, "lexicon"))
     msgs = load_table(spark, sf001, "comment_messages")
-    scored = score_messages(msgs.withColumn("community", json_string_field("value", "community")), lexicon,
-                            keep=["partition", "offset", "community"])
+    scored = score_messages(msgs, lexicon, with_community=True)
     batch = D.dashboard_panels(scored.withColumn("sentiment", F.lower("sentiment")))
     assert rows_of_spark(stream_jobs.live_dashboard(spark, sf001)) == rows_of_spark(batch)
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from sentiflow.operators.lexicon import Lexicon
 from sentiflow.plans import stream_jobs
 from sentiflow.schemas import RAW_COMMENT
-from sentiflow.session import fresh_dir, load_table
+from sentiflow.session import fresh_dir, load_table, qualified
 from sentiflow.sources import files as IO
-from sentiflow.sources.index import FolderBulkSender, IndexSink, bulk_load, read_index
-from sentiflow.sources.messages import Topic, message_json, read_message_stream
-from sentiflow.streaming.scoring import (INDEX_COLUMNS, read_upserted, score_messages, start_scoring_stream,
+from sentiflow.sources.index import bulk_load, FolderBulkSender, IndexSink, read_index
+from sentiflow.sources.messages import message_json, publish_messages, read_message_stream, Topic
+from sentiflow.streaming.scoring import (INDEX_COLUMNS, read_upserted, score_messages, start_scoring_stream, start_scoring_stream,
                                          start_upsert_stream)
+from sentiflow.sources.files import cached_stage, parse_json_lines
 
 
 def test_csv_round_trip_keeps_awkward_text(spark):
@@ -66,7 +67,7 @@ def test_bulk_load_counts_and_continues_after_failures(spark):
     out = bulk_load(lines.coalesce(1), "comments", flaky, chunk=3).first()
     assert (out.documents, out.skipped, out.failed) == (12, 2, 6)
     folder = fresh_dir(spark, "bulk-test")
-    ok = bulk_load(lines.coalesce(1), "comments", FolderBulkSender(folder), chunk=5).first()
+    ok = bulk_load(lines.coalesce(1), "comments", FolderBulkSender(qualified(spark, folder)), chunk=5).first()
     assert (ok.documents, ok.skipped, ok.failed) == (12, 2, 0)
 
 
@@ -138,3 +139,36 @@ def test_console_taps(spark, sf001, capsys):
                          {"availableNow": True}).awaitTermination()
     assert "-- batch 0" in capsys.readouterr().out
     assert read_index(spark, index).count() == load_table(spark, sf001, "comment_messages").count()
+
+
+def test_only_one_complete_json_value_counts(spark):
+    # Made-up lines: text after a value, two values, and text that tries to close the value itself.
+    bad = ['{"comment_id":"a"} junk', '{"comment_id":"a"}{"comment_id":"b"}', "1 2", "1,2", '1],[2', '1,0],[5', "", " "]
+    good = ['{"comment_id":"a"}', ' {"comment_id":"a"} ', '{"comment_id":"b","comment_id":"a"}']
+    lines = spark.createDataFrame([(x,) for x in [*bad, *good, None]], "line string")
+    rows = parse_json_lines(lines).collect()
+    assert [r.comment_id for r in rows if r.status == "ok"] == ["a"] * 3
+    assert [r.line for r in rows if r.status == "rejected"] == [*bad, None]
+    sent = bulk_load(lines.withColumnRenamed("line", "value"), "comments", lambda part, no, actions: len(actions)).first()
+    assert (sent.documents, sent.skipped) == (3, 9)
+
+
+def test_published_comments_are_streamed_once_with_their_own_offsets(spark, sf001):
+    root = fresh_dir(spark, "published")
+    topic = Topic("comment-stream", path=f"{root}/topic")
+    comments = load_table(spark, sf001, "raw_comments").limit(50)
+    for _ in range(2):
+        publish_messages(comments, topic)
+    index = IndexSink("comments", path=root)
+    lexicon = Lexicon.from_table(load_table(spark, sf001, "lexicon"))
+    start_scoring_stream(read_message_stream(spark, topic), lexicon, index, f"{root}/checkpoint",
+                         trigger={"availableNow": True}).awaitTermination()
+    found = read_index(spark, index)
+    assert found.count() == found.select("partition", "offset").distinct().dropna().count() == 100
+
+
+def test_stage_is_recomputed_for_a_filtered_input(spark):
+    root, rows = fresh_dir(spark, "stage-test"), spark.range(10)
+    for df, reused, n in ((rows, False, 10), (rows, True, 10), (rows.where("id < 3"), False, 3)):
+        out, found = cached_stage(spark, root, lambda df=df: df, [df], {})
+        assert (found, out.count()) == (reused, n)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from sentiflow.operators.lexicon import Lexicon, lexicon_polarity, lexicon_scores, lexicon_scores_by_join
+from sentiflow.operators.lexicon import Lexicon, lexicon_polarity, lexicon_scores
 from sentiflow.session import load_table
 
 # A small lexicon made up for the test, in hundredths.
@@ -25,22 +25,11 @@ def test_worked_example(spark):
     assert got == [(-0.455, 1), (0.7, 1), (0.0, 0), (0.0, 0), (-1.0, 1)]
 
 
-def test_inline_and_join_plans_agree(spark, sf01):
-    corpus = load_table(spark, sf01, "training_corpus")
-    table = load_table(spark, sf01, "lexicon")
-    inline = lexicon_scores(corpus, Lexicon.from_table(table), "cleaned_comment")
-    joined = lexicon_scores_by_join(corpus, table, "cleaned_comment")
-    cols = ["comment_id", "cleaned_comment", "sentiment", "score_sum", "matches"]
-    a = inline.select(*cols).exceptAll(joined.select(*cols)).count()
-    b = joined.select(*cols).exceptAll(inline.select(*cols)).count()
-    assert a == 0 and b == 0
-
-
-def test_lexicon_size_is_checked(spark):
-    import pytest
-
-    with pytest.raises(ValueError):
-        Lexicon.from_table(small_lexicon(spark), max_words=3)
+def test_labels_do_not_depend_on_partitioning(spark, sf01):
+    corpus = load_table(spark, sf01, "training_corpus").select("comment_id", "cleaned_comment")
+    lex = Lexicon.from_table(load_table(spark, sf01, "lexicon"))
+    plain, dealt = (lexicon_scores(df, lex, "cleaned_comment") for df in (corpus, corpus.repartition(4)))
+    assert plain.exceptAll(dealt).count() == 0 and dealt.count() == plain.count()
 
 
 def test_scoring_adds_no_shuffle(spark, sf01):
@@ -49,14 +38,3 @@ def test_scoring_adds_no_shuffle(spark, sf01):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "BatchEvalPython" not in plan
     assert df.where(F.col("matches") > 0).count() > 0
-
-
-def test_oversized_lexicon_falls_back_to_the_join_plan(spark):
-    from sentiflow.operators.lexicon import label_by_lexicon, lexicon_or_table
-
-    table = small_lexicon(spark)
-    assert isinstance(lexicon_or_table(table, max_words=3), type(table))
-    df = spark.createDataFrame([("not very good",), ("great great",), ("",)], "t string")
-    inline = [r.sentiment for r in label_by_lexicon(df, Lexicon.from_table(table), "t").collect()]
-    joined = [r.sentiment for r in label_by_lexicon(df, table, "t").orderBy("t").collect()]
-    assert sorted(inline) == sorted(joined) == sorted(["negative", "positive", "neutral"])

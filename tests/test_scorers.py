@@ -97,3 +97,21 @@ def test_truncate_with_tokenizer(spark):
     df = spark.createDataFrame([(text,), ("w1  w2",), (None,)], "t string").coalesce(1)
     got = [r[0] for r in df.select(truncate_with_tokenizer("t", WordTokenizer(), max_tokens=7)).collect()]
     assert got == ["w0 w1 w2 w3 w4", "w1  w2", None]
+
+
+def test_an_odd_answer_marks_its_row_only(spark):
+    class Loader:
+        def __call__(self):
+            return lambda texts: [None if t == "odd" else {"label": "1 star", "score": 0.5} for t in texts if t != "lost"]
+
+    df = spark.createDataFrame([("fine",), ("odd",), ("lost",), ("good",)], "t string").coalesce(1)
+    rows = df.select("t", score_with_model("t", Loader()).alias("r")).collect()
+    assert {r.t: (r.r.label, r.r.error is not None) for r in rows} == {
+        "fine": ("1 star", False), "good": ("1 star", False), "odd": (None, True), "lost": (None, True)}
+
+
+def test_reports_read_the_predictions_once(spark, sf001):
+    from sentiflow.plans.corpus_jobs import compare_models
+
+    plan = compare_models(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("model_outputs") <= 1 and plan.count("probs") and plan.count("Relation [comment_id") <= 2
