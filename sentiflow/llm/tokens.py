@@ -11,7 +11,7 @@ import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words whose ids a worker remembers, up to twice: those in use, and those in use before.
-REMEMBERED = 700_000
+REMEMBERED = 350_000
 
 #: The splitting rule of the word-level BPE file, and the characters on which its normaliser only changes the case.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\t-\r\x85\p{Z}\p{L}\p{N}]+")
@@ -75,7 +75,7 @@ class TextEncoder:
         if word.isascii():
             # Most words are letters, with or without a mark at the end.
             if word.isalpha():
-                return self.pieces[word.lower()]
+                return self.pieces[word if word.islower() else word.lower()]
             if word[:-1].isalpha() and word[-1] in ".,;:!?":
                 return self.pieces[word[:-1].lower()] + self.pieces[word[-1]]
         if word and (max(word) >= PLAIN_BELOW or min(word) < " " or "<|" in word or not unicodedata.is_normalized("NFC", word)):
