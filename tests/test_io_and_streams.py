@@ -12,11 +12,11 @@ from sentiflow.plans import stream_jobs
 from sentiflow.schemas import RAW_COMMENT
 from sentiflow.session import fresh_dir, load_table, qualified
 from sentiflow.sources import files as IO
-from sentiflow.sources.index import bulk_load, FolderBulkSender, IndexSink, read_index
-from sentiflow.sources.messages import message_json, publish_messages, read_message_stream, Topic
-from sentiflow.streaming.scoring import (INDEX_COLUMNS, read_upserted, score_messages, start_scoring_stream, start_scoring_stream,
-                                         start_upsert_stream)
 from sentiflow.sources.files import cached_stage, parse_json_lines
+from sentiflow.sources.index import FolderBulkSender, IndexSink, bulk_load, read_index
+from sentiflow.sources.messages import Topic, message_json, publish_messages, read_message_stream
+from sentiflow.streaming.scoring import (INDEX_COLUMNS, read_upserted, score_messages, start_scoring_stream,
+                                         start_upsert_stream)
 
 
 def test_csv_round_trip_keeps_awkward_text(spark):
