@@ -199,7 +199,7 @@ def fit_spans(docs: DataFrame, text_col: str = "text") -> SpanClassifier:
                     (F.col("n") * F.when(F.col("side") == 1, F.col("private")).otherwise(1 - F.col("private")))
                     .alias("weight")))
     model = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=50).fit(rows)
-    return SpanClassifier(model.intercept, dict(zip(features, model.coefficients.tolist())), dict(zip(votes, rates)))
+    return SpanClassifier(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())), dict(zip(votes, rates)))
 
 
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier, text_col: str = "text",

@@ -78,7 +78,7 @@ class TextEncoder:
                 return self.pieces[word if word.islower() else word.lower()]
             if word[:-1].isalpha() and word[-1] in ".,;:!?":
                 return self.pieces[word[:-1].lower()] + self.pieces[word[-1]]
-        if word and (max(word) >= PLAIN_BELOW or min(word) < " " or "<|" in word or not unicodedata.is_normalized("NFC", word)):
+        if word and (max(word) >= PLAIN_BELOW or not word.isprintable() or "<|" in word or not unicodedata.is_normalized("NFC", word)):
             return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         return b"".join(map(self.pieces.__getitem__, PIECES.findall(word.lower())))
 
