@@ -29,9 +29,9 @@ from sentiflow.session import fresh_dir
 
 END = np.uint64(0x5BD1E9955BD1E995)
 #: Characters of training text for each shard.
-SHARD_CHARS = 8_000_000
+SHARD_CHARS = 4_000_000
 #: Bigrams counted together before they leave a task.
-TASK_TOKENS = 1_000_000
+TASK_TOKENS = 500_000
 #: A word is very frequent if it makes up more than this share of the tokens.
 FREQUENT = 1 / 2000
 

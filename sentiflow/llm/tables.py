@@ -63,9 +63,13 @@ def append_columns(df: DataFrame, source: str | list[str], fields: list[T.Struct
     for each task. Columns of the same names are replaced.
     """
     names = {f.name for f in fields}
-    df = df.withColumn(SOURCE, F.col(source) if isinstance(source, str) else F.struct(*source)).select(SOURCE, *[f"`{c}`" for c in df.columns if c not in names])
-    schema = T.StructType([*df.schema.fields[1:], *fields])
-    titles = schema.names
+    kept = [c for c in df.columns if c not in names]
+    # A source that is kept crosses to Python once.
+    own = source not in kept if isinstance(source, str) else True
+    made = [(F.col(source) if isinstance(source, str) else F.struct(*source)).alias(SOURCE)] if own else []
+    df = df.select(*made, *[F.col(f"`{c}`") for c in kept])
+    schema = T.StructType([*df.schema.fields[len(made):], *fields])
+    skipped, titles, at = len(made), schema.names, 0 if own else kept.index(source)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -73,9 +77,9 @@ def append_columns(df: DataFrame, source: str | list[str], fields: list[T.Struct
         def texts() -> Iterator[pa.Array]:
             for batch in batches:
                 waiting.append(batch)
-                yield batch.column(0)
+                yield batch.column(at)
 
         for added in compute(texts()):
-            yield pa.record_batch([*waiting.pop().columns[1:], *added], names=titles)
+            yield pa.record_batch([*waiting.pop().columns[skipped:], *added], names=titles)
 
     return df.mapInArrow(run, schema)
