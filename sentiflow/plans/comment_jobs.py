@@ -18,6 +18,7 @@ from sentiflow.functions import text as X
 from sentiflow.functions.udfs import apply_text_function as apply_fn
 from sentiflow.operators import dashboard as D
 from sentiflow.operators.filters import select_community as community_filter
+from sentiflow.operators import summaries as S
 from sentiflow.operators.lexicon import Lexicon
 from sentiflow.plans import prepare as P
 from sentiflow.schemas import RAW_COMMENT
@@ -183,6 +184,30 @@ def relabel_and_balance_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
                               fresh_dir(spark, "prepare"))
 
 
+def index_balanced_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balanced corpus exported as CSV, converted to JSON Lines and bulk-loaded; returns the index."""
+    out = fresh_dir(spark, "balanced-index")
+    P.run_prepare_flow(_raw(spark, data_dir), load_table(spark, data_dir, "lexicon"),
+                       load_table(spark, data_dir, "star_ratings"), stable_dir(spark, "relabelled-stage"), out)
+    return P.index_labelled_csv(spark, f"{out}/balanced", f"{out}/lines", "balanced-comments", f"{out}/index")
+
+
+def community_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sentiment shares per community."""
+    return S.community_sentiment_trend(
+        P.label_comments_by_lexicon(_raw(spark, data_dir), _lexicon(spark, data_dir)))
+
+
+def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often lexicon labels and star-rating model labels agree on the same comments."""
+    labelled = P.label_comments_by_lexicon(load_table(spark, data_dir, "opinion_comments"), _lexicon(spark, data_dir))
+    return S.label_agreement(labelled, load_table(spark, data_dir, "opinion_ratings"))
+
+
+def thread_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How commenters feel about each post, with its best positive and negative comment."""
+    return S.thread_sentiment_summary(load_table(spark, data_dir, "threads"), _lexicon(spark, data_dir))
+
 
 # Reference SQL (DuckDB, tables registered as views under their names) for
 # the jobs above whose result SQL can state. Character classes as in
@@ -372,3 +397,35 @@ UNION ALL SELECT 'score_distribution', CAST(g.bucket_start AS VARCHAR), false, C
 
 DASHBOARD_PANELS_SQL = (f"WITH src AS (SELECT community, sentiment, comment_score FROM "
                         f"({LABEL_COMMENTS_BY_LEXICON_SQL})), " + PANELS_FROM_SRC_SQL)
+
+COMMUNITY_SENTIMENT_TREND_SQL = f"""
+SELECT community, DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS INTEGER) AS day, count(*) AS comments,
+       count(*) FILTER (sentiment = 'negative') / count(*) AS negative,
+       count(*) FILTER (sentiment = 'neutral') / count(*) AS neutral,
+       count(*) FILTER (sentiment = 'positive') / count(*) AS positive
+FROM ({LABEL_COMMENTS_BY_LEXICON_SQL}) WHERE community IS NOT NULL AND created_utc IS NOT NULL GROUP BY ALL"""
+
+LABEL_AGREEMENT_SQL = f"""
+WITH labelled AS ({LABEL_COMMENTS_BY_LEXICON_SQL.replace("raw_comments", "opinion_comments")}),
+answers AS ({NORMALIZE_MODEL_LABEL_SQL.replace("star_ratings", "opinion_ratings")}),
+pairs AS (SELECT l.sentiment AS lexicon_label, coalesce(a.sentiment, 'neutral') AS model_label,
+                 a.comment_id IS NULL AS unrated
+          FROM labelled l LEFT JOIN (SELECT DISTINCT comment_id, sentiment FROM answers) a USING (comment_id)),
+names AS (SELECT unnest(['negative', 'neutral', 'positive']) AS s)
+SELECT a.s AS lexicon_label, b.s AS model_label, count(p.unrated) AS n,
+       count(*) FILTER (p.unrated) AS unrated, count(p.unrated) / nullif((SELECT count(*) FROM pairs), 0) AS share
+FROM names a CROSS JOIN names b LEFT JOIN pairs p ON p.lexicon_label = a.s AND p.model_label = b.s
+GROUP BY ALL"""
+
+THREAD_SENTIMENT_SUMMARY_SQL = f"""
+WITH raw AS (SELECT post_id, post_title, comment_id, comment_body, comment_score, created_utc, community
+             FROM ({FLATTEN_THREADS_SQL})),
+labelled AS ({LABEL_COMMENTS_BY_LEXICON_SQL.replace("raw_comments", "raw")}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY post_id, sentiment ORDER BY comment_score DESC NULLS LAST,
+                                        comment_id NULLS LAST, comment_body) AS rk FROM labelled)
+SELECT t.id AS post_id, t.title AS post_title, t.community, count(r.rk) AS comments,
+       count(*) FILTER (r.sentiment = 'negative') AS negative, count(*) FILTER (r.sentiment = 'neutral') AS neutral,
+       count(*) FILTER (r.sentiment = 'positive') AS positive,
+       max(r.comment_body) FILTER (r.sentiment = 'positive' AND rk = 1) AS top_positive,
+       max(r.comment_body) FILTER (r.sentiment = 'negative' AND rk = 1) AS top_negative
+FROM threads t LEFT JOIN ranked r ON r.post_id = t.id GROUP BY t.id, t.title, t.community"""

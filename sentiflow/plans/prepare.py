@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.functions.labels import normalize_model_label
@@ -17,8 +17,10 @@ from sentiflow.operators.dashboard import class_shares
 from sentiflow.operators.filters import drop_empty, keep_where_computed, select_community
 from sentiflow.operators.lexicon import Lexicon, label_by_lexicon
 from sentiflow.operators.sampling import balance_classes, first_rows_per_class, shuffle_rows
-from sentiflow.session import ensure_parallelism
-from sentiflow.sources.files import cached_stage, write_csv
+from sentiflow.schemas import RAW_COMMENT
+from sentiflow.session import ensure_parallelism, qualified
+from sentiflow.sources.files import cached_stage, csv_to_jsonl, write_csv
+from sentiflow.sources.index import FolderBulkSender, bulk_load
 from sentiflow.sources.threads import flatten_threads, top_posts
 
 log = logging.getLogger(__name__)
@@ -138,6 +140,20 @@ def run_prepare_flow(raw: DataFrame, lexicon_table: DataFrame, ratings: DataFram
     return relabel_and_balance(relabelled, seed, f"{out_dir}/balanced")
 
 
+def index_labelled_csv(spark: SparkSession, csv_path: str, lines_path: str, index: str, folder: str) -> DataFrame:
+    """Bulk-load a CSV export of labelled comments as JSON Lines; returns the index's documents.
+
+    Columns keep their declared types, so ids that look like numbers stay text.
+    """
+    schema = RAW_COMMENT.simpleString()[len("struct<"):-1].replace(":", " ") + ", cleaned_comment string, sentiment string"
+    lines = csv_to_jsonl(spark, csv_path, lines_path, schema)
+    report = bulk_load(lines, index, FolderBulkSender(qualified(spark, folder)), line_col="json").first()
+    log.info("index %s: %s documents loaded, %s failed, %s lines skipped", index,
+             report.documents - report.failed, report.failed, report.skipped)
+    actions = spark.read.schema(f"_source struct<{schema}>").json(folder)
+    return actions.select("_source.*")
+
+
 def relabel_with_scorer(labelled: DataFrame, loader, max_tokens: int = 512, batch_size: int = 32) -> DataFrame:
     """``relabel_with_model`` with a star-rating model run on the workers.
 

@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.operators.lexicon import Lexicon
+from sentiflow.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
+from sentiflow.plans.train import labelled_rows
 from sentiflow.schemas import COMMENT_FIELDS
 from sentiflow.session import fresh_dir, load_table
 from sentiflow.sources.files import parse_json_lines
 from sentiflow.sources.index import IndexSink, read_index
 from sentiflow.sources.messages import Topic, decode_messages as decode, read_message_stream
+from sentiflow.streaming.classifier import start_classifier_stream
 from sentiflow.streaming.dashboard import current_panels, start_dashboard_stream
 from sentiflow.streaming.scoring import INDEX_COLUMNS, read_upserted, start_scoring_stream, start_upsert_stream
+from sentiflow.streaming.trend import current_trend, start_trend_stream
 
 CAUGHT_UP = {"availableNow": True}
 
@@ -98,6 +102,27 @@ def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_panels(spark, state)
 
 
+def live_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly sentiment counts of the current comments after the whole message stream."""
+    root = fresh_dir(spark, "trend-stream")
+    stream = read_message_stream(spark, stored_topic(data_dir))
+    start_trend_stream(stream, _lexicon(spark, data_dir), f"{root}/counts", f"{root}/_checkpoint", CAUGHT_UP
+                       ).awaitTermination()
+    return current_trend(spark, f"{root}/counts")
+
+
+def stream_score_with_trained_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages labelled by a Naive Bayes model that was fitted on the corpus, saved and loaded."""
+    root = fresh_dir(spark, "classifier-stream")
+    stops = [r.word for r in load_table(spark, data_dir, "stop_words").select("word").collect() if r.word is not None]
+    fit_naive_bayes(labelled_rows(load_table(spark, data_dir, "training_corpus")), stops).save(spark, f"{root}/model")
+    index = IndexSink("comments-classified", path=root)
+    start_classifier_stream(read_message_stream(spark, stored_topic(data_dir)),
+                            NaiveBayesModel.load(spark, f"{root}/model"), index, f"{root}/_checkpoint",
+                            trigger=CAUGHT_UP).awaitTermination()
+    return read_index(spark, index).drop("batch_id")
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) for
 # the jobs above whose result SQL can state.
 def _field_sql(obj: str, name: str, kind: str) -> str:
@@ -162,6 +187,12 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY comment_id
 SELECT post_id, post_title, comment_id, comment_body, comment_score, created_utc, clean_comment, sentiment
 FROM ranked WHERE rk = 1"""
 
+LIVE_SENTIMENT_TREND_SQL = f"""
+SELECT make_timestamp(CAST(floor(created_utc / 3600) AS BIGINT) * 3600000000) AS hour, count(*) AS comments,
+       count(*) FILTER (sentiment = 'NEGATIVE') AS negative, count(*) FILTER (sentiment = 'NEUTRAL') AS neutral,
+       count(*) FILTER (sentiment = 'POSITIVE') AS positive
+FROM ({UPSERT_COMMENT_INDEX_SQL}) WHERE created_utc IS NOT NULL GROUP BY 1"""
+
 STREAM_TAPS_SQL = f"""
 WITH {_scored_sql()}
 SELECT 'raw' AS tap, "partition", "offset", decode(value) AS value_text, NULL AS post_id, NULL AS post_title,

@@ -57,12 +57,17 @@ def _with_doc_id(df: DataFrame, sink: IndexSink) -> DataFrame:
     return df.withColumn("doc_id", F.concat_ws("-", F.col("partition").cast("string"), F.col("offset").cast("string")))
 
 
+def write_scored_batch(scored: DataFrame, batch_id: int, sink: IndexSink) -> None:
+    """Write one micro-batch of messages, each under its own document id."""
+    write_batch(_with_doc_id(scored, sink), batch_id, sink, "doc_id")
+
+
 def _write_tap(tap: DataFrame, batch_id: int, sink) -> None:
     if sink == "console":
         print(f"-- batch {batch_id}")
         tap.show(20, truncate=False)
     else:
-        write_batch(_with_doc_id(tap, sink), batch_id, sink, "doc_id")
+        write_scored_batch(tap, batch_id, sink)
 
 
 def start_scoring_stream(messages: DataFrame, lexicon: Lexicon, index: IndexSink, checkpoint: str,
@@ -86,7 +91,7 @@ def start_scoring_stream(messages: DataFrame, lexicon: Lexicon, index: IndexSink
             for tap, sink in ((raw_tap, raw_sink), (clean_tap, clean_sink)):
                 if sink is not None:
                     _write_tap(tap(batch), batch_id, sink)
-            write_batch(_with_doc_id(batch.select(*INDEX_COLUMNS), index), batch_id, index, "doc_id")
+            write_scored_batch(batch.select(*INDEX_COLUMNS), batch_id, index)
         finally:
             batch.unpersist()
 

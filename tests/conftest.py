@@ -14,7 +14,7 @@ import pytest
 from sentiflow.session import build_session
 
 TABLES = ["raw_comments", "threads", "comment_events", "comment_messages", "training_corpus",
-          "model_outputs", "star_ratings", "lexicon", "stop_words"]
+          "model_outputs", "star_ratings", "lexicon", "stop_words", "opinion_comments", "opinion_ratings"]
 
 
 def data_root() -> str:

@@ -29,6 +29,10 @@ CASES = {
     "profile_labelled_classes": (C.profile_labelled_classes, C.PROFILE_LABELLED_CLASSES_SQL),
     "relabel_with_model": (C.relabel_with_model, C.RELABEL_WITH_MODEL_SQL),
     "dashboard_panels": (C.dashboard_panels, C.DASHBOARD_PANELS_SQL),
+    "community_sentiment_trend": (C.community_sentiment_trend, C.COMMUNITY_SENTIMENT_TREND_SQL),
+    "label_agreement": (C.label_agreement, C.LABEL_AGREEMENT_SQL),
+    "thread_sentiment_summary": (C.thread_sentiment_summary, C.THREAD_SENTIMENT_SUMMARY_SQL),
+    "live_sentiment_trend": (M.live_sentiment_trend, M.LIVE_SENTIMENT_TREND_SQL),
 }
 CASES.update({name: (getattr(K, name), sql) for name, sql in getattr(K, "SQL_BY_JOB", {}).items()})
 CASES.update({name: (getattr(M, name), sql) for name, sql in getattr(M, "SQL_BY_JOB", {}).items()})
@@ -41,7 +45,9 @@ def test_job_matches_sql(spark, sf01, name):
 
 
 @pytest.mark.parametrize("name", ["clean_corpus_text", "label_comments_by_lexicon", "top_communities",
-                                  "score_histogram", "relabel_with_model"])
+                                  "score_histogram", "relabel_with_model",
+                                  "community_sentiment_trend", "label_agreement", "thread_sentiment_summary",
+                                  "live_sentiment_trend"])
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd), duck_for(odd), sql)
