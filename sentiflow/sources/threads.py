@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 def top_posts(threads: DataFrame, rank_col: str = "hot_rank", n: int = 10) -> DataFrame:
     """The ``n`` highest-ranked posts, ties broken by the smaller id.
 
-    Posts without a rank are never chosen. The sort is a bounded top-k.
+    Posts without a rank are never chosen. Only ids and ranks are sorted, by a
+    bounded top-k; the comments are then read for the chosen posts alone. Ids
+    are unique, and the posts come in no order.
     """
-    return (threads.where(F.col(rank_col).isNotNull())
-            .orderBy(F.desc(rank_col), F.asc("id")).limit(n))
+    chosen = (threads.where(F.col(rank_col).isNotNull()).select("id", rank_col)
+              .orderBy(F.desc(rank_col), F.asc("id")).limit(n))
+    return threads.join(F.broadcast(chosen.select("id")), "id", "left_semi")
 
 
 def flatten_threads(threads: DataFrame, extra: list[str] | tuple = ("community", "hot_rank")) -> DataFrame:
