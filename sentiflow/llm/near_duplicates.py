@@ -11,9 +11,10 @@ is a join of postings with a count threshold:
 * Of the others, only the rarest terms are posted: so many that two classes
   with enough matches must meet in one of them. Terms of frequent passages are
   posted only by classes that consist of little else.
-* The texts of the classes that meet are compared on their whole shingle sets.
-  A group with many members is cut into blocks, and each pair of blocks is a
-  task of bounded size.
+* The texts of the classes that meet are compared on their whole shingle sets,
+  in tasks of bounded size. The members of a large group are compared with a
+  few of them first. That links most near copies of one text, and only members
+  that it leaves apart from the others are compared with the whole group.
 
 Links found this way are exact. A link is missed only if its pair has too few
 matching coordinates, for which ``MISS`` is the bound.
@@ -24,10 +25,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +44,8 @@ MISS = 1e-6
 #: Shingles and documents of one block. A task compares two blocks.
 BLOCK_SHINGLES = 1_000_000
 BLOCK_DOCUMENTS = 1024
+#: Members of a large group that all others are compared with first.
+PIVOTS = 4
 
 
 def least_matches(similarity: float, coordinates: int = COORDINATES, miss: float = MISS) -> int:
@@ -147,6 +152,50 @@ def _links(words: int, similarity: Fraction) -> Callable[[Iterator[pa.RecordBatc
     return run
 
 
+def _blocks(members: Column, shingles: Column) -> Column:
+    """Blocks that so many documents with so many shingles take."""
+    return F.ceil(F.greatest(members / BLOCK_DOCUMENTS, shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("digest", F.lit(-1)), F.col(blocks)).cast("int")
+
+
+def _compare(rows: DataFrame, classes: DataFrame, tasks: DataFrame, words: int, similarity: Fraction) -> DataFrame:
+    """The links (a, b) between classes that share a task, or lie on its two sides."""
+    wanted = stored(tasks.groupBy("digest").agg(F.collect_list(F.struct("task", "second")).alias("tasks"))
+                    .join(classes.select("digest", "first"), "digest")
+                    .select("digest", "tasks", "first.row_key"), "wanted")
+    texts = (rows.join(wanted, "row_key").select("digest", "text", F.explode("tasks").alias("task"))
+             .select("task.task", "task.second", "digest", "text"))
+    return (texts.repartition("task").sortWithinPartitions("task")
+            .mapInArrow(_links(words, similarity), "a binary, b binary"))
+
+
+def _tasks_of_the_rest(grouped: DataFrame, roots: DataFrame) -> DataFrame:
+    """Tasks that compare what isn't linked to most of its group with the whole group.
+
+    What is linked already needs no comparison. The rest lies in the first
+    blocks of a group, which meet one another and all that follow.
+    """
+    placed = (grouped.join(roots.withColumnRenamed("node", "digest"), "digest", "left")
+              .select("digest", "n", "term", F.coalesce("root", "digest").alias("root")))
+    parts = placed.groupBy("term", "root").agg(F.count("*").alias("members"), F.sum("n").alias("total"))
+    split = (parts.groupBy("term").agg(F.max(F.struct("members", "total", "root")).alias("most"),
+                                       F.sum("members").alias("members"), F.sum("total").alias("total"))
+             .where("members > most.members")
+             .select("term", F.col("most.root").alias("most"),
+                     _blocks(F.col("members") - F.col("most.members"), F.col("total") - F.col("most.total")).alias("rest"),
+                     _blocks(F.col("most.members"), F.col("most.total")).alias("others")))
+    linked = F.col("root") == F.col("most")
+    last = F.when(linked, F.col("rest")).otherwise(F.col("rest") + F.col("others")) - 1
+    return (placed.join(split, "term")
+            .withColumn("block", F.when(linked, F.col("rest") + _block("others")).otherwise(_block("rest")))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+            .select("digest", F.xxhash64("term", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
+                    (F.col("block") > F.col("other")).alias("second")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     similarity: float = 0.8) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles are similar.
@@ -180,29 +229,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .select("digest", "n", F.explode(F.slice("shared", 1, F.size("shared") - least + 1)).alias("x"))
               .select("digest", "n", F.col("x.term").alias("term")))
     posted = stored(posted, "postings")
+    order = [F.xxhash64("digest", F.lit(k)) for k in range(PIVOTS)]
     # Terms with the same documents are one group.
     groups = (posted.groupBy("term")
-              .agg(F.count("*").alias("members"), F.sum("n").alias("total"),
-                   F.bit_xor(F.xxhash64("digest")).alias("mark"))
-              .where("members > 1").groupBy("members", "total", "mark").agg(F.min("term").alias("term"))
-              .select("term", F.ceil(F.greatest(F.col("members") / BLOCK_DOCUMENTS, F.col("total") / BLOCK_SHINGLES))
-                      .cast("int").alias("blocks")))
-    tasks = (posted.join(groups, "term")
-             .withColumn("block", F.pmod(F.xxhash64("digest", F.lit(7)), "blocks"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("digest", F.struct(
-                 F.xxhash64("term", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
-                 (F.col("block") > F.col("other")).alias("second")).alias("task"))
-             .groupBy("digest").agg(F.collect_list("task").alias("tasks")))
-    wanted = stored(tasks.join(classes.select("digest", "first"), "digest")
-                    .select("digest", "tasks", "first.row_key"), "wanted")
-    texts = (rows.join(wanted, "row_key")
-             .select("digest", "text", F.explode("tasks").alias("task"))
-             .select("task.task", "task.second", "digest", "text"))
-    links = (texts.repartition("task").sortWithinPartitions("task")
-             .mapInArrow(_links(words, Fraction(similarity).limit_denominator(10_000)), "a binary, b binary"))
+              .agg(F.count("*").alias("members"), F.sum("n").alias("total"), F.bit_xor(F.xxhash64("digest")).alias("mark"),
+                   *[F.min(h).alias(f"pivot_{k}") for k, h in enumerate(order)])
+              .where("members > 1").groupBy("members", "total", "mark")
+              .agg(F.min("term").alias("term"), *[F.min(f"pivot_{k}").alias(f"pivot_{k}") for k in range(PIVOTS)])
+              .withColumn("blocks", _blocks(F.col("members"), F.col("total"))).drop("members", "total", "mark"))
+    is_pivot = reduce(or_, [h == F.col(f"pivot_{k}") for k, h in enumerate(order)])
+    grouped = stored(posted.join(groups, "term").select(
+        "digest", "n", "term", "blocks", ((F.col("blocks") > 1) & is_pivot).alias("second")), "groups")
+    places = F.when(F.col("second"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_block("blocks")))
+    tasks = (grouped.withColumn("block", F.explode(places))
+             .select("digest", F.xxhash64("term", "block").alias("task"), "second"))
+    limit = Fraction(similarity).limit_denominator(10_000)
+    roots = stored(connected_components(_compare(rows, classes, tasks, words, limit)), "roots")
+    links = _compare(rows, classes, _tasks_of_the_rest(grouped.where("blocks > 1"), roots), words, limit)
+    roots = connected_components(links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
-    roots = connected_components(links)
     members = classes.select("digest", "first").join(roots.withColumnRenamed("node", "digest"), "digest", "left")
     members = members.withColumn("root", F.coalesce("root", "digest"))
     heads = members.groupBy("root").agg(F.min("first").alias("head"))
