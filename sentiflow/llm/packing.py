@@ -117,6 +117,9 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                       "offset": 0}])
                 if items.tokens >= BLOCK_TOKENS:
                     yield from items.packed(False)
+                    # Where short texts run out, most of it waits on and would be packed anew for every text.
+                    if items.tokens > BLOCK_TOKENS // 2:
+                        yield from items.packed(True)
         yield from items.packed(True)
 
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +134,8 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     count, tokens = open_ones.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
     while count > 1:
         tasks = -(-tokens // BLOCK_TOKENS)
-        packed = stored(open_ones.repartition(tasks, F.xxhash64("ids")).mapInArrow(again, schema), "sequences")
+        # Dealt in turn and not by a key, so that equal sequences spread over all tasks.
+        packed = stored(open_ones.repartition(tasks).mapInArrow(again, schema), "sequences")
         out, open_ones, before = out.unionByName(packed.where("full")), packed.where("not full"), count
         count, tokens = open_ones.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
         if tasks == 1 or packed.count() > 0.99 * before:
