@@ -7,7 +7,8 @@ on every span that looks like an identifier: shapes (regular expressions), a
 gazetteer of issuers' prefixes, and the words before the span. Expectation
 maximisation estimates from their agreement how reliable each labeler is; the
 resulting probabilities train a logistic regression over the span's features,
-which then decides alone.
+which then decides alone, except that a key in its issuer's published form is
+always private: a table may have too few of them to learn from.
 
 Everything runs in Spark expressions. The estimates need only counts of equal
 votes and features, a table whose size the number of labelers and features
@@ -35,12 +36,17 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: What other identifiers look like: a run of nine characters or more with a digit near its start.
-OTHER = "identifier"
-CANDIDATE = r"(?<![A-Za-z0-9._-])[A-Za-z_-]{0,8}[0-9][A-Za-z0-9_-]{8,}+"
-
 #: Prefixes of access keys and tokens that their issuers publish.
 KEY_PREFIXES = ["AKIA", "ASIA", "AIza", "eyJ", "ghp_", "gho_", "glpat-", "sk-", "sk_", "pk_", "xox"]
+#: What other identifiers look like: a whole run of nine characters or more with a digit or an issuer's
+#: prefix. Decimals aren't runs of their own, and web tokens (eyJ) go on after their dots.
+OTHER = "identifier"
+CANDIDATE = (r"(?<![A-Za-z0-9_-])(?:eyJ[A-Za-z0-9_-]{6,}+(?:\.[A-Za-z0-9_-]{9,}+)*+"
+             rf"|(?=(?:{'|'.join(KEY_PREFIXES)})|(?<![0-9]\.)[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{{9,}}+)")
+#: Keys in their issuers' form. Words such as ASIA-Pacific only share the prefix.
+ISSUED = (r"^(?:A[KS]IA[A-Z0-9]{16}$"
+          rf"|(?!A[KS]IA)(?:{'|'.join(KEY_PREFIXES)})(?=.*(?:[0-9]|[a-z][A-Z]))[A-Za-z0-9._-]{{16,}}$)")
+
 #: Words before personal or secret identifiers, and before public ones.
 PRIVATE_WORDS = ["account", "apikey", "card", "iban", "key", "passport", "password", "secret", "ssn", "token", "user"]
 PUBLIC_WORDS = ["chapter", "doi", "figure", "isbn", "issn", "page", "release", "section", "version"]
@@ -139,7 +145,7 @@ class SpanClassifier:
         total = F.lit(self.bias)
         for name, feature in _features(x).items():
             total = total + F.when(feature, F.lit(self.weights.get(name, 0.0))).otherwise(0.0)
-        return total >= 0
+        return (total >= 0) | x["value"].rlike(ISSUED)
 
 
 def estimate_reliability(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100
