@@ -1,14 +1,16 @@
-"""An interpolated modified Kneser-Ney bigram model of a corpus.
-
-Tasks count the bigrams of their texts, Spark brings equal ones together, and
-the model is stored as sorted arrays in the shared folder: the hashes of all
-words, what is known of each, and the bigrams as pairs of word numbers. Workers
-map the arrays into memory and look words and bigrams up by binary search.
-
-The arrays come in shards of a few million tokens, so every task that writes
-one is of bounded size. Bigrams are dealt out by their first word, and those
-of very frequent words by both. The end of a text is a word, and also what
-precedes the first one.
+"""An interpolated modified Kneser-Ney model of a corpus, of any order.
+
+Tasks count the runs of ``order`` words in their texts, Spark brings equal ones
+together, and the model is stored as sorted arrays in the shared folder. Shorter
+runs count by how many different words precede them, so each level follows from
+the longer one: the tasks that write a level send its runs without their first
+word on to the next. Workers map the arrays into memory and look runs up by
+binary search.
+
+The arrays come in shards of a few million characters, so every task that writes
+one is of bounded size. Runs are dealt out by all words but the last, and where
+those are all very frequent, by the last one too. The end of a text is a word,
+and also what precedes the first one.
 """
 
 from __future__ import annotations
@@ -18,22 +20,28 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentiflow.llm.shared_arrays import map_array, write_array
-from sentiflow.llm.tables import append_columns, sorted_groups, stored
+from sentiflow.llm.tables import append_columns, sorted_groups
 from sentiflow.llm.words import SPACED, mix, text_blocks, word_hashes
 from sentiflow.session import fresh_dir
 
 END = np.uint64(0x5BD1E9955BD1E995)
 #: Characters of training text for each shard.
 SHARD_CHARS = 4_000_000
-#: Bigrams counted together before they leave a task.
-TASK_TOKENS = 500_000
+#: Words or runs counted together before they leave a task.
+TASK_TOKENS = 1_000_000
 #: A word is very frequent if it makes up more than this share of the tokens.
 FREQUENT = 1 / 2000
+#: Number of a word that training lacks.
+UNKNOWN = 0xFFFFFFFF
+#: What tasks send one another: runs with counts, what follows runs, and how many counts are 1, 2, 3 and 4, with their sum.
+RUNS, FOLLOWED, TALLY = range(3)
+SENT = "shard int, kind int, size long, data binary"
 
 
 def text_tokens(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -43,13 +51,96 @@ def text_tokens(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.insert(words, ends[1:], END), ends + np.arange(len(ends))
 
 
-def previous(tokens: np.ndarray, offsets: np.ndarray, end) -> np.ndarray:
-    """The token before each, which is an end before the first of a text."""
-    out = np.roll(tokens, 1)
+def previous(values: np.ndarray, offsets: np.ndarray, end) -> np.ndarray:
+    """What belongs to the token before each, which is an end before the first of a text."""
+    out = np.roll(values, 1, axis=0)
     out[offsets[:-1]] = end
     return out
 
 
+def runs_of(tokens: np.ndarray, offsets: np.ndarray, end: int, order: int) -> np.ndarray:
+    """A row for each token: those before it, and itself last."""
+    columns = [tokens]
+    for _ in range(order - 1):
+        columns.append(previous(columns[-1], offsets, end))
+    return np.column_stack(columns[::-1])
+
+
+def keys_of(runs: np.ndarray, shards: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each run, and its shard."""
+    key, often = np.zeros(len(runs), np.uint64), np.ones(len(runs), bool)
+    for k, column in enumerate(runs.T):
+        before, key = key, mix(key * np.uint64(0x9E3779B97F4A7C15) + column + np.uint64(1))
+        if k < runs.shape[1] - 1:
+            often &= is_frequent(column, frequent)
+    return key, (np.where(often, key, before) % np.uint64(shards)).astype(np.int64)
+
+
+def is_frequent(numbers: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    if not len(frequent):
+        return np.zeros(len(numbers), bool)
+    return frequent[np.minimum(np.searchsorted(frequent, numbers), len(frequent) - 1)] == numbers
+
+
+def merged(keys: np.ndarray, runs: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, with their runs and the sums of their values."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    values = values[order]
+    return keys[first], runs[order[first]], (np.add.reduceat(values, first, axis=0) if len(first) else values)
+
+
+def sent(kind: int, shard: np.ndarray, runs: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """Rows of small numbers, compressed in one piece for each shard."""
+    order = np.argsort(shard.astype(np.uint64) << np.uint64(32) | runs[:, 0].astype(np.uint64))
+    shard, table = shard[order], np.column_stack([runs, values]).astype("<u4")[order]
+    begin = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])[:len(shard)])
+    pieces = [table[a:b] for a, b in zip(begin, [*begin[1:], len(shard)])]
+    # Equal bytes of all numbers of a column lie together.
+    data = [pa.compress(np.ascontiguousarray(x.view(np.uint8).T), codec="zstd", asbytes=True) for x in pieces]
+    return pa.record_batch([pa.array(shard[begin], pa.int32()), pa.array([kind] * len(pieces), pa.int32()),
+                            pa.array([len(x) for x in pieces], pa.int64()), pa.array(data, pa.binary())],
+                           names=["shard", "kind", "size", "data"])
+
+
+def received(group: pa.Table, kind: int, width: int) -> np.ndarray:
+    """All rows of a kind that reached a shard."""
+    out = [np.zeros((0, width), "<u4")]
+    for found, size, data in zip(*(group.column(c) for c in ("kind", "size", "data"))):
+        if found.as_py() == kind:
+            plain = pa.decompress(data.as_buffer(), size.as_py() * width * 4, codec="zstd")
+            out.append(np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(4 * width, -1).T).view("<u4"))
+    return np.concatenate(out)
+
+
+def write_level(folder: str, name: str, keys: np.ndarray, counts: np.ndarray, heads: np.ndarray, after: np.ndarray) -> None:
+    """One file: sizes, runs that occur once, other runs and their counts, and what follows runs."""
+    once, more = keys[counts == 1], keys[counts > 1]
+    small = np.concatenate([counts[counts > 1], after.ravel()]).astype(np.uint32)
+    small = np.append(small, np.zeros(len(small) % 2, np.uint32)).view(np.uint64)
+    write_array(folder, name, np.concatenate([np.array([len(once), len(more), len(heads)], np.uint64), once, more, heads, small]))
+
+
+def read_level(folder: str, name: str) -> tuple[np.ndarray, ...]:
+    data = map_array(folder, name, np.uint64)
+    if not len(data):
+        data = np.zeros(3, np.uint64)
+    once, more, heads = data[:3].tolist()
+    a, b, c = 3 + once, 3 + once + more, 3 + once + more + heads
+    small = data[c:].view(np.uint32)
+    return data[3:a], data[a:b], small[:more], data[b:c], small[more:more + 4 * heads].reshape(-1, 4)
+
+
+def places(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which sorted keys are known, and where those are."""
+    if not len(known):
+        return np.zeros(len(wanted), bool), np.zeros(0, np.int64)
+    place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    hit = known[place] == wanted
+    return hit, place[hit]
+
+
 def range_of(words: np.ndarray, shards: int) -> np.ndarray:
     return ((words >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
@@ -100,29 +191,25 @@ class LanguageModel:
     frequent: np.ndarray  # numbers of the very frequent words
     tokens: int
     unseen: float  # probability of a word that training lacks
-    discounts: tuple[float, ...]  # taken from bigrams seen once, twice and more often
+    pairs: int  # sum of the counts of single words
+    discounts: tuple[tuple[float, ...], ...]  # for runs of 1, 2, ... words: taken from counts of 1, 2 and more
 
     @property
     def vocabulary(self) -> int:
         return sum(self.sizes)
 
 
-def shard_of(pairs: np.ndarray, words: int, shards: int, frequent: np.ndarray) -> np.ndarray:
-    """Shards of bigrams: by the first word, or by both if it is very frequent."""
-    first = pairs >> np.uint64(32)
-    return np.where(np.isin(first, frequent), mix(pairs) % np.uint64(shards),
-                    first * np.uint64(shards) // np.uint64(max(1, words))).astype(np.int64)
-
-
 def discounts(n: list[int]) -> tuple[float, float, float]:
-    """Modified Kneser-Ney discounts from how many counts are 1, 2, 3 and 4."""
+    """Modified Kneser-Ney discounts from how many counts are 1, 2, 3 and 4, with their sum."""
     share = n[0] / max(1, n[0] + 2 * n[1])
     return tuple(min(k - 0.1, max(0.1, k - (k + 1) * share * n[k] / max(1, n[k - 1]))) for k in (1, 2, 3))
 
 
-def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel:
+def fit_language_model(docs: DataFrame, text_col: str = "text", order: int = 3) -> LanguageModel:
     """Count all texts and store the model in the cluster's shared folder.
 
+    A word's probability depends on the ``order`` - 1 words before it.
+
     Words are separated by white space and compared without the case of A-Z.
     Null texts count as empty: an end alone. Without rows, every word is
     unseen and has probability 1.
@@ -171,100 +258,63 @@ def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel
     tokens, vocabulary = sum(r["tokens"] for r in found.values()), sum(sizes)
     bases = np.cumsum(sizes) - sizes
     frequent = np.array(sorted(int(bases[k]) + p for k, r in found.items() for p, n in zip(r["often"], r["counts"])
-                               if n > tokens * FREQUENT), np.uint64)
+                               if n > tokens * FREQUENT), np.uint32)
     if not tokens:
-        return LanguageModel(folder, tuple(sizes), frequent, 0, 1.0, (0.5, 1.0, 1.5))
+        return LanguageModel(folder, tuple(sizes), frequent, 0, 1.0, 1, ((0.5, 1.0, 1.5),) * order)
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, kept, size = Words(folder, sizes), [], 0
         for batch in batches:
             for tokens, offsets in text_tokens(batch.column("text")):
                 known, place = np.unique(np.append(tokens, END), return_inverse=True)
-                numbers = table.find(known)[place].astype(np.uint64)
-                before = previous(numbers[:-1], offsets, numbers[-1])
-                kept.append(np.unique(before << np.uint64(32) | numbers[:-1], return_counts=True))
-                size += len(kept[-1][0])
+                numbers = table.find(known)[place].astype(np.uint32)
+                kept.append(runs_of(numbers[:-1], offsets, numbers[-1], order))
+                size += len(tokens)
                 if size > TASK_TOKENS:
-                    yield pairs_of(kept)
+                    yield counted(np.concatenate(kept))
                     kept, size = [], 0
         if kept:
-            yield pairs_of(kept)
-
-    def pairs_of(kept: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        pairs, counts = summed(*(np.concatenate(x) for x in zip(*kept)))
-        return pa.record_batch([pa.array(shard_of(pairs, vocabulary, shards, frequent), pa.int32()),
-                                pa.array(pairs.view(np.int64)), pa.array(counts, pa.int32())],
-                               names=["shard", "pair", "n"])
-
-    def write_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = Words(folder, sizes)
-        for group in sorted_groups(batches, "shard"):
-            pairs, counts = summed(group.column("pair").to_numpy().view(np.uint64),
-                                   group.column("n").to_numpy().astype(np.int64))
-            shard = group.column("shard")[0].as_py()
-            write_array(folder, f"once-{shard}", pairs[counts == 1])
-            write_array(folder, f"more-{shard}", pairs[counts > 1])
-            write_array(folder, f"times-{shard}", counts[counts > 1].astype(np.uint32))
-            # What follows each word, by count, and how many different words precede it. Words that
-            # occur once have one of each and are left out.
-            first, second = ((x).astype(np.int64) for x in (pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)))
-            follow, begin = np.unique(first, return_index=True)
-            by_count = [np.add.reduceat((np.minimum(counts, 3) == k).astype(np.int64), begin) for k in (1, 2, 3)]
-            second, before = np.unique(second, return_counts=True)
-            several = table.take(table.counts, follow) > 1, table.take(table.counts, second) > 1
-            none = np.zeros(several[1].sum(), np.int64)
-            of_counts = [int(np.sum(counts == k)) for k in (1, 2, 3, 4)]
-            columns = [[-1], follow[several[0]], second[several[1]]], *(
-                [[of_counts[k]], by_count[k][several[0]], none] for k in range(3)), [
-                [of_counts[3]], np.zeros(several[0].sum(), np.int64), before[several[1]]]
-            yield pa.record_batch([pa.array(np.concatenate(c).astype(np.int64)) for c in columns],
-                                  names=["word", "once", "twice", "often", "before"])
-
-    pairs = rows.mapInArrow(count_pairs, "shard int, pair long, n int")
-    parts = (pairs.repartition(shards, "shard").sortWithinPartitions("shard")
-             .mapInArrow(write_pairs, "word long, once long, twice long, often long, before long"))
-    facts = stored(parts.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("once", "twice", "often", "before")]), "facts")
-    counts = facts.where("word = -1").first()
-    taken = discounts([counts["once"], counts["twice"], counts["often"], counts["before"]])
-    several = facts.where("word >= 0")
-    sums = several.agg(F.count("*").alias("n"), F.coalesce(F.sum("before"), F.lit(0)).alias("pairs"),
-                       *[F.count_if(F.col("before") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]).first()
-    single = vocabulary - sums["n"]
-    before = [sums["n1"] + single, sums["n2"], sums["n3"], sums["n4"]]
-    lower = discounts(before)
-    different = sums["pairs"] + single
-    rest = (lower[0] * before[0] + lower[1] * before[1] + lower[2] * (vocabulary - before[0] - before[1])) / different
-    unseen = rest / (vocabulary + 1)
-
-    def write_facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, "shard"):
-            shard = group.column("shard")[0].as_py()
-            count = map_array(folder, f"counts-{shard}", np.int64)
-            after, before = np.zeros((3, len(count)), np.int64), np.ones(len(count), np.int64)
-            after[0] = 1
-            place = group.column("word").to_numpy() - bases[shard]
-            inside = place >= 0
-            for k, name in enumerate(("once", "twice", "often")):
-                after[k, place[inside]] = group.column(name).to_numpy()[inside]
-            before[place[inside]] = group.column("before").to_numpy()[inside]
-            left = sum(d * n for d, n in zip(taken, after)) / np.maximum(count, 1)
-            share = (before - np.array([0, *lower])[np.minimum(before, 3)]) / different + unseen
-            write_array(folder, f"left-{shard}", left.astype(np.float32))
-            write_array(folder, f"share-{shard}", share.astype(np.float32))
-            yield pa.record_batch([pa.array([shard])], names=["shard"])
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shard = np.searchsorted(bases, batch.column("word").to_numpy(), "right") - 1
-            yield pa.record_batch([*batch.columns, pa.array(shard, pa.int64())], names=[*batch.schema.names, "shard"])
-
-    located = several.mapInArrow(locate, T.StructType([*several.schema, T.StructField("shard", T.LongType())]))
-    every = docs.sparkSession.range(shards).select(
-        F.lit(-1).cast("long").alias("word"), *[F.lit(0).cast("long").alias(c) for c in ("once", "twice", "often", "before")],
-        F.col("id").alias("shard"))
-    (located.unionByName(every).repartition(shards, "shard")
-     .sortWithinPartitions("shard").mapInArrow(write_facts, "shard long").count())
-    return LanguageModel(folder, tuple(sizes), frequent, tokens, unseen, taken)
+            yield counted(np.concatenate(kept))
+
+    def counted(runs: np.ndarray) -> pa.RecordBatch:
+        _, runs, counts = merged(keys_of(runs, shards, frequent)[0], runs, np.ones(len(runs), np.int64))
+        return sent(RUNS, keys_of(runs, shards, frequent)[1], runs, counts)
+
+    def writer(n: int):
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for group in sorted_groups(batches, "shard"):
+                shard = group.column("shard")[0].as_py()
+                runs, after = received(group, RUNS, n + 1), received(group, FOLLOWED, n + 4)
+                keys, runs, counts = merged(keys_of(runs[:, :n], shards, frequent)[0], runs[:, :n], runs[:, n].astype(np.int64))
+                heads, _, after = merged(keys_of(after[:, :n], shards, frequent)[0], after[:, :n], after[:, n:].astype(np.int64))
+                write_level(folder, f"runs-{n}-{shard}", keys, counts, heads, after)
+                yield from group.filter(pc.equal(group.column("kind"), TALLY)).to_batches()
+                tally = np.array([[*(np.sum(counts == k) for k in (1, 2, 3, 4)), counts.sum()]])
+                yield sent(TALLY, np.array([shard]), np.array([[n]]), tally)
+                if n > 1 and len(runs):
+                    ends = keys_of(runs[:, 1:], shards, frequent)[0]
+                    _, ends, before = merged(ends, runs[:, 1:], np.ones(len(runs), np.int64))
+                    yield sent(RUNS, keys_of(ends, shards, frequent)[1], ends, before)
+                    facts = np.column_stack([counts, *(np.minimum(counts, 3) == k for k in (1, 2, 3))])
+                    _, begins, facts = merged(keys_of(runs[:, :-1], shards, frequent)[0], runs[:, :-1], facts)
+                    # A run that one word follows once is left out, unless other shards have more of it.
+                    several = (facts[:, 0] > 1) | np.all([is_frequent(c, frequent) for c in begins.T], axis=0)
+                    if several.any():
+                        begins = begins[several]
+                        yield sent(FOLLOWED, keys_of(begins, shards, frequent)[1], begins, facts[several])
+
+        return write
+
+    found = rows.mapInArrow(count_runs, SENT)
+    for n in range(order, 0, -1):
+        found = found.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(writer(n), SENT)
+    tallies = np.zeros((order, 5), np.int64)
+    for n, *tally in received(found.toArrow(), TALLY, 6).tolist():
+        tallies[n - 1] += tally
+    taken = tuple(discounts(t[:4].tolist()) for t in tallies)
+    once, twice, pairs = (int(tallies[0, k]) for k in (0, 1, 4))
+    rest = np.dot(taken[0], [once, twice, vocabulary - once - twice]) / pairs
+    return LanguageModel(folder, tuple(sizes), frequent, tokens, float(rest / (vocabulary + 1)), pairs, taken)
 
 
 class _Scorer:
@@ -272,53 +322,54 @@ class _Scorer:
 
     def __init__(self, model: LanguageModel):
         self.model, self.words = model, Words(model.folder, list(model.sizes))
-        shards = range(len(model.sizes)) if model.tokens else []
-        self.left, self.share = ([map_array(model.folder, f"{name}-{k}", np.float32) for k in shards]
-                                 for name in ("left", "share"))
-        self.pairs: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-
-    def pair_counts(self, pairs: np.ndarray) -> np.ndarray:
-        """How often training has each of some distinct bigrams."""
-        shards = shard_of(pairs, self.model.vocabulary, len(self.model.sizes), self.model.frequent)
-        out, order = np.zeros(len(pairs), np.int64), np.argsort(shards, kind="stable")
-        bounds = np.searchsorted(shards[order], np.arange(len(self.model.sizes) + 1))
-        for shard in np.flatnonzero(np.diff(bounds)).tolist():
-            part = order[bounds[shard]:bounds[shard + 1]]
-            once, more, times = self._pairs(shard)
-            for known, count in ((once, None), (more, times)):
-                if len(known):
-                    place = np.minimum(np.searchsorted(known, pairs[part]), len(known) - 1)
-                    hit = known[place] == pairs[part]
-                    out[part[hit]] = 1 if count is None else count[place[hit]]
-        return out
-
-    def _pairs(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        if shard not in self.pairs:
-            self.pairs[shard] = tuple(map_array(self.model.folder, f"{name}-{shard}", kind) for name, kind in (
-                ("once", np.uint64), ("more", np.uint64), ("times", np.uint32)))
-        return self.pairs[shard]
+        self.levels: dict[tuple[int, int], tuple[np.ndarray, ...]] = {}
+
+    def look_up(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The count of each run, and of what follows it: all, and how many counts are 1, 2 and more."""
+        n, shards = runs.shape[1], len(self.model.sizes)
+        keys, shard = keys_of(runs, shards, self.model.frequent)
+        keys, first, where = np.unique(keys, return_index=True, return_inverse=True)
+        shard = shard[first]
+        counts, after = np.zeros(len(keys), np.int64), np.zeros((len(keys), 4), np.int64)
+        order = np.argsort(shard, kind="stable")
+        bounds = np.searchsorted(shard[order], np.arange(shards + 1))
+        for k in np.flatnonzero(np.diff(bounds)).tolist():
+            part = order[bounds[k]:bounds[k + 1]]
+            if (n, k) not in self.levels:
+                self.levels[n, k] = read_level(self.model.folder, f"runs-{n}-{k}")
+            once, more, times, heads, facts = self.levels[n, k]
+            counts[part[places(once, keys[part])[0]]] = 1
+            hit, place = places(more, keys[part])
+            counts[part[hit]] = times[place]
+            hit, place = places(heads, keys[part])
+            after[part[hit]] = facts[place]
+        return counts[where], after[where]
 
     def score(self, tokens: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """For each text: tokens, known tokens, and log10 probabilities by unigrams and by the model."""
         model, words = self.model, self.words
         hashes, place = np.unique(np.append(tokens, END), return_inverse=True)
         numbers = words.find(hashes)
-        known = numbers >= 0
-        counts, share, left = np.zeros(len(numbers)), np.full(len(numbers), model.unseen), np.ones(len(numbers))
+        known, counts = numbers >= 0, np.zeros(len(numbers))
         if known.any():
             counts[known] = words.take(words.counts, numbers[known])
-            share[known] = words.take(self.share, numbers[known])
-            left[known] = words.take(self.left, numbers[known])
-        before = previous(place[:-1], offsets, place[-1])
-        place = place[:-1]
-        both = known[before] & known[place]
-        pairs, where = np.unique(numbers[before[both]].astype(np.uint64) << np.uint64(32)
-                                 | numbers[place[both]].astype(np.uint64), return_inverse=True)
-        times = np.zeros(len(place), np.int64)
-        if len(pairs):
-            times[both] = self.pair_counts(pairs)[where]
-        own = (times - np.array([0, *model.discounts])[np.minimum(times, 3)]) / np.maximum(1, counts[before])
-        chance = own + left[before] * share[place]
+        numbers = np.where(known, numbers, UNKNOWN).astype(np.uint32)[place]
+        place, end, order = place[:-1], numbers[-1], len(model.discounts)
+        runs = runs_of(numbers[:-1], offsets, end, order)
+        chance, before = np.full(len(place), model.unseen), None
+        for n, taken in enumerate(model.discounts if model.tokens else (), 1):
+            # The last run is made of ends alone, which precede every text.
+            times, after = self.look_up(np.vstack([runs[:, order - n:], np.full((1, n), end, np.uint32)]))
+            own = times[:-1] - np.array([0, *taken])[np.minimum(times[:-1], 3)]
+            if before is None:
+                chance += own / model.pairs
+            else:
+                total = np.maximum(1, before[:, 0])
+                chance = own / total + np.where(before[:, 0] > 0, before[:, 1:] @ np.array(taken) / total, 1) * chance
+            # What one word follows once is not stored.
+            times[-1] = max(1, times[-1])
+            after[(times > 0) & (after[:, 0] == 0)] = 1, 1, 0, 0
+            before = previous(after[:-1], offsets, after[-1])
         base = (counts[place] + 1) / (model.tokens + model.vocabulary + 1)
         sums = lambda x: np.add.reduceat(x, offsets[:-1])
         return [np.diff(offsets), sums(known[place].astype(np.int64)), sums(np.log10(base)), sums(np.log10(chance))]

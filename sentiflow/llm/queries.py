@@ -120,7 +120,7 @@ def compare_edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def score_document_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely every document is to a bigram model of six sevenths of them, and to plain word counts."""
+    """How likely every document is to a trigram model of six sevenths of them, and to plain word counts."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
     model = fit_language_model(docs.where(~held_out(7, 2)))
     return score_texts(docs, model).select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known",
