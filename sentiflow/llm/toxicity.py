@@ -28,8 +28,12 @@ SLOTS = 1 << 18
 PREFIXES = (4, 5)
 #: Length of a term's vector.
 FACTORS = 4
-#: Standard errors by which a term's shares of the two classes must differ for it to count.
-EVIDENCE = 4.0
+#: A term counts if chance gives its texts such labels with at most the probability exp(-EVIDENCE).
+EVIDENCE = 9.0
+#: The same for pairs of terms, of which there are far more.
+PAIR_EVIDENCE = 40.0
+#: Terms whose pairs with all others are counted at once.
+PAIR_BLOCK = 512
 #: Labelled documents of each class, at most, that a model is fitted on.
 SAMPLE_PER_CLASS = 6000
 
@@ -70,14 +74,44 @@ def text_terms(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                np.searchsorted(slots, np.arange(len(ends), dtype=np.uint64) * np.uint64(SLOTS)))
 
 
-def telling_terms(terms: list[np.ndarray], labels: np.ndarray, errors: float = EVIDENCE) -> np.ndarray:
-    """Slots whose shares of the two classes differ by more than so many standard errors."""
-    counts = [np.bincount(np.concatenate([terms[i] for i in np.flatnonzero(labels == label)]), minlength=SLOTS)
-              for label in (0, 1)]
-    n = [np.sum(labels == label) for label in (0, 1)]
-    share = (counts[0] + counts[1] + 1) / (n[0] + n[1] + 2)
-    spread = np.sqrt(share * (1 - share) * (1 / n[0] + 1 / n[1]))
-    return np.abs(counts[1] / n[1] - counts[0] / n[0]) > errors * spread
+def surprise(toxic: np.ndarray, n: np.ndarray, share: np.ndarray | float) -> np.ndarray:
+    """Chernoff's bound, as -log: how unlikely so many toxic ones of n texts are if a share of all is toxic."""
+    q, share = toxic / np.maximum(n, 1), np.clip(share, 1e-9, 1 - 1e-9)
+    return n * (q * np.log(np.maximum(q, 1e-9) / share) + (1 - q) * np.log(np.maximum(1 - q, 1e-9) / (1 - share)))
+
+
+def telling_terms(terms: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Slots that tell the classes apart alone, or in a pair that says more than either of its terms."""
+    sizes = [len(t) for t in terms]
+    every, toxic_text = np.concatenate(terms), np.repeat(labels == 1, sizes)
+    n, toxic = np.bincount(every, minlength=SLOTS), np.bincount(every[toxic_text], minlength=SLOTS)
+    telling = surprise(toxic, n, np.mean(labels == 1)) > EVIDENCE
+    # Only terms with enough texts of one class can be in such a pair.
+    share = np.clip(toxic / np.maximum(n, 1), 1e-9, 1 - 1e-9)
+    able = np.flatnonzero(np.maximum(-toxic * np.log(share), -(n - toxic) * np.log(1 - share)) > PAIR_EVIDENCE)
+    place = np.full(SLOTS, -1)
+    place[able] = np.arange(len(able))
+    inside, text = place[every] >= 0, np.repeat(np.arange(len(terms)), sizes)
+    has = np.zeros((len(terms), len(able)), np.uint8)
+    has[text[inside], place[every[inside]]] = 1
+    odds = np.log(share / (1 - share))[able].astype(np.float32)
+    usual = np.log(np.mean(labels == 1) / np.mean(labels == 0))
+    for at in range(0, len(able), PAIR_BLOCK):
+        both = np.zeros((2, min(PAIR_BLOCK, len(able) - at), len(able) - at), np.float32)
+        for label in (0, 1):
+            rows = np.flatnonzero(labels == label)
+            for k in range(0, len(rows), 1000):
+                part = has[rows[k:k + 1000], at:].astype(np.float32)
+                both[label] += part[:, :PAIR_BLOCK].T @ part
+        for k in range(0, both.shape[1], 16):
+            first, second = np.nonzero((both[:, k:k + 16] > PAIR_EVIDENCE / 10).any(axis=0))
+            clean, bad = both[:, k + first, second]
+            one, other, n = odds[at + k + first], odds[at + second], clean + bad
+            # What the pair says if its terms add up is no news.
+            expected = 1 / (1 + np.exp(-np.stack([one, other, one + other - usual])))
+            more = surprise(bad, n, np.clip(bad / np.maximum(n, 1), expected.min(axis=0), expected.max(axis=0))) > PAIR_EVIDENCE
+            telling[able[at + k + first[more]]] = telling[able[at + second[more]]] = True
+    return telling
 
 
 def fit(terms: list[np.ndarray], labels: np.ndarray, epochs: int = 12, rate: float = 0.2, decay: float = 1e-4,
