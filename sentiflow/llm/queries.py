@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.llm.chat import format_conversations, read_turns, unescape
+from sentiflow.llm.clustering import cluster_vectors
 from sentiflow.llm.decontamination import benchmark_matches
 from sentiflow.llm.fingerprints import add_fingerprints
 from sentiflow.llm.language import detect_language, fit_languages
@@ -14,6 +15,9 @@ from sentiflow.llm.near_duplicates import near_duplicates
 from sentiflow.llm.neighbours import with_next_text
 from sentiflow.llm.packing import pack_documents
 from sentiflow.llm.personal_data import PATTERNS, find_personal_data, fit_spans
+from sentiflow.llm.quality import add_statistics, fit_quality, score_quality
+from sentiflow.llm.resampling import draw_by_weight, weigh_by_target
+from sentiflow.llm.tables import stored
 from sentiflow.llm.token_files import read_token_files, token_positions, write_token_files
 from sentiflow.llm.toxicity import fit_toxicity, score_toxicity
 from sentiflow.session import fresh_dir, load_table
@@ -125,3 +129,25 @@ def score_document_language_model(spark: SparkSession, data_dir: str) -> DataFra
     model = fit_language_model(docs.where(~held_out(7, 2)))
     return score_texts(docs, model).select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known",
                                            F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def resample_towards_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn so that their wording comes close to that of the benchmark."""
+    weighted = weigh_by_target(load_table(spark, data_dir, "documents").select("doc_id", "text"),
+                               load_table(spark, data_dir, "benchmark"))
+    return (draw_by_weight(weighted.drop("text"), percent=5, least_words=20, seed=42)
+            .select("doc_id", "n_features", "weight", "score", "rank"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty groups of similar vectors, with how tight each is."""
+    return cluster_vectors(load_table(spark, data_dir, "embeddings"), clusters=40, rounds=5, width=64)
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by a model that saw three quarters of the labels."""
+    docs = stored(add_statistics(load_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text"), "statistics")
+    model = fit_quality(docs, load_table(spark, data_dir, "labels").where(~held_out(4, 2)))
+    return (score_quality(docs, model, into="score")
+            .select("doc_id", held_out(4, 2).alias("held_out"), "score",
+                    (F.col("score") >= 0.7).cast("int").alias("predicted")))
