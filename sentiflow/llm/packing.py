@@ -107,13 +107,15 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     arrow = to_arrow_schema(schema)
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, items, end = TextEncoder.shared(path), _Items(capacity, arrow), np.array([end_id], "<u4").tobytes()
+        encoder, items = TextEncoder.shared(path), _Items(capacity, arrow)
         for batch in batches:
-            for key, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                ids = encoder.encode(text.as_py()) + end
-                for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
-                    part = ids[4 * start:4 * (start + capacity)]
-                    items.add(part, [{"id": key, "piece": piece, "start": start, "length": len(part) // 4,
+            keys = iter(batch.column("id").to_pylist())
+            for ids, a, b in ((ids, a, b) for ids, bounds in encoder.encode_column(batch.column("text"), end_id)
+                              for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())):
+                key = next(keys)
+                for piece, start in enumerate(range(a, b, capacity)):
+                    part = ids[start:min(b, start + capacity)].tobytes()
+                    items.add(part, [{"id": key, "piece": piece, "start": start - a, "length": len(part) // 4,
                                       "offset": 0}])
                 if items.tokens >= BLOCK_TOKENS:
                     yield from items.packed(False)

@@ -33,15 +33,14 @@ def write_token_files(docs: DataFrame, path: str, id_col: str = "doc_id", text_c
             .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder.shared(known), np.array([end_id], "<u4").tobytes()
+        encoder = TextEncoder.shared(known)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                ids = [encoder.encode(t.as_py()) + end for t in part.column("text")]
-                offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
+            at = 0
+            for ids, bounds in encoder.encode_column(batch.column("text"), end_id):
+                part = batch.slice(at, len(bounds) - 1)
+                at += len(part)
                 yield pa.record_batch([part.column("doc_id"), pa.ListArray.from_arrays(
-                    pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))],
-                    names=["doc_id", "token_ids"])
+                    pa.array(bounds, pa.int32()), pa.array(ids.view("<i4")))], names=["doc_id", "token_ids"])
 
     schema = T.StructType([rows.schema["doc_id"], T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
     (rows.mapInArrow(encode, schema).write.option("orc.create.index", "true").option("orc.compress", "ZSTD")

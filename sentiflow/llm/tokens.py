@@ -3,19 +3,34 @@
 from __future__ import annotations
 
 import os
+import struct
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
+from sentiflow.llm.words import text_blocks
+
 #: Words whose ids a worker remembers, up to twice: those in use, and those in use before.
-REMEMBERED = 350_000
+REMEMBERED = 500_000
+#: Text bytes whose distinct words are looked up together.
+BLOCK_BYTES = 4 << 20
 
 #: The splitting rule of the word-level BPE file, and the characters on which its normaliser only changes the case.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\t-\r\x85\p{Z}\p{L}\p{N}]+")
 PLAIN_BELOW = "ɐ"
+#: A letter and what follows it, where a piece always ends between the two.
+ENDS = r"(\pL)([^\s\pL'])"
+
+_BYTES = np.arange(256)
+#: Bytes that no plain text has: control characters, and the first bytes of characters from U+0200 on.
+_ODD = ((_BYTES < 0x20) & (_BYTES != 0x0A)) | (_BYTES == 0x7F) | (_BYTES >= 0xC8)
+#: Second bytes of characters from U+0080 on that aren't printable.
+_UNPRINTABLE = ((_BYTES >= 0x80) & (_BYTES <= 0xA0)) | (_BYTES == 0xAD)
 
 
 def default_tokenizer() -> str:
@@ -67,9 +82,12 @@ class TextEncoder:
         return known[1]
 
     def _piece(self, piece: str) -> bytes:
+        if not piece.isalpha() and len(found := PIECES.findall(piece)) != 1:
+            return b"".join(map(self.pieces.__getitem__, found))
         if not piece.isascii():
             piece = "".join(p for p, _ in self.bytes.pre_tokenize_str(piece))
-        return np.array([t.id for t in self.model.tokenize(piece)], "<u4").tobytes()
+        ids = [t.id for t in self.model.tokenize(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: str) -> bytes:
         if word.isascii():
@@ -85,3 +103,38 @@ class TextEncoder:
     def encode(self, text: str) -> bytes:
         """The ids of a text as bytes of little-endian unsigned 32-bit numbers, without special tokens."""
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def encode_column(self, texts: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Blocks of texts as the ids of all, each text closed by ``end_id``, and where the texts begin and end.
+
+        Plain texts are split by column operations, and every distinct word of
+        a block is looked up once. Others are taken word by word.
+        """
+        texts = pc.fill_null(texts, "")
+        for first, data, offsets in text_blocks(texts, BLOCK_BYTES):
+            block, odd = texts.slice(first, len(offsets) - 1), odd_texts(data, offsets)
+            if len(odd):
+                block = pc.if_else(pa.array(np.isin(np.arange(len(block)), odd)), "", block)
+            words = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.utf8_lower(block), ENDS, r"\1 \2"))
+            coded = words.flatten().dictionary_encode()
+            known = [self.pieces[w] for w in coded.dictionary.to_pylist()]
+            sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+            place, values = coded.indices.to_numpy(), np.frombuffer(b"".join(known), "<u4")
+            after = np.cumsum(sizes[place])
+            bounds = np.append(0, after)[words.offsets.to_numpy() - words.offsets[0].as_py()]
+            start = (np.cumsum(sizes) - sizes)[place] - (after - sizes[place])
+            ids = values[np.repeat(start, sizes[place]) + np.arange(bounds[-1])]
+            if len(odd):
+                parts = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+                for i in odd.tolist():
+                    parts[i] = np.frombuffer(self.encode(texts[first + i].as_py()), "<u4")
+                ids, bounds = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+            yield np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+
+def odd_texts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Numbers of the texts that have characters which the tokenizer's normaliser may change, or special tokens."""
+    following = np.append(data[1:], np.uint8(0))[:len(data)]
+    odd = (_ODD[data] | ((data == 0xC2) & _UNPRINTABLE[following]) | ((data == 0xC4) & (following == 0xB0))
+           | ((data == ord("<")) & (following == ord("|"))))
+    return np.unique(np.searchsorted(offsets, np.flatnonzero(odd), "right") - 1)
