@@ -10,7 +10,7 @@ for each part of the benchmark, and nothing is shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -111,14 +111,14 @@ def _covered(matches: Column) -> Column:
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
                       item_text_col: str = "text", window: int = 10) -> DataFrame:
-    """Add ``n_words``, ``n_hit`` and ``matches`` to the documents; all columns and rows stay.
+    """Add ``n_words``, ``n_hit`` and ``matches`` to the documents; all rows and other columns stay.
 
     Words consist of digits, letters and non-ASCII characters, without the case
     of A-Z. A match is a run of ``window`` words or more that an item has too;
     a shorter item must occur as a whole. ``matches`` lists them as (item_id,
     item_start, start, length), counted in words; ``n_hit`` is the number of
     words inside any of them. Null and empty texts, of documents or items,
-    have no words and match nothing.
+    have no words and match nothing; an empty table of documents stays empty.
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text"))
     words = items.select(F.sum(F.size(F.split("text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")))).first()[0] or 0
@@ -126,16 +126,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     kind = items.schema["item_id"].dataType
     match = T.StructType([T.StructField("item_id", kind), *(T.StructField(c, T.LongType())
                                                             for c in ("item_start", "start", "length"))])
-    fields = [T.StructField("n_words", T.LongType()), T.StructField("__matches", T.ArrayType(match))]
+    added = [T.StructField("n_words", T.LongType()), T.StructField("__matches", T.ArrayType(match))]
     out = docs
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow().combine_chunks()
         texts, names = (pa.concat_arrays(rows.column(c).chunks or [pa.array([], rows.schema.field(c).type)])
                         for c in ("text", "item_id"))
-        shared = docs.sparkSession.sparkContext.broadcast((benchmark_suffixes(texts, window), names))
+        tests = benchmark_suffixes(texts, window)
+        # Plain arrays, which any worker can load.
+        shared = docs.sparkSession.sparkContext.broadcast(([getattr(tests, f.name) for f in fields(tests)], names))
 
         def compute(columns: Iterator[pa.Array], shared=shared) -> Iterator[list[pa.Array]]:
-            tests, names = shared.value
+            parts, names = shared.value
+            tests = BenchmarkSuffixes(*parts)
             for column in columns:
                 counts, ends, found = [], [np.zeros(1, np.int64)], [np.zeros((0, 5), np.int64)]
                 for first, data, offsets in text_blocks(column):
@@ -151,7 +154,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
                 yield [pa.array(np.concatenate([*counts, ends[0][:0]]), pa.int64()),
                        pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), listed)]
 
-        out = append_columns(out, text_col, fields, compute)
-        out = (out.withColumn("matches", F.concat("matches", fields[1].name) if part else F.col(fields[1].name))
-               .drop(fields[1].name))
+        out = append_columns(out, text_col, added, compute)
+        out = (out.withColumn("matches", F.concat("matches", added[1].name) if part else F.col(added[1].name))
+               .drop(added[1].name))
     return out.withColumn("n_hit", _covered(F.col("matches")))

@@ -16,7 +16,7 @@ and also what precedes the first one.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from sentiflow.llm.shared_arrays import map_array, write_array
 from sentiflow.llm.tables import append_columns, sorted_groups
-from sentiflow.llm.words import SPACED, mix, text_blocks, word_hashes
+from sentiflow.llm.words import BLOCK_BYTES, SPACED, mix, text_blocks, word_hashes
 from sentiflow.session import fresh_dir
 
 END = np.uint64(0x5BD1E9955BD1E995)
@@ -35,6 +35,8 @@ END = np.uint64(0x5BD1E9955BD1E995)
 SHARD_CHARS = 4_000_000
 #: Words or runs counted together before they leave a task.
 TASK_TOKENS = 1_000_000
+#: Text bytes scored together: the more, the fewer times the same run is looked up.
+SCORED_BYTES = 4 << 20
 #: A word is very frequent if it makes up more than this share of the tokens.
 FREQUENT = 1 / 2000
 #: Number of a word that training lacks.
@@ -44,9 +46,9 @@ RUNS, FOLLOWED, TALLY = range(3)
 SENT = "shard int, kind int, size long, data binary"
 
 
-def text_tokens(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def text_tokens(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Blocks of texts as word hashes, each text closed by END, with the texts' offsets."""
-    for _, data, offsets in text_blocks(column):
+    for _, data, offsets in text_blocks(column, block_bytes):
         words, ends = word_hashes(data, offsets, SPACED)
         yield np.insert(words, ends[1:], END), ends + np.arange(len(ends))
 
@@ -93,7 +95,9 @@ def merged(keys: np.ndarray, runs: np.ndarray, values: np.ndarray) -> tuple[np.n
 
 def sent(kind: int, shard: np.ndarray, runs: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
     """Rows of small numbers, compressed in one piece for each shard."""
-    order = np.argsort(shard.astype(np.uint64) << np.uint64(32) | runs[:, 0].astype(np.uint64))
+    # In the order of their first two words, as far as the bits go.
+    first, second = (np.minimum(runs[:, k], 0xFFFFFF).astype(np.uint64) for k in (0, min(1, runs.shape[1] - 1)))
+    order = np.argsort(shard.astype(np.uint64) << np.uint64(48) | first << np.uint64(24) | second)
     shard, table = shard[order], np.column_stack([runs, values]).astype("<u4")[order]
     begin = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])[:len(shard)])
     pieces = [table[a:b] for a, b in zip(begin, [*begin[1:], len(shard)])]
@@ -114,22 +118,58 @@ def received(group: pa.Table, kind: int, width: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def packed(keys: np.ndarray) -> list[np.ndarray]:
+    """Sorted keys in about half their size: how many have which first bits, and the 32 bits that follow."""
+    bits = np.uint64(max(1, len(keys) // 8).bit_length())
+    begins = np.searchsorted(keys >> (np.uint64(64) - bits), np.arange((1 << int(bits)) + 1, dtype=np.uint64))
+    return [begins, keys >> (np.uint64(32) - bits) & np.uint64(0xFFFFFFFF)]
+
+
+def packed_places(begins: np.ndarray, rest: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``places``, for packed keys. All keys with equal first bits are searched side by side."""
+    if not len(rest):
+        return np.zeros(len(wanted), bool), np.zeros(0, np.int64)
+    bits = np.uint64((len(begins) - 1).bit_length() - 1)
+    group = (wanted >> (np.uint64(64) - bits)).astype(np.int64)
+    wanted = (wanted >> (np.uint64(32) - bits)).astype(np.uint32)
+    low, end = begins[group].astype(np.int64), begins[group + 1].astype(np.int64)
+    high, last = end, len(rest) - 1
+    for _ in range(int((high - low).max(initial=0)).bit_length()):
+        middle = (low + high) >> 1
+        less = (low < high) & (rest[np.minimum(middle, last)] < wanted)
+        low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+    hit = (low < end) & (rest[np.minimum(low, last)] == wanted)
+    return hit, low[hit]
+
+
+def short(values: np.ndarray) -> list[np.ndarray]:
+    """Rows of counts as bytes; where the first is 255 or more, the row is listed apart with its place."""
+    large = np.flatnonzero(values[:, 0] >= 255)
+    small = values.astype(np.uint8)
+    small[large, 0] = 255
+    return [np.append(small.ravel(), np.zeros(-small.size % 4, np.uint8)).view(np.uint32), large, values[large].ravel()]
+
+
+def short_rows(small: np.ndarray, large: np.ndarray, rows: np.ndarray, place: np.ndarray, width: int) -> np.ndarray:
+    """The rows of counts at some places."""
+    out = small.view(np.uint8)[:small.size * 4 // width * width].reshape(-1, width)[place].astype(np.int64)
+    apart = np.flatnonzero(out[:, 0] == 255)
+    out[apart] = rows.reshape(-1, width)[np.searchsorted(large, place[apart])]
+    return out
+
+
 def write_level(folder: str, name: str, keys: np.ndarray, counts: np.ndarray, heads: np.ndarray, after: np.ndarray) -> None:
-    """One file: sizes, runs that occur once, other runs and their counts, and what follows runs."""
-    once, more = keys[counts == 1], keys[counts > 1]
-    small = np.concatenate([counts[counts > 1], after.ravel()]).astype(np.uint32)
-    small = np.append(small, np.zeros(len(small) % 2, np.uint32)).view(np.uint64)
-    write_array(folder, name, np.concatenate([np.array([len(once), len(more), len(heads)], np.uint64), once, more, heads, small]))
+    """One file: runs that occur once, other runs with their counts, and runs with what follows them."""
+    more = counts > 1
+    parts = [*packed(keys[~more]), *packed(keys[more]), *short(counts[more, None]), *packed(heads), *short(after)]
+    write_array(folder, name, np.concatenate([[len(p) for p in parts], *parts]).astype(np.uint32))
 
 
-def read_level(folder: str, name: str) -> tuple[np.ndarray, ...]:
-    data = map_array(folder, name, np.uint64)
+def read_level(folder: str, name: str) -> list[np.ndarray]:
+    data = np.asarray(map_array(folder, name, np.uint32))
     if not len(data):
-        data = np.zeros(3, np.uint64)
-    once, more, heads = data[:3].tolist()
-    a, b, c = 3 + once, 3 + once + more, 3 + once + more + heads
-    small = data[c:].view(np.uint32)
-    return data[3:a], data[a:b], small[:more], data[b:c], small[more:more + 4 * heads].reshape(-1, 4)
+        data = np.zeros(12, np.uint32)
+    return np.split(data[12:], np.cumsum(data[:12])[:-1])
 
 
 def places(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,30 +196,19 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 class Words:
     """The numbers and counts of all training words."""
 
-    def __init__(self, folder: str, sizes: list[int]):
-        self.sizes = np.array(sizes, np.int64)
-        self.bases = np.cumsum(self.sizes) - self.sizes
-        self.hashes = [map_array(folder, f"words-{k}", np.uint64) for k in range(len(sizes))]
-        self.counts = [map_array(folder, f"counts-{k}", np.int64) for k in range(len(sizes))]
+    def __init__(self, folder: str, shards: int):
+        self.hashes, self.numbers, self.counts = ([map_array(folder, f"{name}-{k}", kind) for k in range(shards)] for name, kind in (
+            ("words", np.uint64), ("numbers", np.uint32), ("counts", np.int64)))
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Numbers of sorted hashes; -1 for unknown words."""
-        out = np.full(len(hashes), -1, np.int64)
-        bounds = np.searchsorted(range_of(hashes, len(self.sizes)), np.arange(len(self.sizes) + 1))
-        for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-            if b > a and self.sizes[k]:
-                place = np.minimum(np.searchsorted(self.hashes[k], hashes[a:b]), self.sizes[k] - 1)
-                out[a:b] = np.where(self.hashes[k][place] == hashes[a:b], place + self.bases[k], -1)
-        return out
-
-    def take(self, arrays: list[np.ndarray], numbers: np.ndarray) -> np.ndarray:
-        """Values of sorted word numbers, of which each is known."""
-        out = np.zeros(len(numbers), arrays[0].dtype)
-        bounds = np.searchsorted(numbers, np.append(self.bases, self.sizes.sum()))
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and counts of sorted hashes; UNKNOWN and 0 for words that training lacks."""
+        numbers, counts = np.full(len(hashes), UNKNOWN, np.uint32), np.zeros(len(hashes), np.int64)
+        bounds = np.searchsorted(range_of(hashes, len(self.hashes)), np.arange(len(self.hashes) + 1))
         for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
             if b > a:
-                out[a:b] = arrays[k][numbers[a:b] - self.bases[k]]
-        return out
+                hit, place = places(self.hashes[k], hashes[a:b])
+                numbers[a:b][hit], counts[a:b][hit] = self.numbers[k][place], self.counts[k][place]
+        return numbers, counts
 
 
 @dataclass(frozen=True)
@@ -240,10 +269,14 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", order: int = 3)
         for group in sorted_groups(batches, "shard"):
             words, counts = summed(group.column("word").to_numpy().view(np.uint64), group.column("n").to_numpy())
             shard = group.column("shard")[0].as_py()
+            # Frequent words get small numbers in every shard, so that runs of them compress well.
+            numbers = np.zeros(len(words), np.uint32)
+            numbers[np.argsort(-counts, kind="stable")] = np.arange(len(words)) * shards + shard
             write_array(folder, f"words-{shard}", words)
+            write_array(folder, f"numbers-{shard}", numbers)
             write_array(folder, f"counts-{shard}", counts)
             often = np.flatnonzero(counts > counts.sum() * FREQUENT)
-            yield pa.record_batch([pa.array([x]) for x in (shard, len(words), int(counts.sum()), often.tolist(),
+            yield pa.record_batch([pa.array([x]) for x in (shard, len(words), int(counts.sum()), numbers[often].tolist(),
                                                            counts[often].tolist())],
                                   names=["shard", "size", "tokens", "often", "counts"])
 
@@ -252,22 +285,21 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", order: int = 3)
                .mapInArrow(write_words, "shard long, size long, tokens long, often array<long>, counts array<long>"))
     found = {r["shard"]: r for r in written.collect()}
     for k in set(range(shards)) - set(found):
-        write_array(folder, f"words-{k}", np.zeros(0, np.uint64))
-        write_array(folder, f"counts-{k}", np.zeros(0, np.int64))
+        for name in ("words", "numbers", "counts"):
+            write_array(folder, f"{name}-{k}", np.zeros(0, np.uint64))
     sizes = [found[k]["size"] if k in found else 0 for k in range(shards)]
     tokens, vocabulary = sum(r["tokens"] for r in found.values()), sum(sizes)
-    bases = np.cumsum(sizes) - sizes
-    frequent = np.array(sorted(int(bases[k]) + p for k, r in found.items() for p, n in zip(r["often"], r["counts"])
+    frequent = np.array(sorted(number for r in found.values() for number, n in zip(r["often"], r["counts"])
                                if n > tokens * FREQUENT), np.uint32)
     if not tokens:
         return LanguageModel(folder, tuple(sizes), frequent, 0, 1.0, 1, ((0.5, 1.0, 1.5),) * order)
 
     def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, kept, size = Words(folder, sizes), [], 0
+        table, kept, size = Words(folder, shards), [], 0
         for batch in batches:
             for tokens, offsets in text_tokens(batch.column("text")):
                 known, place = np.unique(np.append(tokens, END), return_inverse=True)
-                numbers = table.find(known)[place].astype(np.uint32)
+                numbers = table.find(known)[0][place]
                 kept.append(runs_of(numbers[:-1], offsets, numbers[-1], order))
                 size += len(tokens)
                 if size > TASK_TOKENS:
@@ -321,8 +353,8 @@ class _Scorer:
     """The mapped arrays of a model, for one task."""
 
     def __init__(self, model: LanguageModel):
-        self.model, self.words = model, Words(model.folder, list(model.sizes))
-        self.levels: dict[tuple[int, int], tuple[np.ndarray, ...]] = {}
+        self.model, self.words = model, Words(model.folder, len(model.sizes))
+        self.levels: dict[tuple[int, int], list[np.ndarray]] = {}
 
     def look_up(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The count of each run, and of what follows it: all, and how many counts are 1, 2 and more."""
@@ -337,23 +369,20 @@ class _Scorer:
             part = order[bounds[k]:bounds[k + 1]]
             if (n, k) not in self.levels:
                 self.levels[n, k] = read_level(self.model.folder, f"runs-{n}-{k}")
-            once, more, times, heads, facts = self.levels[n, k]
-            counts[part[places(once, keys[part])[0]]] = 1
-            hit, place = places(more, keys[part])
-            counts[part[hit]] = times[place]
-            hit, place = places(heads, keys[part])
-            after[part[hit]] = facts[place]
+            level, wanted = self.levels[n, k], keys[part]
+            counts[part[packed_places(*level[:2], wanted)[0]]] = 1
+            hit, place = packed_places(*level[2:4], wanted)
+            counts[part[hit]] = short_rows(*level[4:7], place, 1)[:, 0]
+            hit, place = packed_places(*level[7:9], wanted)
+            after[part[hit]] = short_rows(*level[9:], place, 4)
         return counts[where], after[where]
 
     def score(self, tokens: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """For each text: tokens, known tokens, and log10 probabilities by unigrams and by the model."""
         model, words = self.model, self.words
         hashes, place = np.unique(np.append(tokens, END), return_inverse=True)
-        numbers = words.find(hashes)
-        known, counts = numbers >= 0, np.zeros(len(numbers))
-        if known.any():
-            counts[known] = words.take(words.counts, numbers[known])
-        numbers = np.where(known, numbers, UNKNOWN).astype(np.uint32)[place]
+        numbers, counts = words.find(hashes)
+        known, numbers = counts > 0, numbers[place]
         place, end, order = place[:-1], numbers[-1], len(model.discounts)
         runs = runs_of(numbers[:-1], offsets, end, order)
         chance, before = np.full(len(place), model.unseen), None
@@ -382,12 +411,13 @@ def score_texts(docs: DataFrame, model: LanguageModel, text_col: str = "text") -
     unigrams and by the model; ``10 ** (-score / n_tokens)`` is the perplexity.
     Null texts count as empty: an end alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain values, which any worker can load.
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(getattr(model, f.name) for f in fields(model)))
 
     def compute(columns: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
-        scorer = _Scorer(shared.value)
+        scorer = _Scorer(LanguageModel(*shared.value))
         for column in columns:
-            parts = [scorer.score(*block) for block in text_tokens(column)]
+            parts = [scorer.score(*block) for block in text_tokens(column, SCORED_BYTES)]
             yield [pa.array(np.concatenate(x)) for x in zip(*parts)] if parts else [pa.array([], t) for t in kinds]
 
     kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]

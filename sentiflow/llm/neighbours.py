@@ -12,7 +12,8 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Rows are dealt out by ranges of the id, each with a copy of the row that
     follows the range, so no task holds more than its range. Ids are numbers;
-    null ids come first, and rows with equal ids are ordered by their text.
+    null ids come first, and rows with equal ids are ordered by their text. A
+    column named ``into`` is replaced, and an empty table stays empty.
     """
     spark = docs.sparkSession
     number = F.coalesce(F.col(id_col).cast("double"), F.lit(float("-inf")))
@@ -34,6 +35,6 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 F.struct(F.lit(False).alias("guest"), F.col("__range").alias("range")),
                 F.when(F.col("__before").isNotNull(),
                        F.struct(F.lit(True).alias("guest"), F.col("__before").alias("range"))))))))
-    following = F.lead(text_col).over(Window.partitionBy("__to.range").orderBy("__to.guest", "__number", text_col))
+    following = F.lead(text_col).over(Window.partitionBy("__to.range").orderBy("__to.guest", F.asc_nulls_first(id_col), text_col))
     return (rows.withColumn(into, following).where("not __to.guest")
             .drop("__number", "__range", "__first", "__before", "__to"))

@@ -133,13 +133,17 @@ def _features(x: Column) -> dict[str, Column]:
     }
 
 
+#: Shares of a labeler's answers on private spans, and on public ones.
+Rates = tuple[dict[int, float], dict[int, float]]
+
+
 @dataclass(frozen=True)
 class SpanClassifier:
     """Decides which candidates are private; ``reliability`` is what the labelers were found to be worth."""
 
     bias: float = -1.0
     weights: dict[str, float] = field(default_factory=dict)
-    reliability: dict[str, tuple[float, float]] = field(default_factory=dict)
+    reliability: dict[str, Rates] = field(default_factory=dict)
 
     def accepts(self, x: Column) -> Column:
         total = F.lit(self.bias)
@@ -148,37 +152,35 @@ class SpanClassifier:
         return (total >= 0) | x["value"].rlike(ISSUED)
 
 
-def estimate_reliability(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100
-                         ) -> tuple[float, list[tuple[float, float]]]:
-    """Share of private spans and, for each labeler, how often it votes 1 on private and on public ones.
+def estimate_reliability(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100) -> tuple[float, list[Rates]]:
+    """Share of private spans and, for each labeler, how often it gives each answer on private and on public ones.
 
-    ``patterns`` has the combinations of votes with their counts. Labelers are
-    taken to err independently. The start, four fifths right, decides which of
-    the two classes is the private one; one vote of that kind is added to all
-    counts, so that no estimate becomes certain.
+    ``patterns`` has the combinations of votes with their counts. Having no
+    opinion is an answer too: a labeler that only ever votes for private says
+    something by voting, and a little by not voting. Labelers are taken to err
+    independently. The start, four fifths of the votes right, decides which of
+    the two classes is the private one; one answer of each kind is added to
+    all counts, so that no estimate becomes certain.
     """
-    prior, rates = 0.5, [(0.8, 0.2)] * (len(patterns[0][0]) if patterns else 0)
+    labelers = range(len(patterns[0][0]) if patterns else 0)
+    prior, rates = 0.5, [({1: 0.8, 0: 0.2, -1: 0.5}, {1: 0.2, 0: 0.8, -1: 0.5}) for _ in labelers]
     for _ in range(rounds):
-        mass, ones, seen = [1.0, 1.0], [[0.8, 0.2] for _ in rates], [[1.0, 1.0] for _ in rates]
+        mass, seen = [1.0, 1.0], [({1: 1.0, 0: 1.0, -1: 1.0}, {1: 1.0, 0: 1.0, -1: 1.0}) for _ in labelers]
         for votes, count in patterns:
             odds = math.log(prior / (1 - prior)) + sum(log_odds(v, r) for v, r in zip(votes, rates))
             private = 1 / (1 + math.exp(-odds))
             for side, share in enumerate((private, 1 - private)):
                 mass[side] += share * count
                 for k, v in enumerate(votes):
-                    seen[k][side] += share * count * (v >= 0)
-                    ones[k][side] += share * count * (v == 1)
+                    seen[k][side][v] += share * count
         prior = mass[0] / sum(mass)
-        rates = [(o[0] / s[0], o[1] / s[1]) for o, s in zip(ones, seen)]
-        rates = [tuple(min(0.99, max(0.01, x)) for x in r) for r in rates]
+        rates = [tuple({v: n / sum(side.values()) for v, n in side.items()} for side in labeler) for labeler in seen]
     return prior, rates
 
 
-def log_odds(vote: int, rates: tuple[float, float]) -> float:
-    """What a vote adds to the log odds that a span is private."""
-    if vote < 0:
-        return 0.0
-    return math.log(rates[0] / rates[1]) if vote else math.log((1 - rates[0]) / (1 - rates[1]))
+def log_odds(vote: int, rates: Rates) -> float:
+    """What an answer adds to the log odds that a span is private."""
+    return math.log(rates[0][vote] / rates[1][vote])
 
 
 def fit_spans(docs: DataFrame, text_col: str = "text") -> SpanClassifier:
@@ -197,7 +199,7 @@ def fit_spans(docs: DataFrame, text_col: str = "text") -> SpanClassifier:
     odds = F.lit(math.log(prior / (1 - prior)))
     for name, rate in zip(votes, rates):
         vote = F.col(f"v_{name}")
-        odds = odds + F.when(vote == 1, log_odds(1, rate)).when(vote == 0, log_odds(0, rate)).otherwise(0.0)
+        odds = odds + F.when(vote == 1, log_odds(1, rate)).when(vote == 0, log_odds(0, rate)).otherwise(log_odds(-1, rate))
     private = 1 / (1 + F.exp(-odds))
     rows = (summary.withColumn("private", private)
             .withColumn("side", F.explode(F.array(F.lit(1.0), F.lit(0.0))))
@@ -212,6 +214,8 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier, text_col: st
                        into: str = "spans") -> DataFrame:
     """Add the spans of personal data, as (start, end, kind) in characters; all columns and rows stay.
 
+    A column named ``into`` is replaced.
+
     Spans are sorted by start, then in the order of the kinds. Spans of exact
     forms may overlap one another; others don't. Null texts count as empty and
     have none.

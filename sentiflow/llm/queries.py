@@ -14,7 +14,7 @@ from sentiflow.llm.language_model import fit_language_model, score_texts
 from sentiflow.llm.near_duplicates import near_duplicates
 from sentiflow.llm.neighbours import with_next_text
 from sentiflow.llm.packing import pack_documents
-from sentiflow.llm.personal_data import PATTERNS, find_personal_data, fit_spans
+from sentiflow.llm.personal_data import OTHER, PATTERNS, find_personal_data, fit_spans
 from sentiflow.llm.quality import add_statistics, fit_quality, score_quality
 from sentiflow.llm.resampling import draw_by_weight, weigh_by_target
 from sentiflow.llm.tables import stored
@@ -68,7 +68,7 @@ def find_document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame
 
     return found.select("doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in PATTERNS],
                         F.sha2(listed(of(*PATTERNS)), 256).alias("base_sha256"),
-                        listed(F.col("spans")).alias("spans"))
+                        listed(F.col("spans")).alias("spans"), F.size(of(OTHER)).cast("long").alias("n_identifier"))
 
 
 def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,8 +112,8 @@ def draw_by_weight(weighted: DataFrame, percent: int, id_col: str = "doc_id", le
     be repeated. Rows without an id share one noise. Equal scores are ordered
     by id. Columns of the same names are replaced.
 
-    Rows are stored once in ranges of the order, with all their columns: leave
-    texts out before.
+    Rows are stored in ranges of the order, with all their columns: leave texts
+    out before.
     """
     spark = weighted.sparkSession
     digits = F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(id_col).cast("string"), F.lit(""))), 256), 1, 8)
@@ -122,8 +122,10 @@ def draw_by_weight(weighted: DataFrame, percent: int, id_col: str = "doc_id", le
     columns = [c for c in weighted.columns if c not in ("score", "rank")]
     able = F.col("n_words") >= least_words
     order = [F.desc("__able"), F.desc("score"), F.asc_nulls_last(id_col)]
-    ranged = stored(weighted.select(*[F.col(f"`{c}`") for c in columns], (F.col("weight") + noise).alias("score"), able.alias("__able"))
-                    .repartitionByRange(*order).withColumn("__range", F.spark_partition_id()), "ranked")
+    # Ranges are found by reading the rows twice, which must not weigh them twice.
+    scored = stored(weighted.select(*[F.col(f"`{c}`") for c in columns], (F.col("weight") + noise).alias("score"),
+                                    able.alias("__able")), "scored")
+    ranged = stored(scored.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()), "ranked")
     # One row for each range.
     sizes = ranged.groupBy("__range").agg(F.count("*").alias("n"), F.count_if("__able").alias("able")).orderBy("__range").collect()
     drawn = percent * sum(r.able for r in sizes) // 100

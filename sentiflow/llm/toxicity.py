@@ -5,8 +5,9 @@ inflected forms share what they have in common. Beside a weight for every
 term, the model learns a short vector for each, whose products weigh pairs of
 terms: an insult together with a group's name says more than the two alone.
 
-The model is fitted with numpy on a sample of labelled documents whose size is
-a parameter. Scoring is a pass over the whole table without a shuffle.
+The model is fitted with numpy in one task, on a sample of labelled documents
+whose size is a parameter; the driver only gets the weights. Scoring is a pass
+over the whole table without a shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sentiflow.llm.tables import append_columns
 from sentiflow.llm.words import ALPHANUMERIC, text_blocks, word_hashes
@@ -173,15 +175,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                                        pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(slots))],
                                       names=["id", "label", "terms"])
 
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = pa.Table.from_batches(batches, arrow).sort_by("id")
+        known = found.column("label").to_numpy()
+        if len(set(known.tolist())) == 2:
+            listed = found.column("terms").combine_chunks()
+            offsets, values = listed.offsets.to_numpy(), listed.values.to_numpy()
+            model = fit([values[a:b] for a, b in zip(offsets[:-1], offsets[1:])], known)
+            yield pa.record_batch([pa.array([model.bias]), pa.array([model.weights.tobytes()]), pa.array([model.vectors.tobytes()])],
+                                  names=["bias", "weights", "vectors"])
+
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
     schema = T.StructType([rows.schema["id"], rows.schema["label"], T.StructField("terms", T.ArrayType(T.IntegerType()))])
-    found = rows.select("id", "label", "text").mapInArrow(terms, schema).toArrow().sort_by("id")
-    known = found.column("label").to_numpy()
-    if len(set(known.tolist())) < 2:
-        return None
-    listed = found.column("terms").combine_chunks()
-    offsets, values = listed.offsets.to_numpy(), listed.values.to_numpy()
-    return fit([values[a:b] for a, b in zip(offsets[:-1], offsets[1:])], known)
+    arrow = to_arrow_schema(schema)
+    found = rows.select("id", "label", "text").mapInArrow(terms, schema)
+    model = found.repartition(1).mapInArrow(learn, "bias double, weights binary, vectors binary").first()
+    return model and FactorizationMachine(model.bias, np.frombuffer(model.weights, np.float32),
+                                          np.frombuffer(model.vectors, np.float32).reshape(SLOTS, FACTORS))
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine | None, text_col: str = "text",
@@ -193,11 +203,13 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine | None, text_col
     """
     if model is None:
         return docs.withColumn(into, F.lit(0.0))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain arrays, which any worker can load.
+    shared = docs.sparkSession.sparkContext.broadcast((model.bias, model.weights, model.vectors))
 
     def compute(columns: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
+        model = FactorizationMachine(*shared.value)
         for column in columns:
-            scores = [shared.value.score(*block) for block in text_terms(column)]
+            scores = [model.score(*block) for block in text_terms(column)]
             yield [pa.array(np.concatenate(scores) if scores else np.zeros(0), pa.float64())]
 
     return append_columns(docs, text_col, [T.StructField(into, T.DoubleType())], compute)
