@@ -31,8 +31,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in which no benchmark item occurs, nor ten consecutive words of one."""
-    found = benchmark_matches(docs, load_table(spark, data_dir, "benchmark"), window=10)
-    return found.where("n_hit = 0").select(*docs.columns)
+    # Kept whole, so that no column of the documents is mistaken for one that is added.
+    rows = docs.select("text", F.struct("*").alias("__document"))
+    found = benchmark_matches(rows, load_table(spark, data_dir, "benchmark"), window=10)
+    return found.where("n_hit = 0").select("__document.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
