@@ -3,20 +3,21 @@
 Per-row work (tokenizing, counting a row's own terms, padding) stays inside
 the row as native array expressions. Arrays are exploded with the outer
 generators followed by a null filter: a plain generator makes the optimizer
-add a non-empty check that repeats the whole array expression. Dictionary lookups are broadcast joins
-against model-sized tables (at most ``max_features`` or ``num_words``
-rows), followed by one aggregation per row key; partial aggregation folds a
-row's tokens together before the shuffle because they are produced in the
-same task.
+add a non-empty check that repeats the whole array expression. Dictionaries
+(at most ``max_features`` or ``num_words`` entries) are looked up inside the
+row as well, in Arrow batches, so no row is taken apart and put together again.
 """
 
 from __future__ import annotations
 
 import string
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sentiflow.functions.lookup import list_parts, positions
 from sentiflow.functions.text import WORD, extract_all
 
 # Characters the sequence tokenizer turns into spaces: tab, line breaks and
@@ -25,11 +26,6 @@ SEQUENCE_FILTERS = "\t\n\r" + string.punctuation.replace("'", "")
 OOV_INDEX = 1
 
 
-def with_row_key(df: DataFrame, key: str = "_row") -> DataFrame:
-    """A unique key per row, stable for a given input split."""
-    return df.withColumn(key, F.monotonically_increasing_id())
-
-
 def ngram_tokens(text, stop_words: list[str]) -> Column:
     """Lower-cased runs of two or more word characters, stop words removed.
 
@@ -82,15 +78,12 @@ def fit_vocabulary(df: DataFrame, terms_col: str = "terms", max_features: int =
     """The ``max_features`` most frequent terms with document frequencies.
 
     Columns: term, n (occurrences), df (rows containing it), rank (1 for
-    the most frequent; ties broken by term). One aggregation counts both
-    occurrences and documents.
+    the most frequent; ties broken by term). Each row sends a term once, with
+    its count.
     """
-    t = F.col(terms_col)
-    marks = F.concat(F.transform(t, lambda x: F.struct(x.alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))),
-                     F.transform(F.array_distinct(t),
-                                 lambda x: F.struct(x.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc"))))
-    stats = (df.select(F.inline_outer(marks)).where(F.col("term").isNotNull())
-             .groupBy("term").agg(F.sum("occ").cast("long").alias("n"), F.sum("doc").cast("long").alias("df")))
+    counted = add_term_counts(df.select(terms_col), terms_col)
+    stats = (counted.select(F.inline_outer("term_counts")).where(F.col("term").isNotNull())
+             .groupBy("term").agg(F.sum("count").cast("long").alias("n"), F.count(F.lit(1)).alias("df")))
     top = stats.orderBy(F.desc("n"), F.asc("term")).limit(max_features)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("term"))).cast("int"))
 
@@ -108,18 +101,32 @@ def tfidf(df: DataFrame, vocab_idf: DataFrame, terms_col: str = "terms", keep: l
     Rows without a vocabulary term give no output. ``vocab_idf`` holds
     (term, idf) and is bounded by the vocabulary size.
     """
-    keep = list(keep)
-    keyed = add_term_counts(with_row_key(df.select(*keep, terms_col)), terms_col)
-    exploded = (keyed.select("_row", *keep, F.inline_outer("term_counts"))
-                .where(F.col("term").isNotNull())
-                .join(F.broadcast(vocab_idf.select("term", "idf")), "term")
-                .withColumn("x", F.col("count") * F.col("idf")))
-    per_row = exploded.groupBy("_row").agg(
-        *[F.first(k).alias(k) for k in keep],
-        F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("_norm"),
-        F.collect_list(F.struct("term", "x")).alias("_tx"))
-    return (per_row.select(*keep, "_norm", F.inline("_tx"))
-            .select(*keep, "term", (F.col("x") / F.col("_norm")).alias("weight")))
+    # The vocabulary, bounded by its number of terms.
+    found = vocab_idf.select("term", "idf").collect()
+    vocabulary, idf = [r.term for r in found], np.array([r.idf for r in found], float)
+
+    @F.arrow_udf("array<struct<term: string, weight: double>>")
+    def weigh(terms: pa.Array) -> pa.Array:
+        row, term, weight, bounds = term_weights(terms, vocabulary, idf)
+        names = pa.array(vocabulary, pa.string()).take(pa.array(term))
+        listed = pa.StructArray.from_arrays([names, pa.array(weight)], names=["term", "weight"])
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), listed)
+
+    return df.withColumn("_weights", weigh(terms_col)).select(*keep, F.inline("_weights"))
+
+
+def term_weights(terms: pa.Array, vocabulary: list[str], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each list's distinct vocabulary terms: number of the list, of the term, and its weight; and the lists' bounds.
+
+    Weights are counts times ``idf``, scaled to unit length for each list.
+    """
+    bounds, values = list_parts(terms)
+    place, row = positions(values, vocabulary), np.repeat(np.arange(len(terms)), np.diff(bounds))
+    known, count = np.unique((row * len(vocabulary) + place)[place >= 0], return_counts=True)
+    row, term = np.divmod(known, max(1, len(vocabulary)))
+    x = count * idf[term]
+    norm = np.sqrt(np.bincount(row, x * x, len(terms)))
+    return row, term, x / norm[row], np.searchsorted(row, np.arange(len(terms) + 1))
 
 
 def sequence_tokens(text) -> Column:
@@ -183,17 +190,18 @@ def encode_sequences(df: DataFrame, word_index: DataFrame, text_col: str = "clea
     """Word ids in text order; unknown words and ids of ``num_words`` or more become 1.
 
     The lookup table holds the ``num_words - 2`` most frequent words, a
-    bound independent of the corpus size, and is broadcast.
+    bound independent of the corpus size, and travels with the function.
     """
-    keep = list(keep)
-    lookup = word_index.where((F.col("idx") < num_words) & (F.col("idx") > OOV_INDEX)).select("word", "idx")
-    keyed = with_row_key(df.select(*keep, *([] if text_col in keep else [text_col])))
-    tokens = keyed.select("_row", *keep, F.posexplode_outer(sequence_tokens(F.col(text_col))).alias("pos", "word"))
-    looked = tokens.join(F.broadcast(lookup), "word", "left")
-    entry = F.when(F.col("pos").isNotNull(), F.struct("pos", F.coalesce("idx", F.lit(OOV_INDEX)).alias("idx")))
-    grouped = looked.groupBy("_row").agg(*[F.first(k).alias(k) for k in keep],
-                                         F.array_sort(F.collect_list(entry)).alias("_seq"))
-    return grouped.select(*keep, F.transform("_seq", lambda e: e["idx"]).cast("array<int>").alias(out_col))
+    lookup = word_index.where((F.col("idx") < num_words) & (F.col("idx") > OOV_INDEX)).select("word", "idx").collect()
+    words, ids = [r.word for r in lookup], np.array([*(r.idx for r in lookup), OOV_INDEX], np.int32)
+
+    @F.arrow_udf("array<int>")
+    def encode(tokens: pa.Array) -> pa.Array:
+        bounds, values = list_parts(tokens)
+        # An unknown word's place is -1, where the last id is.
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids[positions(values, words)]))
+
+    return df.select(*keep, encode(sequence_tokens(F.col(text_col))).alias(out_col))
 
 
 def pad_sequences(ids, length: int = 60) -> Column:

@@ -20,11 +20,13 @@ import json
 import math
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.operators.features import (add_ngram_terms, add_term_counts, fit_vocabulary, smoothed_idf,
-                                          tfidf, with_row_key)
+from sentiflow.functions.lookup import list_column, row_sums
+from sentiflow.operators.features import add_ngram_terms, fit_vocabulary, smoothed_idf, term_weights, tfidf
 
 CLASSES = [0, 1, 2]
 
@@ -110,35 +112,23 @@ def predict_naive_bayes(df: DataFrame, model: NaiveBayesModel, text_col: str = "
                         keep: list[str] | tuple = ("comment_id",)) -> DataFrame:
     """Add class probabilities ``probs`` (order 0, 1, 2) and the argmax ``pred``.
 
-    A row without a vocabulary term receives the priors. The model table is
-    broadcast; each row's term weights are summed in one aggregation per row
-    key, into which the row's own columns ride along.
+    A row without a vocabulary term receives the priors. The model travels with
+    the function, so each row is scored where it is.
     """
+    log_theta = np.array([model.log_theta[c] for c in model.classes]).reshape(len(model.classes), -1).T
+    prior = np.array([model.log_prior[c] for c in model.classes])
+    terms, idf, classes = model.terms, np.array(model.idf, float), [CLASSES.index(c) for c in model.classes]
+
+    @F.arrow_udf("array<double>")
+    def score(listed: pa.Array) -> pa.Array:
+        row, term, weight, bounds = term_weights(listed, terms, idf)
+        sums = prior + row_sums(weight[:, None] * log_theta[term], bounds)
+        chance = np.exp(sums - sums.max(axis=1, keepdims=True))
+        out = np.zeros((len(listed), len(CLASSES)))
+        out[:, classes] = chance / chance.sum(axis=1, keepdims=True)
+        return list_column(out)
+
     keep = list(keep)
-    spark = df.sparkSession
-    table = model.scoring_table(spark)
-    terms = add_ngram_terms(df.select(*keep, *([] if text_col in keep else [text_col])), text_col,
-                            model.stop_words)
-    keyed = add_term_counts(with_row_key(terms), "terms")
-    exploded = (keyed.select("_row", *keep, F.inline_outer("term_counts"))
-                .join(F.broadcast(table), "term", "left")
-                .withColumn("x", F.col("count") * F.col("idf")))
-    sums = [F.coalesce(F.sum(F.col("x") * F.col(f"lp_{c}")), F.lit(0.0)).alias(f"_s{c}") for c in CLASSES]
-    per_row = exploded.groupBy("_row").agg(*[F.first(k).alias(k) for k in keep],
-                                          F.coalesce(F.sum(F.col("x") * F.col("x")), F.lit(0.0)).alias("_ss"),
-                                          *sums)
-    norm = F.sqrt("_ss")
-    scores = []
-    for c in CLASSES:
-        if c in model.classes:
-            lin = F.when(F.col("_ss") > 0, F.col(f"_s{c}") / norm).otherwise(F.lit(0.0))
-            scores.append(F.lit(model.log_prior[c]) + lin)
-        else:
-            scores.append(None)
-    present = [s for s in scores if s is not None]
-    top = F.greatest(*present) if len(present) > 1 else present[0]
-    exps = [F.exp(s - top) if s is not None else F.lit(0.0) for s in scores]
-    total = sum(exps[1:], exps[0])
-    probs = F.array(*[e / total for e in exps])
-    out = per_row.select(*keep, probs.alias("probs"))
-    return out.withColumn("pred", (F.array_position("probs", F.array_max("probs")) - 1).cast("int"))
+    found = add_ngram_terms(df.select(*keep, *([] if text_col in keep else [text_col])), text_col, model.stop_words)
+    return (found.select(*keep, score("terms").alias("probs"))
+            .withColumn("pred", (F.array_position("probs", F.array_max("probs")) - 1).cast("int")))

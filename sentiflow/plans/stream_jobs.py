@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.operators.lexicon import Lexicon
+from sentiflow.functions.text import clean_corpus_text
+from sentiflow.operators.lexicon import Lexicon, label_by_lexicon
 from sentiflow.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from sentiflow.plans.train import labelled_rows
 from sentiflow.schemas import COMMENT_FIELDS
 from sentiflow.session import fresh_dir, load_table
 from sentiflow.sources.files import parse_json_lines
-from sentiflow.sources.index import IndexSink, read_index
+from sentiflow.sources.index import IndexSink, read_index, read_latest, write_batch
 from sentiflow.sources.messages import Topic, decode_messages as decode, read_message_stream
 from sentiflow.streaming.classifier import start_classifier_stream
 from sentiflow.streaming.dashboard import current_panels, start_dashboard_stream
@@ -123,6 +124,27 @@ def stream_score_with_trained_classifier(spark: SparkSession, data_dir: str) ->
     return read_index(spark, index).drop("batch_id")
 
 
+def build_dashboard_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One index of archived and streamed comments, labelled alike, with the community of each one's post.
+
+    A streamed comment replaces its archived rows; of those alone, the one with
+    the highest score stays. Documents are written under their comment's id,
+    so building the index again replaces them.
+    """
+    fields = ["comment_score", "comment_body", "created_utc", "post_id"]
+    both = [df.select("comment_id", F.struct(F.lit(streamed).alias("streamed"), *fields).alias("_row"))
+            for df, streamed in ((load_table(spark, data_dir, "raw_comments"), False), (upsert_comment_index(spark, data_dir), True))]
+    taken = both[0].unionByName(both[1]).groupBy("comment_id").agg(F.max("_row").alias("_row")).select("comment_id", "_row.*")
+    communities = load_table(spark, data_dir, "threads").select(F.col("id").alias("post_id"), "community")
+    cleaned = taken.join(communities, "post_id", "left").withColumn("_text", clean_corpus_text(F.col("comment_body")))
+    documents = label_by_lexicon(cleaned, _lexicon(spark, data_dir), "_text").select(
+        "comment_id", "post_id", "community", "comment_body", "comment_score", "created_utc", "sentiment",
+        F.when(F.col("streamed"), "stream").otherwise("archive").alias("source"))
+    index = IndexSink("dashboard-comments", path=fresh_dir(spark, "dashboard-index"))
+    write_batch(documents, 0, index, "comment_id")
+    return read_latest(spark, index, ["comment_id"]).select(*documents.columns)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) for
 # the jobs above whose result SQL can state.
 def _field_sql(obj: str, name: str, kind: str) -> str:
@@ -193,6 +215,25 @@ SELECT make_timestamp(CAST(floor(created_utc / 3600) AS BIGINT) * 3600000000) AS
        count(*) FILTER (sentiment = 'POSITIVE') AS positive
 FROM ({UPSERT_COMMENT_INDEX_SQL}) WHERE created_utc IS NOT NULL GROUP BY 1"""
 
+def _dashboard_index_sql() -> str:
+    from sentiflow.plans.comment_jobs import CORPUS_CLEAN_EXPR_SQL, LABEL_EXPR_SQL, LEXICON_SCORES_SQL
+
+    return f"""
+WITH streamed AS ({UPSERT_COMMENT_INDEX_SQL}),
+archived AS (SELECT * FROM raw_comments WHERE comment_id NOT IN (SELECT comment_id FROM streamed)
+             QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY comment_score DESC NULLS LAST,
+                 comment_body DESC NULLS LAST, created_utc DESC NULLS LAST, post_id DESC) = 1),
+taken AS (SELECT comment_id, post_id, comment_body, comment_score, created_utc, 'stream' AS source FROM streamed
+          UNION ALL SELECT comment_id, post_id, comment_body, comment_score, created_utc, 'archive' FROM archived),
+numbered AS (SELECT row_number() OVER () AS rid, * FROM taken),
+rows AS (SELECT rid, {CORPUS_CLEAN_EXPR_SQL.replace("{x}", "comment_body")} AS text FROM numbered),
+{LEXICON_SCORES_SQL}
+SELECT n.comment_id, post_id, t.community, comment_body, comment_score, created_utc, {LABEL_EXPR_SQL} AS sentiment, source
+FROM numbered n LEFT JOIN scores USING (rid) LEFT JOIN threads t ON t.id = n.post_id"""
+
+
+BUILD_DASHBOARD_INDEX_SQL = _dashboard_index_sql()
+
 STREAM_TAPS_SQL = f"""
 WITH {_scored_sql()}
 SELECT 'raw' AS tap, "partition", "offset", decode(value) AS value_text, NULL AS post_id, NULL AS post_title,
@@ -209,6 +250,7 @@ SQL_BY_JOB = {
     "stream_score_comments": STREAM_SCORE_COMMENTS_SQL,
     "upsert_comment_index": UPSERT_COMMENT_INDEX_SQL,
     "stream_taps": STREAM_TAPS_SQL,
+    "build_dashboard_index": BUILD_DASHBOARD_INDEX_SQL,
 }
 
 

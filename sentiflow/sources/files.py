@@ -63,7 +63,7 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType = COMMENT, line_col:
     """
     good, fields = json_object_fields("_json", schema)
     others = [c for c in lines.columns if c != line_col]
-    return parse_json(lines, F.col(line_col)).select(
+    return parse_json(lines, F.col(line_col), names=schema.names).select(
         *others,
         F.when(good, F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
         F.when(good, F.lit(None).cast("string")).otherwise(F.col(line_col)).alias("line"),

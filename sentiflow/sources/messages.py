@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.schemas import COMMENT, COMMENT_FIELDS, MESSAGE
+from sentiflow.schemas import COMMENT, COMMENT_FIELDS, MESSAGE, RAW_COMMENT
 from sentiflow.session import path_exists
 
 
@@ -83,19 +83,33 @@ def _append_to_folder(msgs: DataFrame, topic: Topic) -> None:
      .write.mode("append").parquet(topic.path))
 
 
-def parse_json(df: DataFrame, text, into: str = "_json") -> DataFrame:
+#: What JSON is, without the liberties that the reader takes by default.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_json(df: DataFrame, text, into: str = "_json", names: list[str] | None = None) -> DataFrame:
     """Add a variant column with the JSON value that ``text`` is, or null.
 
     The text must be one complete value: the parser itself stops after the
     first one, so the value is parsed inside an array that closes with a
     checksum of the text, which nothing in the text can stand in for. Bound
     to a column, it is parsed once however many fields are read from it.
+
+    The variant parser refuses objects that repeat a key, unless a setting of
+    the session allows them. Those are read field by field instead, the last
+    value of a key winning, and keep only the fields in ``names`` (by default,
+    those of a comment).
     """
-    mark = F.xxhash64(text)
-    listed = df.withColumn("_listed", F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"),
-                                                                F.lit("]"))))
-    whole = F.try_variant_get("_listed", "$[1]", "bigint") == mark
-    return (listed.withColumn(into, F.when(whole, F.variant_get("_listed", "$[0]", "variant"))).drop("_listed"))
+    mark = F.xxhash64(text).cast("string")
+    closed = F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]"))
+    listed = df.withColumn("_listed", F.try_parse_json(closed))
+    whole = F.try_variant_get("_listed", "$[1]", "string") == mark
+    parts = F.from_json(closed, "array<string>", STRICT_JSON)
+    fields = ", ".join(f"`{n}` variant" for n in names or RAW_COMMENT.names)
+    is_object = F.ltrim(F.translate(text, "\t\n\r", "   ")).startswith("{")
+    repeated = F.when(is_object, F.to_variant_object(F.from_json(text, fields, STRICT_JSON))).otherwise(F.parse_json(F.lit("[]")))
+    return (listed.withColumn(into, F.when(whole, F.variant_get("_listed", "$[0]", "variant"))
+                              .when((F.size(parts) == 2) & (F.get(parts, 1) == mark), repeated)).drop("_listed"))
 
 
 def json_object_fields(variant, schema=COMMENT) -> tuple:
@@ -135,7 +149,7 @@ def decode_messages(messages: DataFrame, schema=COMMENT, keep: list[str] | tuple
     on its own; extra fields are ignored.
     """
     _, fields = json_object_fields("_json", schema)
-    return parse_json(messages, F.col("value").cast("string")).select(*keep, *fields)
+    return parse_json(messages, F.col("value").cast("string"), names=schema.names).select(*keep, *fields)
 
 
 def read_message_stream(spark: SparkSession, topic: Topic, starting: str = "earliest",

@@ -36,6 +36,25 @@ def test_read_missing_csv_fails(spark):
         IO.read_csv(spark, f"{fresh_dir(spark, 'missing')}/nothing.csv", RAW_COMMENT).collect()
 
 
+def test_json_objects_that_repeat_a_key(spark):
+    """Made-up lines. The last value wins, whatever the session allows; broken lines stay rejected."""
+    lines = {'{"comment_id":"a","comment_id":"b","comment_score":5}': ("b", 5), '{"x":{"y":1,"y":2},"comment_id":"c"}': ("c", None),
+             '{"comment_id":"a","comment_id":null,"comment_score":"5"}': (None, None), '{"comment_id":"a","comment_id":"b"} x': None,
+             '{"comment_id":"a","comment_id":"b"': None, '{"x":1,"x":2},{"x":1}': None, '[{"x":1,"x":2}]': None,
+             "{\"comment_id\":\"a\",\"comment_id\":'b'}": None}
+    table = spark.createDataFrame([(x,) for x in lines], "line string")
+    for allowed in ("false", "true"):
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", allowed)
+        try:
+            rows = parse_json_lines(table.withColumns({"partition": F.lit(0), "offset": F.monotonically_increasing_id()})).collect()
+            sent = bulk_load(table, "comments", lambda part, number, actions: len(actions), line_col="line").first()
+        finally:
+            spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+        good = [(r.comment_id, r.comment_score) for r in sorted(rows, key=lambda r: r.offset) if r.status == "ok"]
+        assert good == [v for v in lines.values() if v] and sum(r.status == "rejected" for r in rows) == 5
+        assert (sent.documents, sent.skipped) == (4, 4)
+
+
 def test_json_lines_rejects(spark):
     # Made-up lines: one good object, non-JSON, blank, truncated, wrong types.
     lines = spark.createDataFrame([('{"comment_id": "a", "comment_score": 3, "created_utc": 5}',), ("not json",),
