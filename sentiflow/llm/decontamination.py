@@ -23,6 +23,8 @@ from sentiflow.llm.words import ALPHANUMERIC, text_blocks, word_hashes
 
 #: Benchmark words that tasks hold at once; a larger benchmark takes more parts.
 PART_WORDS = 1_000_000
+#: Suffixes of training texts that are sorted at once, and matches that are looked at together.
+SHARD = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,8 @@ class BenchmarkSuffixes:
     item: np.ndarray  # number of the suffix's item
     at: np.ndarray  # its place in the item
     length: np.ndarray  # words of its window
+    before: np.ndarray  # the item's word before the window, -1 for none
+    after: np.ndarray  # the item's word after the window, -1 for none
 
 
 def _keys(words: np.ndarray) -> np.ndarray:
@@ -59,8 +63,29 @@ def benchmark_suffixes(texts: pa.Array, window: int) -> BenchmarkSuffixes:
     start = np.flatnonzero(at + length <= sizes[item])
     rows = numbers[start[:, None] + np.arange(window)]
     beyond = np.arange(window) >= length[start][:, None]
+    end = start + length[start]
     return BenchmarkSuffixes(window, vocabulary, _keys(np.where(beyond, 0, rows)),
-                             _keys(np.where(beyond, 0xFFFFFFFF, rows)), item[start], at[start], length[start])
+                             _keys(np.where(beyond, 0xFFFFFFFF, rows)), item[start], at[start], length[start],
+                             np.where(at[start] > 0, numbers[start - 1], -1),
+                             np.where(at[start] + length[start] < sizes[item[start]], numbers[end], -1))
+
+
+def _windows(keys: np.ndarray, suffixes: np.ndarray, tests: BenchmarkSuffixes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of matching suffixes, of the text and of the benchmark, so many at a time."""
+    order = np.argsort(keys, kind="stable")
+    suffixes, keys = suffixes[order], keys[order]
+    low, high = np.searchsorted(keys, tests.low, "left"), np.searchsorted(keys, tests.high, "right")
+    hit = np.flatnonzero(high > low)
+    low, count = low[hit], (high - low)[hit]
+    total = np.cumsum(count)
+    a = 0
+    while a < len(hit):
+        b = int(np.searchsorted(total, total[a] - count[a] + SHARD, "right"))
+        b = max(b, a + 1)
+        n = count[a:b]
+        place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low[a:b], n)
+        yield suffixes[place], np.repeat(hit[a:b], n)
+        a = b
 
 
 def verbatim_matches(words: np.ndarray, offsets: np.ndarray, tests: BenchmarkSuffixes) -> np.ndarray:
@@ -77,26 +102,22 @@ def verbatim_matches(words: np.ndarray, offsets: np.ndarray, tests: BenchmarkSuf
     suffixes = np.flatnonzero(stop - np.arange(len(numbers)) >= tests.length.min())
     if not len(suffixes):
         return none
-    places = suffixes[:, None] + np.arange(tests.window)
-    keys = _keys(np.where(places < stop[suffixes][:, None], numbers[np.minimum(places, len(numbers) - 1)], 0))
-    order = np.argsort(keys, kind="stable")
-    suffixes, keys = suffixes[order], keys[order]
-    low, high = np.searchsorted(keys, tests.low, "left"), np.searchsorted(keys, tests.high, "right")
-    found = np.repeat(np.arange(len(low)), high - low)
-    if not len(found):
-        return none
-    start = suffixes[np.arange(len(found)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[found]]
-    item, at, length = tests.item[found], tests.at[found], tests.length[found]
-    # Windows that follow one another in text and item are one match.
-    order = np.lexsort([at, start - at, item, text[start]])
-    start, item, at, length = start[order], item[order], at[order], length[order]
-    follows = np.zeros(len(start), bool)
-    follows[1:] = ((np.diff(start) == 1) & (np.diff(at) == 1) & (np.diff(item) == 0)
-                   & (np.diff(text[start]) == 0))
-    first = np.flatnonzero(~follows)
-    final = np.append(first[1:], len(start)) - 1
-    return np.column_stack([text[start[first]], start[first] - offsets[text[start[first]]], item[first], at[first],
-                            start[final] - start[first] + length[final]])
+    # A match begins and ends with the windows that can't be moved on by a word on both sides. Only
+    # these are kept, so that a repeated word, which matches everywhere, costs no more than its length.
+    begins, ends = [], []
+    for shard in np.array_split(suffixes, -(-len(suffixes) // SHARD)):
+        places = shard[:, None] + np.arange(tests.window)
+        keys = _keys(np.where(places < stop[shard][:, None], numbers[np.minimum(places, len(numbers) - 1)], 0))
+        for start, test in _windows(keys, shard, tests):
+            end, inside = start + tests.length[test], text[start]
+            first = (start == offsets[inside]) | (numbers[start - 1] != tests.before[test])
+            last = (end == offsets[inside + 1]) | (numbers[np.minimum(end, len(numbers) - 1)] != tests.after[test])
+            for found, kept, at in ((begins, first, start), (ends, last, end)):
+                found.append(np.column_stack([inside, tests.item[test], start - tests.at[test], at])[kept])
+    # In this order the n-th beginning and the n-th end belong together.
+    begins, ends = (x[np.lexsort(x.T[::-1])] for x in map(np.concatenate, (begins or [none[:, :4]], ends or [none[:, :4]])))
+    inside, item, shift, start = begins.T
+    return np.column_stack([inside, start - offsets[inside], item, start - shift, ends[:, 3] - start])
 
 
 def _covered(matches: Column) -> Column:
