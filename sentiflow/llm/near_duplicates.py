@@ -11,8 +11,9 @@ is a join of postings with a count threshold:
 * Of the others, only the rarest terms are posted: so many that two classes
   with enough matches must meet in one of them. Terms of frequent passages are
   posted only by classes that consist of little else.
-* The texts of the classes that meet are compared on their whole shingle sets,
-  in tasks of bounded size. The members of a large group are compared with a
+* The classes that meet are compared in tasks of bounded size. Collisions are
+  counted for each pair, and pairs with enough of them are confirmed on their
+  whole shingle sets. The members of a large group are compared with a
   few of them first. That links most near copies of one text, and only members
   that it leaves apart from the others are compared with the whole group.
 
@@ -92,9 +93,9 @@ def mix_once(values: np.ndarray, seed: np.uint64) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _similar(sets: list[np.ndarray], side: np.ndarray, similarity: Fraction) -> np.ndarray:
-    """Which pairs of sets are similar, of all pairs or of those on two sides."""
-    n, sizes = len(sets), np.array([len(s) for s in sets])
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many members each two sets share."""
+    n, sizes = len(sets), [len(s) for s in sets]
     values, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(n), sizes)
     shared = counts[column] > 1
@@ -108,14 +109,25 @@ def _similar(sets: list[np.ndarray], side: np.ndarray, similarity: Fraction) ->
         part = np.zeros((n, 4096), np.float32)
         part[row[a:b], column[a:b] - low] = 1
         common += part @ part.T
-    common = common.astype(np.int64)
-    union = sizes[:, None] + sizes[None] - common
-    out = common * similarity.denominator >= union * similarity.numerator
+    return common.astype(np.int64)
+
+
+def _colliding(terms: np.ndarray, side: np.ndarray, least: int) -> np.ndarray:
+    """Which pairs agree in enough coordinates, of all pairs or of those on two sides."""
+    out = _common(list(terms)) >= least
+    np.fill_diagonal(out, False)
     if side.any() and not side.all():
         out &= side[:, None] != side[None]
     return out
 
 
+def _similar(sets: list[np.ndarray], similarity: Fraction) -> np.ndarray:
+    """Which pairs of sets are similar."""
+    sizes, common = np.array([len(s) for s in sets]), _common(sets)
+    union = sizes[:, None] + sizes[None] - common
+    return common * similarity.denominator >= union * similarity.numerator
+
+
 def _stars(similar: np.ndarray) -> Iterator[tuple[int, int]]:
     """Links that connect what the given ones connect: each node to the first of its component."""
     free = np.ones(len(similar), bool)
@@ -128,8 +140,13 @@ def _stars(similar: np.ndarray) -> Iterator[tuple[int, int]]:
                 yield from ((start, int(x)) for x in edge)
 
 
-def _links(words: int, similarity: Fraction) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The links within each group of documents that share a posted term."""
+def _links(words: int, similarity: Fraction,
+           least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The links within each group of documents that share a posted term.
+
+    Collisions are counted for each pair; only texts with a partner that
+    reaches ``least`` are read, and only such pairs are linked.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[bytes, bytes]] = []
         for group in sorted_groups(batches, "task"):
@@ -138,12 +155,17 @@ def _links(words: int, similarity: Fraction) -> Callable[[Iterator[pa.RecordBatc
             group = group.take(pa.array(once)).combine_chunks()
             if len(group) < 2:
                 continue
+            terms = group.column("terms").combine_chunks().flatten().to_numpy().reshape(len(group), COORDINATES)
+            pairs = _colliding(terms, group.column("second").to_numpy(), least)
+            met = np.flatnonzero(pairs.any(axis=0))
+            if not len(met):
+                continue
+            group, pairs = group.take(pa.array(met)).combine_chunks(), pairs[np.ix_(met, met)]
             names, sets = group.column("digest").to_pylist(), []
             for _, data, offsets in text_blocks(group.column("text").chunk(0)):
                 values, ends = shingles(*word_hashes(data, offsets, SPACED), words)
                 sets += [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
-            side = group.column("second").to_numpy()
-            found += [(names[a], names[b]) for a, b in _stars(_similar(sets, side, similarity))]
+            found += [(names[a], names[b]) for a, b in _stars(pairs & _similar(sets, similarity))]
             if len(found) > 50_000:
                 yield pa.record_batch([pa.array(x, pa.binary()) for x in zip(*found)], names=["a", "b"])
                 found = []
@@ -161,15 +183,16 @@ def _block(blocks: str) -> Column:
     return F.pmod(F.xxhash64("digest", F.lit(-1)), F.col(blocks)).cast("int")
 
 
-def _compare(rows: DataFrame, classes: DataFrame, tasks: DataFrame, words: int, similarity: Fraction) -> DataFrame:
+def _compare(rows: DataFrame, classes: DataFrame, tasks: DataFrame, words: int, similarity: Fraction,
+             least: int) -> DataFrame:
     """The links (a, b) between classes that share a task, or lie on its two sides."""
     wanted = stored(tasks.groupBy("digest").agg(F.collect_list(F.struct("task", "second")).alias("tasks"))
-                    .join(classes.select("digest", "first"), "digest")
-                    .select("digest", "tasks", "first.row_key"), "wanted")
-    texts = (rows.join(wanted, "row_key").select("digest", "text", F.explode("tasks").alias("task"))
-             .select("task.task", "task.second", "digest", "text"))
+                    .join(classes.select("digest", "first", "terms"), "digest")
+                    .select("digest", "tasks", "terms", "first.row_key"), "wanted")
+    texts = (rows.join(wanted, "row_key").select("digest", "terms", "text", F.explode("tasks").alias("task"))
+             .select("task.task", "task.second", "digest", "terms", "text"))
     return (texts.repartition("task").sortWithinPartitions("task")
-            .mapInArrow(_links(words, similarity), "a binary, b binary"))
+            .mapInArrow(_links(words, similarity, least), "a binary, b binary"))
 
 
 def _tasks_of_the_rest(grouped: DataFrame, roots: DataFrame) -> DataFrame:
@@ -244,8 +267,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tasks = (grouped.withColumn("block", F.explode(places))
              .select("digest", F.xxhash64("term", "block").alias("task"), "second"))
     limit = Fraction(similarity).limit_denominator(10_000)
-    roots = stored(connected_components(_compare(rows, classes, tasks, words, limit)), "roots")
-    links = _compare(rows, classes, _tasks_of_the_rest(grouped.where("blocks > 1"), roots), words, limit)
+    roots = stored(connected_components(_compare(rows, classes, tasks, words, limit, least)), "roots")
+    links = _compare(rows, classes, _tasks_of_the_rest(grouped.where("blocks > 1"), roots), words, limit, least)
     roots = connected_components(links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     members = classes.select("digest", "first").join(roots.withColumnRenamed("node", "digest"), "digest", "left")
