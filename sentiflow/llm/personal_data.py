@@ -25,6 +25,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sentiflow.llm.running import bound, cut, in_blocks, pieces, running
 from sentiflow.llm.tables import stored
 
 #: Kinds with an exact form, in the order in which spans of the same start are listed. A pattern
@@ -52,6 +53,8 @@ PRIVATE_WORDS = ["account", "apikey", "card", "iban", "key", "passport", "passwo
 PUBLIC_WORDS = ["chapter", "doi", "figure", "isbn", "issn", "page", "release", "section", "version"]
 CONTEXT = 24
 
+SPAN = "struct<start:int,rank:int,end:int,kind:string>"
+
 
 def _valid(kind: str, hit: Column) -> Column:
     digits = F.regexp_replace(hit, "[^0-9]", "")
@@ -67,21 +70,25 @@ def _valid(kind: str, hit: Column) -> Column:
 
 def _spans(text: str, hits: str, pattern: str, kind: str, rank: int) -> Column:
     """Places of a pattern's matches: they lie between the pieces that it splits the text into."""
-    gaps = F.transform(F.split(F.col(text), pattern), lambda x: F.length(x))
-    sizes = F.transform(hits, lambda x: F.struct(F.length(x).alias("n"), _valid(kind, x).alias("valid")))
-    span = "struct<start:int,rank:int,end:int,kind:string>"
-    none = F.from_json(F.lit("[]"), f"array<{span}>")
-    state = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    none = F.from_json(F.lit("[]"), f"array<{SPAN}>")
+    gaps = F.slice(F.transform(F.split(F.col(text), pattern), lambda x: F.length(x)), 1, F.size(hits))
+    ends = running(F.zip_with(gaps, hits, lambda gap, hit: gap + F.length(hit)), lambda a, b: a + b)
+    found = F.zip_with(ends, hits, lambda end, hit: F.when(_valid(kind, hit), F.struct(
+        (end - F.length(hit)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
+        F.lit(kind).alias("kind")).cast(SPAN)))
+    return F.when(F.size(hits) == 0, none).otherwise(F.filter(found, lambda s: s.isNotNull()))
+
 
-    def add(s: Column, x: Column) -> Column:
-        start, end = s["at"] + x["gap"], s["at"] + x["gap"] + x["hit"]["n"]
-        found = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                                 F.lit(kind).alias("kind")).cast(span))
-        return F.struct(end.alias("at"), F.when(x["hit"]["valid"], F.concat(s["spans"], found))
-                        .otherwise(s["spans"]).alias("spans"))
+def _apart(spans: str, others: str) -> Column:
+    """The spans that overlap none of the others, which are sorted by start."""
+    def overlap(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
-    steps = F.zip_with(F.slice(gaps, 1, F.size(hits)), sizes, lambda g, h: F.struct(g.alias("gap"), h.alias("hit")))
-    return F.when(F.size(hits) == 0, none).otherwise(F.aggregate(steps, state, add, lambda s: s["spans"]))
+    blocks = in_blocks(F.col(others), lambda part: F.struct(
+        F.element_at(part, 1)["start"].alias("start"), F.array_max(part["end"]).alias("end"), part.alias("spans")))
+    free = bound(blocks, lambda all_blocks: F.filter(spans, lambda c: ~F.exists(
+        all_blocks, lambda block: overlap(block, c) & F.exists(block["spans"], lambda b: overlap(b, c)))))
+    return F.when((F.size(spans) == 0) | (F.size(others) == 0), F.col(spans)).otherwise(free)
 
 
 def _located(df: DataFrame, text: str) -> DataFrame:
@@ -90,16 +97,14 @@ def _located(df: DataFrame, text: str) -> DataFrame:
     df = df.withColumns({f"__{k}": F.regexp_extract_all(text, F.lit(p), F.lit(0)) for k, p in kinds.items()})
     df = df.withColumns({f"__{k}": _spans(text, f"__{k}", p, k, i) for i, (k, p) in enumerate(kinds.items())})
     df = df.withColumn("__base", F.array_sort(F.concat(*[f"__{k}" for k in PATTERNS])))
-    free = F.filter(f"__{OTHER}", lambda c: ~F.exists(
-        "__base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
-    return df.withColumn("__others", free).drop(*[f"__{k}" for k in kinds])
+    return df.withColumn("__others", _apart(f"__{OTHER}", "__base")).drop(*[f"__{k}" for k in kinds])
 
 
-def _described(text: Column, span: Column) -> Column:
-    """A candidate's text and the words before it."""
+def _described(parts: Column, span: Column) -> Column:
+    """A candidate's text and the words before it, from a text in pieces."""
     start = F.greatest(F.lit(0), span["start"] - CONTEXT)
-    return F.struct(text.substr(span["start"] + 1, span["end"] - span["start"]).alias("value"),
-                    F.lower(text.substr(start + 1, span["start"] - start)).alias("before"))
+    return F.struct(cut(parts, span["start"], span["end"]).alias("value"),
+                    F.lower(cut(parts, start, span["start"])).alias("before"))
 
 
 def _votes(x: Column) -> dict[str, Column]:
@@ -187,7 +192,8 @@ def fit_spans(docs: DataFrame, text_col: str = "text") -> SpanClassifier:
     """Learn from all candidates of a table which are private; without candidates, none is."""
     found = _located(docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")), "text")
     spans = (found.where(F.size("__others") > 0)
-             .select(F.explode(F.transform("__others", lambda s: _described(F.col("text"), s))).alias("x")))
+             .select(F.explode(bound(pieces(F.col("text")), lambda parts: F.transform(
+                 "__others", lambda s: _described(parts, s)))).alias("x")))
     votes, features = _votes(F.col("x")), _features(F.col("x"))
     summary = stored(spans.select(*[v.alias(f"v_{k}") for k, v in votes.items()],
                                   *[v.cast("double").alias(k) for k, v in features.items()])
@@ -221,7 +227,9 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier, text_col: st
     have none.
     """
     df = _located(docs.withColumn("__text", F.coalesce(F.col(text_col), F.lit(""))), "__text")
-    more = F.filter("__others", lambda s: classifier.accepts(_described(F.col("__text"), s)))
+    more = bound(pieces(F.col("__text")), lambda parts: F.filter(
+        "__others", lambda s: bound(_described(parts, s), classifier.accepts)))
+    more = F.when(F.size("__others") == 0, F.col("__others")).otherwise(more)
     spans = F.transform(F.array_sort(F.concat("__base", more)), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     return df.withColumn(into, spans).drop("__text", "__base", "__others")
@@ -229,13 +237,15 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier, text_col: st
 
 def redact(text: Column, spans: str) -> Column:
     """The text with each span replaced by its kind in brackets; overlapping spans leave one mark."""
-    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(s: Column, x: Column) -> Column:
-        gap = text.substr(s["at"] + 1, F.greatest(F.lit(0), x["start"] - s["at"]))
-        return F.struct(F.greatest(s["at"], x["end"]).alias("at"),
-                        F.when(x["start"] >= s["at"], F.concat(s["out"], gap, F.lit("["), x["kind"], F.lit("]")))
-                        .otherwise(s["out"]).alias("out"))
-
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, state, step, lambda s: F.concat(s["out"], text.substr(s["at"] + 1, F.length(text)))))
+    def marked(reach: Column, parts: Column) -> Column:
+        def piece(x: Column, i: Column) -> Column:
+            at = F.when(i == 0, 0).otherwise(F.element_at(reach, F.greatest(i, F.lit(1))))
+            return F.when(x["start"] >= at, F.concat(cut(parts, at, x["start"]), F.lit("["), x["kind"], F.lit("]"))).otherwise("")
+
+        rest = text.substr(F.element_at(reach, -1) + 1, F.length(text))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
+
+    # How far the spans up to each one reach.
+    reach = running(F.col(spans)["end"], lambda a, b: F.greatest(a, b))
+    return F.when(F.size(spans) == 0, text).otherwise(
+        bound(reach, lambda r: bound(pieces(text), lambda parts: marked(r, parts))))
