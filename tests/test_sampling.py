@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sentiflow.operators import sampling as S
@@ -82,6 +84,41 @@ def test_stratified_split_quotas(spark, odd):
     assert rows(out.drop("split")) == rows(corpus.where(F.col("sentiment").isin(list(by_class))))
 
 
+def first_in_order(df, seed, purpose, quota, by):
+    """The first ``quota`` rows of each class by seeded hash and content, ranked in one window per class."""
+    order = Window.partitionBy(by).orderBy(S.seeded_hash(df.columns, seed, purpose), *df.columns)
+    return rows(df.withColumn("n", F.row_number().over(order)).where(F.col("n") <= quota))
+
+
+@pytest.mark.parametrize("bits", [1, 3, 16])
+def test_draws_equal_a_plain_ranking_of_all_rows(spark, monkeypatch, bits):
+    monkeypatch.setattr(S, "BUCKET_BITS", bits)
+    monkeypatch.setattr(S, "COPY_CHUNK", 4)
+    df = spark.createDataFrame(
+        [(f"p{i}", None if i % 7 == 0 else "x", "positive") for i in range(60)] + [("hot", "same", "positive")] * 45
+        + [(f"n{i % 20}", "y", "negative") for i in range(50)] + [("u", "z", "neutral")] * 41 + [("o", "x", None)] * 3,
+        "comment_id string, cleaned_comment string, sentiment string")
+    valid = df.where("sentiment is not null")
+    label = F.col("sentiment")
+    assert rows(S.balance_classes(df, 3)) == first_in_order(valid, 3, "balance", 41, label)
+
+    # 196 rows: 40 in the test set. The shares are 21.4, 10.2 and 8.4; the slot left over goes to the largest fraction.
+    split = S.stratified_split(df, 0.2, 3)
+    quota = F.when(label == "positive", 22).when(label == "negative", 10).otherwise(8)
+    assert rows(split.where("split = 'test'")) == first_in_order(valid, 3, "split", quota, label)
+    assert rows(split) == rows(valid)
+
+    held = S.validation_split(df, 0.1, 3)
+    assert rows(held.where("role = 'fit'")) == first_in_order(valid, 3, "validation", 176, F.lit(0))
+    assert rows(held) == rows(valid)
+
+
+def test_splits_without_valid_rows(spark):
+    df = spark.createDataFrame([("a", "x", "other")], "comment_id string, cleaned_comment string, sentiment string")
+    assert S.stratified_split(df).columns == [*COLS, "split"] and S.stratified_split(df).count() == 0
+    assert S.validation_split(df).columns == [*COLS, "role"] and S.validation_split(df).count() == 0
+
+
 def test_validation_split_sizes(spark, odd):
     corpus = load_table(spark, odd, "training_corpus")
     out = S.validation_split(corpus, 0.1, 42)
