@@ -5,7 +5,8 @@ much of what it remembers to keep and what to add; the classes follow from its
 last and its mean state. Training runs in tasks that each hold their part of the
 rows. In every round, each task starts from the same weights and learns from its
 own rows, and the weights they arrive at are averaged. More rows mean more tasks
-as well as more rows in each.
+as well as more rows in each. A task with many rows shares them out among several
+learners, whose small batches are computed together.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import json
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,10 @@ from sentiflow.operators.sampling import shuffle_rows
 #: Weights travel in pieces of this many numbers.
 PIECE = 1 << 16
 
+#: A task has one learner for this many rows, up to a number whose weights fit a worker easily.
+ROWS_PER_LEARNER = 1000
+MAX_LEARNERS = 16
+
 
 @dataclass(frozen=True)
 class RecurrentSettings:
@@ -45,8 +51,98 @@ class RecurrentSettings:
     seed: int = 42
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * (1 + np.tanh(0.5 * x))
+def _by_gate(matrix: np.ndarray, size: int) -> np.ndarray:
+    """Weights of several gates side by side, taken apart: the gate becomes the first axis."""
+    return np.ascontiguousarray(np.moveaxis(matrix.reshape(*matrix.shape[:-1], -1, size), -2, 0))
+
+
+def _side_by_side(gates: np.ndarray) -> np.ndarray:
+    """What ``_by_gate`` took apart, put together."""
+    return np.moveaxis(gates, 0, -2).reshape(*gates.shape[1:-1], -1)
+
+
+def _read(w: dict[str, np.ndarray], ids: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """Class probabilities of sequences, and what the gradients need.
+
+    Weights and ids have a first axis, the learner. Each learner's texts are
+    ordered by length, and a step covers only those that have begun, so that
+    padding costs nothing. The probabilities are in that order, too.
+    """
+    size, kind = w["candidate"].shape[-1], w["vectors"].dtype
+    ids = np.take_along_axis(ids, np.argsort(ids > 0, axis=2, kind="stable"), axis=2)
+    lengths = (ids > 0).sum(axis=2)
+    order = np.argsort(-lengths, axis=1, kind="stable")
+    ids, lengths = np.take_along_axis(ids, order[:, :, None], axis=1), np.take_along_axis(lengths, order, axis=1)
+    learners, rows, length = ids.shape
+    longest = int(lengths.max(initial=0))
+    begun = (lengths[:, :, None] >= np.arange(longest, 0, -1)).sum(axis=1).max(axis=0)
+    steps = list(pairwise([0, *np.cumsum(begun).tolist()]))
+    words = ids[:, :, length - longest:].transpose(0, 2, 1)[:, np.arange(rows) < begun[:, None]]
+    waiting = words == 0
+    words = words + np.arange(learners)[:, None] * w["vectors"].shape[1]
+    vectors = w["vectors"].reshape(-1, w["vectors"].shape[2])[words]
+    # To keep, to recall, and the new state.
+    heard = vectors @ _by_gate(w["word"], size)
+    heard += _by_gate(w["bias"], size)[:, :, None]
+    heard[0][waiting] = 100  # Keeps the state whole.
+    from_state = _by_gate(w["gates"], size)
+    state, total = np.zeros((2, learners, rows, size), kind)
+    before = np.empty((learners, words.shape[1], size), kind)
+    for a, b in steps:
+        now, gates, new = state[:, :b - a], heard[:2, :, a:b], heard[2, :, a:b]
+        before[:, a:b] = now
+        gates += now @ from_state
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        new += (gates[1] * now) @ w["candidate"]
+        np.tanh(new, out=new)
+        now += (1 - gates[0]) * (new - now)
+        total[:, :b - a] += now
+    seen = np.maximum(1, lengths)[:, :, None].astype(kind)
+    summary = np.concatenate([state, total / seen], axis=2)
+    score = summary @ w["readout"] + w["shares"][:, None]
+    chance = np.exp(score - score.max(axis=2, keepdims=True))
+    return chance / chance.sum(axis=2, keepdims=True), (order, steps, words, vectors, heard, before, seen, summary)
+
+
+def _slopes(w: dict[str, np.ndarray], ids: np.ndarray, labels: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Gradients of each learner's mean logarithmic loss, and the word vectors that have one.
+
+    Vectors are numbered through all learners. A text with label -1 doesn't count.
+    """
+    size = w["candidate"].shape[-1]
+    error, (order, steps, words, vectors, heard, before, seen, summary) = _read(w, ids)
+    labels = np.take_along_axis(labels, order, axis=1)[:, :, None]
+    error -= labels == np.arange(error.shape[2])
+    error *= (labels >= 0) / np.maximum(1, (labels >= 0).sum(axis=1, keepdims=True)).astype(error.dtype)
+    back = error @ w["readout"].transpose(0, 2, 1)
+    later, each, slope = back[:, :, :size].copy(), back[:, :, size:] / seen, np.empty_like(heard)
+    to_state = np.ascontiguousarray(_by_gate(w["gates"], size).swapaxes(2, 3))
+    to_recalled = np.ascontiguousarray(w["candidate"].swapaxes(1, 2))
+    for a, b in reversed(steps):
+        old, (keep, recall, new), (to_keep, to_recall, to_new) = before[:, a:b], heard[:, :, a:b], slope[:, :, a:b]
+        here = later[:, :b - a]
+        here += each[:, :b - a]
+        added = here * (1 - keep)
+        here -= added
+        np.multiply(added, 1 - new * new, out=to_new)
+        through = (to_new @ to_recalled) * recall
+        added *= keep
+        np.multiply(added, old - new, out=to_keep)
+        np.multiply(through * old, 1 - recall, out=to_recall)
+        here += through
+        here += to_keep @ to_state[0]
+        here += to_recall @ to_state[1]
+    spread = sum(slope @ _by_gate(w["word"], size).swapaxes(2, 3)).reshape(-1, vectors.shape[2])
+    place = np.argsort(words, axis=None, kind="stable")
+    used, first = np.unique(words.ravel()[place], return_index=True)
+    return {"readout": summary.transpose(0, 2, 1) @ error, "shares": error.sum(axis=1),
+            "gates": _side_by_side(before.transpose(0, 2, 1) @ slope[:2]),
+            "candidate": (heard[1] * before).transpose(0, 2, 1) @ slope[2],
+            "word": _side_by_side(vectors.transpose(0, 2, 1) @ slope), "bias": _side_by_side(slope.sum(axis=2)),
+            "vectors": np.add.reduceat(spread[place], first, axis=0) if len(used) else spread}, used
 
 
 @dataclass
@@ -68,71 +164,47 @@ class RecurrentNetwork:
                        "candidate": drawn(s.hidden, s.hidden), "readout": drawn(2 * s.hidden, s.classes),
                        "shares": np.zeros(s.classes)})
 
-    def read(self, ids: np.ndarray) -> tuple[np.ndarray, list]:
-        """Class probabilities of padded sequences, and what the gradients need."""
-        w, size = self.weights, self.settings.hidden
-        ids = ids[:, min(int(np.argmax((ids > 0).any(axis=0))), ids.shape[1] - 1):]
-        real = (ids > 0).astype(float)[:, :, None]
-        heard = w["vectors"][ids] @ w["word"] + w["bias"]
-        state, total, steps = np.zeros((len(ids), size)), np.zeros((len(ids), size)), []
-        for t in range(ids.shape[1]):
-            gates = _sigmoid(heard[:, t, :2 * size] + state @ w["gates"])
-            keep, recall = gates[:, :size], gates[:, size:]
-            new = np.tanh(heard[:, t, 2 * size:] + (recall * state) @ w["candidate"])
-            steps.append((state, keep, recall, new))
-            state = state + real[:, t] * (1 - keep) * (new - state)
-            total += real[:, t] * state
-        seen = np.maximum(1, real.sum(axis=1))
-        summary = np.hstack([state, total / seen])
-        score = summary @ w["readout"] + w["shares"]
-        chance = np.exp(score - score.max(axis=1, keepdims=True))
-        return chance / chance.sum(axis=1, keepdims=True), [ids, real, steps, seen, summary]
+    def read(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Class probabilities of padded sequences, and the order in which they were read."""
+        chance, (order, *_) = _read({k: v[None] for k, v in self.weights.items()}, ids[None])
+        out = np.empty_like(chance[0])
+        out[order[0]] = chance[0]
+        return out, order[0]
 
     def slopes(self, ids: np.ndarray, labels: np.ndarray) -> dict[str, tuple]:
         """Gradients of the mean logarithmic loss: which rows of the weights have one, and what it is."""
-        w, size = self.weights, self.settings.hidden
-        chance, (ids, real, steps, seen, summary) = self.read(ids)
-        error = (chance - np.eye(self.settings.classes)[labels]) / len(labels)
-        out = {"readout": summary.T @ error, "shares": error.sum(axis=0),
-               "gates": np.zeros_like(w["gates"]), "candidate": np.zeros_like(w["candidate"])}
-        back = error @ w["readout"].T
-        later, each = back[:, :size], back[:, size:] / seen
-        heard = np.zeros((*ids.shape, 3 * size))
-        for t in range(ids.shape[1] - 1, -1, -1):
-            state, keep, recall, new = steps[t]
-            here = (later + each) * real[:, t]
-            later = later * (1 - real[:, t]) + here * keep
-            candidate = here * (1 - keep) * (1 - new ** 2)
-            through = candidate @ w["candidate"].T
-            gates = np.hstack([here * (state - new) * keep * (1 - keep), through * state * recall * (1 - recall)])
-            later += through * recall + gates @ w["gates"].T
-            out["gates"] += state.T @ gates
-            out["candidate"] += (recall * state).T @ candidate
-            heard[:, t] = np.hstack([gates, candidate])
-        flat = heard.reshape(-1, 3 * size)
-        out["word"], out["bias"] = w["vectors"][ids.ravel()].T @ flat, flat.sum(axis=0)
-        used, place = np.unique(ids, return_inverse=True)
-        vectors = np.zeros((len(used), w["vectors"].shape[1]))
-        np.add.at(vectors, place.ravel(), flat @ w["word"].T)
-        return {"vectors": (used, vectors)} | {k: (slice(None), v) for k, v in out.items()}
-
-    def learn(self, ids: np.ndarray, labels: np.ndarray, seed: list[int]) -> None:
+        out, used = _slopes({k: v[None] for k, v in self.weights.items()}, ids[None], labels[None])
+        return {k: (used, v) if k == "vectors" else (slice(None), v[0]) for k, v in out.items()}
+
+    def learn(self, ids: np.ndarray, labels: np.ndarray, seed: list[int], learners: int = 1) -> None:
         """One pass over the rows in small batches, with steps scaled to each weight's usual slope.
 
         Some words are hidden in each pass, so that no text is learned by heart.
+        Several learners start from the same weights, share the rows out and
+        take their steps at the same time; the weights become their mean.
         """
-        s, moments = self.settings, {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
-        random = np.random.default_rng(seed)
+        s, random = self.settings, np.random.default_rng(seed)
         order = random.permutation(len(ids))
         ids = np.where((ids > 0) & (random.random(ids.shape) < s.hidden_words), OOV_INDEX, ids)
-        for step, at in enumerate(range(0, len(order), s.batch), 1):
-            part = order[at:at + s.batch]
-            for name, (rows, slope) in self.slopes(ids[part], labels[part]).items():
-                mean, square = moments[name]
+        weights = {k: np.repeat(v[None].astype(np.float32), learners, axis=0) for k, v in self.weights.items()}
+        moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in weights.items()}
+        for step, at in enumerate(range(0, len(order), s.batch * learners), 1):
+            part = order[at:at + s.batch * learners]
+            # The last rows may not suffice for all learners; those without a row take no step.
+            places = np.full((learners, -(-len(part) // learners)), -1)
+            places.T.flat[:len(part)] = part
+            took = places[:, 0] >= 0
+            there = places >= 0
+            slopes, used = _slopes(weights, ids[places] * there[:, :, None], np.where(there, labels[places], -1))
+            for name, slope in slopes.items():
+                values, mean, square = (x.reshape(-1, x.shape[2]) if name == "vectors" else x for x in (weights[name], *moments[name]))
+                rows = used if name == "vectors" else took
+                slope = slope if name == "vectors" else slope[took]
                 mean[rows] += 0.1 * (slope - mean[rows])
                 square[rows] += 0.01 * (slope ** 2 - square[rows])
                 change = mean[rows] / (1 - 0.9 ** step) / (np.sqrt(square[rows] / (1 - 0.99 ** step)) + 1e-8)
-                self.weights[name][rows] -= s.rate * (change + s.decay * self.weights[name][rows])
+                values[rows] -= s.rate * (change + s.decay * values[rows])
+        self.weights = {k: v.mean(axis=0, dtype=np.float64) for k, v in weights.items()}
 
     def flat(self) -> np.ndarray:
         return np.concatenate([v.ravel() for v in self.weights.values()]).astype(np.float32)
@@ -199,7 +271,8 @@ def fit_recurrent(rows: DataFrame, words: int, settings: RecurrentSettings) -> R
             own = RecurrentNetwork.fresh(settings, words).with_weights(start)
             ids = table.column("padded").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
             task = table.column("position")[0].as_py()
-            own.learn(ids, table.column("label").to_numpy(), seed=[settings.seed, turn, task])
+            learners = min(MAX_LEARNERS, max(1, table.num_rows // ROWS_PER_LEARNER))
+            own.learn(ids, table.column("label").to_numpy(), seed=[settings.seed, turn, task], learners=learners)
             flat = own.flat()
             for k in range(0, len(flat), PIECE):
                 yield pa.record_batch([pa.array([k // PIECE]), pa.array([task]), pa.array([table.num_rows]),

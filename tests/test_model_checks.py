@@ -15,7 +15,7 @@ from sentiflow.operators.evaluation import attach_truth, compare_models
 from sentiflow.operators.features import fit_word_index
 from sentiflow.operators.intervals import difference_interval, metrics_of
 from sentiflow.operators.label_errors import find_label_errors
-from sentiflow.operators.recurrent import RecurrentNetwork, RecurrentSettings, fit_recurrent_classifier
+from sentiflow.operators.recurrent import RecurrentNetwork, RecurrentSettings, _read, fit_recurrent_classifier
 from sentiflow.plans import model_checks
 from sentiflow.session import fresh_dir
 
@@ -160,6 +160,30 @@ def test_gradients_equal_differences():
             assert dense.flat[place] == pytest.approx((above - below) / 2e-5, abs=1e-7)
 
 
+def test_learners_side_by_side_learn_as_alone():
+    """Each of several learners takes the steps that it would take with its rows alone."""
+    random_, settings = np.random.default_rng(2), RecurrentSettings(embedding=4, hidden=5, batch=4, hidden_words=0)
+    ids, labels = random_.integers(1, 9, (6, 7)), random_.integers(0, 3, 6)
+    ids[1, :5], ids[4] = 0, 0
+    together = RecurrentNetwork.fresh(settings, 9)
+    together.learn(ids, labels, [0], learners=4)
+    alone, dealt = [], np.random.default_rng([0]).permutation(6)
+    for k in range(4):
+        one = RecurrentNetwork.fresh(settings, 9)
+        one.learn(ids[dealt[k::4]], labels[dealt[k::4]], [0])
+        alone.append(one.flat())
+    assert np.allclose(together.flat(), np.mean(alone, axis=0), atol=1e-5)
+
+
+def test_padding_costs_no_steps():
+    """One long text among short ones doesn't make the short ones as long."""
+    network = RecurrentNetwork.fresh(RecurrentSettings(embedding=4, hidden=5), 9)
+    ids = np.zeros((1, 32, 60), int)
+    ids[:, :, -2:], ids[:, 0] = 3, 4
+    _, (_, steps, words, *_) = _read({k: v[None] for k, v in network.weights.items()}, ids)
+    assert len(steps) == 60 and words.size == 60 + 31 * 2
+
+
 def test_recurrent_classifier_reads_word_order(spark):
     """Made-up texts of equal words whose class only their order tells."""
     rows = [(f"{t} {end}", label) for _, t, _ in labelled(150) for end, label in (("great not bad", 1), ("bad not great", 0))]
