@@ -2,12 +2,16 @@
 
 The stream's state holds the current version of each comment. A newer version
 moves the comment from one count to another, a redelivered or older one changes
-nothing, and a late comment counts in its own hour. Each micro-batch adds its
-changes to the stored counts and writes them anew; there is one row per hour.
+nothing, and a late comment counts in its own hour. Comments are kept on shelves,
+a fixed number of them, so that a call handles all comments of a shelf. Each
+micro-batch adds its changes to the stored counts and writes them anew; there is
+one row per hour.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,27 +23,34 @@ from sentiflow.schemas import SENTIMENTS
 from sentiflow.session import path_exists
 from sentiflow.streaming.scoring import score_messages
 
-# What the state keeps of a comment: the order of its versions, then the count it is in.
+# A micro-batch rewrites the shelves that it touches: more shelves make small batches cheaper, fewer make large ones so.
+SHELVES = 1 << 13
+
+# What a shelf keeps of its comments: the order of their versions, then the count they are in.
 VERSION = ["time", "partition", "offset", "hour", "label"]
-STATE = "time long, partition long, offset long, hour long, label string"
+STATE = ("comment_id array<string>, time array<long>, partition array<long>, offset array<long>, hour array<long>, "
+         "label array<string>")
 CHANGE = "hour long, label string, change long"
 
 
 def _move(key, batches, state):
-    """Take one comment out of its old count and into its new one."""
-    old = state.get if state.exists else None
-    new = old
+    """Take comments out of their old counts and into their new ones."""
+    current = {i: version for i, *version in zip(*state.get, strict=True)} if state.exists else {}
+    changes, moved = Counter(), False
     for rows in batches:
-        last = rows.sort_values(VERSION[:3]).iloc[-1]
-        version = (*(int(last[c]) for c in VERSION[:4]), str(last["label"]))
-        if new is None or version[:3] > tuple(new[:3]):
-            new = version
-    if new is old:
-        return
-    state.update(new)
-    changes = [(v[3], v[4], n) for v, n in ((old, -1), (new, 1)) if v is not None and v[4]]
-    if changes:
-        yield pd.DataFrame(changes, columns=["hour", "label", "change"])
+        for i, *new in zip(*(rows[c].tolist() for c in ["comment_id", *VERSION]), strict=True):
+            old = current.get(i)
+            if old is not None and new[:3] <= old[:3]:
+                continue
+            current[i], moved = new, True
+            changes[tuple(new[3:])] += 1
+            if old is not None:
+                changes[tuple(old[3:])] -= 1
+    if moved:
+        state.update(tuple(map(list, zip(*((i, *version) for i, version in current.items()), strict=True))))
+    found = [(hour, label, n) for (hour, label), n in changes.items() if n and label]
+    if found:
+        yield pd.DataFrame(found, columns=["hour", "label", "change"])
 
 
 def start_trend_stream(messages: DataFrame, lexicon: Lexicon, counts_path: str, checkpoint: str,
@@ -55,7 +66,8 @@ def start_trend_stream(messages: DataFrame, lexicon: Lexicon, counts_path: str,
         "comment_id", F.unix_micros("timestamp").alias("time"), F.col("partition").cast("long"), "offset",
         F.when(timed, F.floor(F.col("created_utc") / 3600)).otherwise(0).cast("long").alias("hour"),
         F.when(timed, F.lower("sentiment")).otherwise("").alias("label"))
-    changes = versions.groupBy("comment_id").applyInPandasWithState(
+    shelf = F.pmod(F.xxhash64("comment_id"), F.lit(SHELVES))
+    changes = versions.withColumn("shelf", shelf).groupBy("shelf").applyInPandasWithState(
         _move, CHANGE, STATE, "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -16,6 +16,7 @@ from sentiflow.operators.naive_bayes import fit_naive_bayes
 from sentiflow.schemas import MESSAGE
 from sentiflow.session import fresh_dir, load_table
 from sentiflow.sources.messages import Topic, read_message_stream
+from sentiflow.streaming import trend
 from sentiflow.streaming.trend import current_trend, start_trend_stream
 
 # A made-up lexicon for the test.
@@ -51,6 +52,21 @@ def test_trend_follows_edits_across_restarts(spark):
     assert catch_up() == {1: (1, 1, 0, 0)}
 
 
+def test_comments_share_shelves(spark, monkeypatch):
+    """The state has a row per shelf, not per comment, and comments on one shelf don't mix."""
+    monkeypatch.setattr(trend, "SHELVES", 2)
+    root = fresh_dir(spark, "test-shelves")
+    topic = Topic("t", path=f"{root}/topic")
+    # Made-up comments: all great first, then every third one turns awful.
+    for edit in (0, 1):
+        send(spark, topic, [(i, edit, f"c{i}", "awful film" if edit else "great film", 60.0) for i in range(0, 30, 3 if edit else 1)])
+        query = start_trend_stream(read_message_stream(spark, topic), LEXICON, f"{root}/counts", f"{root}/_checkpoint",
+                                   {"availableNow": True})
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 2
+        assert [tuple(r)[1:] for r in current_trend(spark, f"{root}/counts").collect()] == [(30, 10 * edit, 0, 30 - 10 * edit)]
+
+
 def test_classifier_stream_labels_every_message_as_the_batch_model_does(spark, sf001):
     out = stream_jobs.stream_score_with_trained_classifier(spark, sf001).cache()
     messages = load_table(spark, sf001, "comment_messages")
