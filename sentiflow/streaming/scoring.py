@@ -19,6 +19,7 @@ from sentiflow.functions.labels import polarity_label
 from sentiflow.sources.index import IndexSink, read_index, write_batch
 from sentiflow.sources.messages import decode_messages
 from sentiflow.schemas import COMMENT, COMMENT_FIELDS, RAW_COMMENT
+from sentiflow.session import ensure_parallelism
 
 INDEX_COLUMNS = ["partition", "offset", *COMMENT_FIELDS, "clean_comment", "sentiment"]
 
@@ -81,21 +82,21 @@ def start_scoring_stream(messages: DataFrame, lexicon: Lexicon, index: IndexSink
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"availableNow": True}``); without it the query runs continuously.
     Progress is checkpointed, so a restart resumes after the last committed
-    batch.
+    batch. A batch that arrives in few parts, such as one file, is spread over
+    all cores before it is scored.
     """
-    scored = score_messages(messages, lexicon, keep=["partition", "offset", "value"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        scored = score_messages(ensure_parallelism(batch), lexicon, keep=["partition", "offset", "value"]).persist()
         try:
             for tap, sink in ((raw_tap, raw_sink), (clean_tap, clean_sink)):
                 if sink is not None:
-                    _write_tap(tap(batch), batch_id, sink)
-            write_scored_batch(batch.select(*INDEX_COLUMNS), batch_id, index)
+                    _write_tap(tap(scored), batch_id, sink)
+            write_scored_batch(scored.select(*INDEX_COLUMNS), batch_id, index)
         finally:
-            batch.unpersist()
+            scored.unpersist()
 
-    writer = scored.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()

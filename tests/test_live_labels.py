@@ -16,7 +16,9 @@ from sentiflow.operators.naive_bayes import fit_naive_bayes
 from sentiflow.schemas import MESSAGE
 from sentiflow.session import fresh_dir, load_table
 from sentiflow.sources.messages import Topic, read_message_stream
+from sentiflow.sources.index import IndexSink, read_index
 from sentiflow.streaming import trend
+from sentiflow.streaming.scoring import start_scoring_stream
 from sentiflow.streaming.trend import current_trend, start_trend_stream
 
 # A made-up lexicon for the test.
@@ -67,6 +69,18 @@ def test_comments_share_shelves(spark, monkeypatch):
         assert [tuple(r)[1:] for r in current_trend(spark, f"{root}/counts").collect()] == [(30, 10 * edit, 0, 30 - 10 * edit)]
 
 
+def test_one_file_is_scored_by_all_cores(spark):
+    root = fresh_dir(spark, "test-spread")
+    topic, index = Topic("t", path=f"{root}/topic"), IndexSink("comments", path=root)
+    # Made-up comments in a single file.
+    send(spark, topic, [(i, 0, f"c{i}", "great film", 60.0) for i in range(200)])
+    start_scoring_stream(read_message_stream(spark, topic), LEXICON, index, f"{root}/_checkpoint",
+                         trigger={"availableNow": True}).awaitTermination()
+    found = read_index(spark, index)
+    assert found.count() == 200
+    assert len(found.inputFiles()) == spark.sparkContext.defaultParallelism
+
+
 def test_classifier_stream_labels_every_message_as_the_batch_model_does(spark, sf001):
     out = stream_jobs.stream_score_with_trained_classifier(spark, sf001).cache()
     messages = load_table(spark, sf001, "comment_messages")
