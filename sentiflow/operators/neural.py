@@ -12,6 +12,7 @@ with ``sentiflow.functions.udfs.score_sequences``.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -30,8 +31,13 @@ def id_tokens(padded) -> F.Column:
     return F.transform(F.filter(p, lambda x: x > 0), lambda x: x.cast("string"))
 
 
-# Embeddings trained side by side. Fixed, so that a seed gives one model on any cluster.
-EMBEDDING_PARTITIONS = 8
+def training_partitions(rows: int) -> int:
+    """Parts of the rows that are trained on side by side.
+
+    They follow from the number of rows alone, so that a seed gives one model
+    on any cluster. More rows mean more parts as well as more rows in each.
+    """
+    return max(8, math.ceil(math.sqrt(rows / 1000)))
 
 
 @dataclass
@@ -81,9 +87,10 @@ def with_padded_ids(df: DataFrame, word_index: DataFrame, s: NeuralSettings, tex
 
 def fit_neural(train: DataFrame, s: NeuralSettings, label_col: str = "label") -> PipelineModel:
     """Fit on rows with ``padded`` ids and a label (repeated rows count each time)."""
+    parts = training_partitions(train.count())
     data = (train.withColumn("_id_tokens", id_tokens("padded"))
-            .withColumn(label_col, F.col(label_col).cast("double")).repartition(EMBEDDING_PARTITIONS, "_id_tokens"))
-    return neural_pipeline(s, label_col=label_col, partitions=EMBEDDING_PARTITIONS).fit(data)
+            .withColumn(label_col, F.col(label_col).cast("double")).repartition(parts, "_id_tokens"))
+    return neural_pipeline(s, label_col=label_col, partitions=parts).fit(data)
 
 
 def predict_neural(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.operators import features as FT
 from sentiflow.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes, predict_naive_bayes
+from sentiflow.operators.neural import training_partitions
 from sentiflow.plans import train as TR
 from sentiflow.session import fresh_dir, load_table
 
@@ -49,6 +50,12 @@ def test_word_index_order_and_encoding(spark):
     assert enc == {"1": [1, 2, 3], "2": [2, 3, 2], "3": [1]}
 
 
+def test_more_rows_are_trained_on_in_more_parts():
+    few, many, most = map(training_partitions, (10_000, 1_000_000, 6_000_000))
+    assert few == 8 < many < most
+    assert 1_000_000 / many < 6_000_000 / most
+
+
 def test_neural_classifier_beats_majority(spark, sf01):
     corpus = load_table(spark, sf01, "training_corpus")
     index = FT.fit_word_index(corpus)
