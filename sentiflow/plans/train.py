@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from dataclasses import asdict
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from sentiflow.functions.labels import encode_label
 from sentiflow.operators.evaluation import compare_models, confusion_matrix, predictions_by_mode
 from sentiflow.operators.features import fit_word_index
 from sentiflow.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes, predict_naive_bayes
-from sentiflow.operators.neural import NeuralSettings, fit_neural, predict_neural, with_padded_ids
+from sentiflow.operators.neural import NeuralNetwork, NeuralSettings, fit_neural, predict_neural, with_padded_ids
 from sentiflow.operators.sampling import stratified_split, validation_split
 from sentiflow.schemas import CLASS_IDS
 
@@ -27,7 +25,7 @@ def labelled_rows(corpus: DataFrame) -> DataFrame:
 
 
 def fit_neural_classifier(rows: DataFrame, word_index: DataFrame, settings: NeuralSettings | None = None,
-                          fraction: float = 0.1) -> tuple[PipelineModel, DataFrame]:
+                          fraction: float = 0.1) -> tuple[NeuralNetwork, DataFrame]:
     """Fit the sequence classifier, holding out the last ``fraction`` of a seeded shuffle.
 
     ``rows`` are labelled rows; returns the model and a one-row report
@@ -47,20 +45,16 @@ def fit_neural_classifier(rows: DataFrame, word_index: DataFrame, settings: Neur
     return model, report
 
 
-def save_sequence_artifacts(spark: SparkSession, model: PipelineModel, word_index: DataFrame,
-                            settings: NeuralSettings, path: str, cleaner: str = "clean_corpus_text") -> None:
-    """Save the neural model with its word index, sequence length and cleaner name."""
-    model.write().overwrite().save(f"{path}/model")
-    word_index.write.mode("overwrite").parquet(f"{path}/word_index")
-    meta = {"settings": asdict(settings), "cleaner": cleaner}
-    spark.createDataFrame([(json.dumps(meta),)], "json string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
+def save_sequence_artifacts(spark: SparkSession, model: NeuralNetwork, word_index: DataFrame, path: str,
+                            cleaner: str = "clean_corpus_text") -> None:
+    """Save the neural model with its word index, settings (sequence length included) and cleaner name."""
+    model.save(spark, path, word_index)
+    spark.createDataFrame([(cleaner,)], "name string").coalesce(1).write.mode("overwrite").text(f"{path}/cleaner")
 
 
-def load_sequence_artifacts(spark: SparkSession, path: str) -> tuple[PipelineModel, DataFrame, NeuralSettings, str]:
+def load_sequence_artifacts(spark: SparkSession, path: str) -> tuple[NeuralNetwork, DataFrame, str]:
     """Load what ``save_sequence_artifacts`` wrote."""
-    meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-    return (PipelineModel.load(f"{path}/model"), spark.read.parquet(f"{path}/word_index"),
-            NeuralSettings(**meta["settings"]), meta["cleaner"])
+    return *NeuralNetwork.load(spark, path), spark.read.text(f"{path}/cleaner").first()[0]
 
 
 def train_and_report(corpus: DataFrame, stop_words: list[str], artifacts: str, test_size: float = 0.20,
@@ -88,7 +82,7 @@ def train_and_report(corpus: DataFrame, stop_words: list[str], artifacts: str, t
     word_index = fit_word_index(train).checkpoint()
     neural, val_report = fit_neural_classifier(train, word_index, settings)
     log.info("neural validation: %s", val_report.first().asDict())
-    save_sequence_artifacts(spark, neural, word_index, settings, f"{artifacts}/neural")
+    save_sequence_artifacts(spark, neural, word_index, f"{artifacts}/neural")
     padded = with_padded_ids(test, word_index, settings, "cleaned_comment", ["comment_id", "label"])
     nn_pred = predict_neural(neural, padded).select(F.lit("neural").alias("model"), "label", "probs")
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sentiflow.operators import features as FT
 from sentiflow.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes, predict_naive_bayes
-from sentiflow.operators.neural import training_partitions
+from sentiflow.operators.neural import NeuralNetwork, NeuralSettings, fit_neural, training_partitions
 from sentiflow.plans import train as TR
 from sentiflow.session import fresh_dir, load_table
 
@@ -67,6 +69,54 @@ def test_neural_classifier_beats_majority(spark, sf01):
     assert r.val_accuracy > 0.5
 
 
+@pytest.mark.parametrize("encoder", ["embedding", "bag"])
+def test_neural_gradients_equal_differences(encoder):
+    network = NeuralNetwork.fresh(NeuralSettings(encoder=encoder, bag_size=5, embedding=4, hidden=5), 9)
+    random = np.random.default_rng(1)
+    ids, labels = random.integers(0, 9, (6, 7)), random.integers(0, 3, 6)
+    ids[0] = 0
+
+    def loss() -> float:
+        return -np.log(network.read(ids)[0][np.arange(6), labels]).mean()
+
+    for name, (rows, slope) in network.slopes(ids, labels).items():
+        weights, dense = network.weights[name], np.zeros_like(network.weights[name])
+        dense[rows] = slope
+        for place in range(weights.size):
+            kept = weights.flat[place]
+            weights.flat[place] = kept + 1e-5
+            above = loss()
+            weights.flat[place] = kept - 1e-5
+            below = loss()
+            weights.flat[place] = kept
+            assert dense.flat[place] == pytest.approx((above - below) / 2e-5, abs=1e-7)
+
+
+def test_neural_training_reads_the_rows_few_times(spark):
+    """Made-up texts of one word each; every job reads all of them."""
+    rows = spark.createDataFrame([([0, 2 + k % 3], k % 3) for k in range(300)], "padded array<int>, label int")
+    sc = spark.sparkContext
+    sc.setJobGroup("neural-training", "")
+    try:
+        network = fit_neural(rows, NeuralSettings(num_words=5, length=2))
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(sc.statusTracker().getJobIdsForGroup("neural-training")) < 60
+    assert network.read(np.array([[0, 2], [0, 3], [0, 4]]))[0].argmax(axis=1).tolist() == [0, 1, 2]
+    assert np.allclose(network.flat(), fit_neural(rows.repartition(3), network.settings).flat(), atol=1e-5)
+
+
+def test_saved_neural_model_is_loaded_whole(spark):
+    network = NeuralNetwork.fresh(NeuralSettings(num_words=9, embedding=4, hidden=5), 9)
+    index = FT.fit_word_index(spark.createDataFrame([("1", "a b")], "comment_id string, cleaned_comment string"))
+    path = fresh_dir(spark, "neural-test")
+    TR.save_sequence_artifacts(spark, network, index, path, "clean_light_text")
+    loaded, words, cleaner = TR.load_sequence_artifacts(spark, path)
+    assert loaded.settings == network.settings and loaded.weights.keys() == network.weights.keys()
+    assert all(np.array_equal(v, loaded.weights[k]) for k, v in network.weights.items())
+    assert words.count() == 3 and cleaner == "clean_light_text"
+
+
 def test_train_and_report(spark, sf01):
     corpus = load_table(spark, sf01, "training_corpus")
     stops = [r.word for r in load_table(spark, sf01, "stop_words").collect()]
