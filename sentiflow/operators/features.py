@@ -1,7 +1,6 @@
 """Text features: n-gram terms, vocabulary, TF-IDF, word index and sequences.
 
-Per-row work (tokenizing, counting a row's own terms, padding) stays inside
-the row as native array expressions. Arrays are exploded with the outer
+Per-row work (tokenizing, padding) stays inside the row as native array expressions. Arrays are exploded with the outer
 generators followed by a null filter: a plain generator makes the optimizer
 add a non-empty check that repeats the whole array expression. Dictionaries
 (at most ``max_features`` or ``num_words`` entries) are looked up inside the
@@ -11,9 +10,11 @@ row as well, in Arrow batches, so no row is taken apart and put together again.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,36 +55,27 @@ def add_ngram_terms(df: DataFrame, text_col: str, stop_words: list[str], out_col
     return tok.withColumn(out_col, F.concat(t, bigrams)).drop("_tok")
 
 
-def add_term_counts(df: DataFrame, terms_col: str = "terms", out_col: str = "term_counts") -> DataFrame:
-    """Add ``array<struct<term, count>>`` of each row's distinct terms.
-
-    The terms are sorted once and run starts found in one pass, so a row of
-    n terms costs O(n log n). The sorted array and the run starts are bound
-    to columns first: lambdas read them by index, and an unbound expression
-    would be recomputed for every element.
-    """
-    sorted_df = df.withColumn("_sorted", F.array_sort(F.col(terms_col)))
-    s = F.col("_sorted")
-    n = F.size(s)
-    with_starts = sorted_df.withColumn(
-        "_starts", F.filter(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
-                            lambda i: (i < n) & ((i == 0) | (F.get(s, i) != F.get(s, i - 1)))))
-    st = F.col("_starts")
-    counts = F.transform(st, lambda start, j: F.struct(
-        F.get(s, start).alias("term"), (F.coalesce(F.get(st, j + 1), n) - start).cast("int").alias("count")))
-    return with_starts.withColumn(out_col, counts).drop("_sorted", "_starts")
+def _batch_term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's terms, with their occurrences and the rows that contain them."""
+    for batch in batches:
+        bounds, values = list_parts(batch.column(0))
+        coded = values.dictionary_encode()
+        term = pc.fill_null(coded.indices, -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        row, size = np.repeat(np.arange(len(batch)), np.diff(bounds)), len(coded.dictionary)
+        in_row = np.unique((row * size + term)[term >= 0]) % max(1, size)
+        yield pa.record_batch([coded.dictionary, pa.array(np.bincount(term[term >= 0], minlength=size), pa.int64()),
+                               pa.array(np.bincount(in_row, minlength=size), pa.int64())], names=["term", "n", "df"])
 
 
 def fit_vocabulary(df: DataFrame, terms_col: str = "terms", max_features: int = 5000) -> DataFrame:
     """The ``max_features`` most frequent terms with document frequencies.
 
     Columns: term, n (occurrences), df (rows containing it), rank (1 for
-    the most frequent; ties broken by term). Each row sends a term once, with
-    its count.
+    the most frequent; ties broken by term). Terms are counted in each batch
+    of rows first, so a batch sends a term once.
     """
-    counted = add_term_counts(df.select(terms_col), terms_col)
-    stats = (counted.select(F.inline_outer("term_counts")).where(F.col("term").isNotNull())
-             .groupBy("term").agg(F.sum("count").cast("long").alias("n"), F.count(F.lit(1)).alias("df")))
+    counted = df.select(terms_col).mapInArrow(_batch_term_counts, "term string, n long, df long")
+    stats = counted.groupBy("term").agg(F.sum("n").alias("n"), F.sum("df").alias("df"))
     top = stats.orderBy(F.desc("n"), F.asc("term")).limit(max_features)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("term"))).cast("int"))
 

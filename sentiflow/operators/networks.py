@@ -165,6 +165,6 @@ def fit_in_rounds(network: WordNetwork, rows: DataFrame, tasks: int, rows_per_le
 
         pieces = dealt.mapInArrow(learn, "piece long, task long, rows long, numbers array<float>")
         # The weights, once, whatever the number of tasks.
-        means = pieces.groupBy("piece").applyInArrow(_averaged, "piece long, numbers array<double>").collect()
-        network = network.with_weights(np.concatenate([r.numbers for r in sorted(means, key=lambda r: r.piece)]))
+        means = pieces.groupBy("piece").applyInArrow(_averaged, "piece long, numbers array<double>").toArrow().sort_by("piece")
+        network = network.with_weights(means.column("numbers").combine_chunks().flatten().to_numpy())
     return network

@@ -52,6 +52,14 @@ def test_word_index_order_and_encoding(spark):
     assert enc == {"1": [1, 2, 3], "2": [2, 3, 2], "3": [1]}
 
 
+def test_vocabulary_counts_add_up_over_batches(spark):
+    # Made-up terms; the empty and the missing list have none.
+    lists = [["a", "b", "a"], [], None, ["b"], ["c", "b"]] * 3
+    rows = spark.createDataFrame([(x,) for x in lists], "terms array<string>").repartition(4)
+    got = [(r.term, r.n, r.df, r.rank) for r in FT.fit_vocabulary(rows, max_features=2).orderBy("rank").collect()]
+    assert got == [("b", 9, 9, 1), ("a", 6, 3, 2)]
+
+
 def test_more_rows_are_trained_on_in_more_parts():
     few, many, most = map(training_partitions, (10_000, 1_000_000, 6_000_000))
     assert few == 8 < many < most
