@@ -1,10 +1,11 @@
 """Text features: n-gram terms, vocabulary, TF-IDF, word index and sequences.
 
-Per-row work (tokenizing, padding) stays inside the row as native array expressions. Arrays are exploded with the outer
-generators followed by a null filter: a plain generator makes the optimizer
-add a non-empty check that repeats the whole array expression. Dictionaries
-(at most ``max_features`` or ``num_words`` entries) are looked up inside the
-row as well, in Arrow batches, so no row is taken apart and put together again.
+Per-row work (tokenizing, padding) stays inside the row as native array
+expressions. Arrays are exploded with the outer generators followed by a null
+filter: a plain generator makes the optimizer add a non-empty check that
+repeats the whole array expression. Dictionaries (at most ``max_features`` or
+``num_words`` entries) are looked up inside the row as well, in Arrow batches,
+so no row is taken apart and put together again.
 """
 
 from __future__ import annotations
